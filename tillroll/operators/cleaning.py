@@ -126,3 +126,54 @@ def quarantine(lines: DataFrame, path: str, code_pattern: str = PRODUCT_CODE_PAT
     bad = rejected(lines, code_pattern)
     bad.write.mode("overwrite").partitionBy("reason").parquet(path)
     return bad
+
+
+# Candidate types for text columns, narrowest first.
+INFERENCE_TYPES = ("int", "bigint", "double", "date", "timestamp")
+
+
+def infer_types(raw: DataFrame, candidates=INFERENCE_TYPES) -> DataFrame:
+    """Per column: the narrowest candidate type that every non-null value casts to.
+
+    One aggregation pass counts, for each text column and candidate type, the
+    values that do not cast; empty strings count as missing. Columns already
+    typed report their stored type. Output: column_name, inferred_type,
+    non_null (values present).
+    """
+    aggs, plan = [], []
+    for f in raw.schema.fields:
+        col = F.col(f"`{f.name}`")
+        if f.dataType.simpleString() != "string":
+            aggs.append(F.count(col).alias(f"{f.name}__n"))
+            plan.append((f.name, f.dataType.simpleString(), []))
+            continue
+        present = col.isNotNull() & (F.length(strip_text(col)) > 0)
+        aggs.append(F.count_if(present).alias(f"{f.name}__n"))
+        names = []
+        for i, t in enumerate(candidates):
+            alias = f"{f.name}__{i}"
+            aggs.append(F.count_if(present & strip_text(col).try_cast(t).isNull()).alias(alias))
+            names.append((t, alias))
+        plan.append((f.name, None, names))
+    counted = raw.agg(*aggs)
+    rows = []
+    for name, fixed, names in plan:
+        if fixed is not None:
+            inferred = F.lit(fixed)
+        else:
+            inferred = F.lit("string")
+            for t, alias in reversed(names):
+                inferred = F.when(F.col(alias) == 0, F.lit(t)).otherwise(inferred)
+            inferred = F.when(F.col(f"{name}__n") == 0, F.lit("string")).otherwise(inferred)
+        rows.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                inferred.alias("inferred_type"),
+                F.col(f"{name}__n").cast("long").alias("non_null"),
+            )
+        )
+    return counted.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def strip_text(col: Column) -> Column:
+    return F.trim(col)

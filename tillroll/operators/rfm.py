@@ -29,9 +29,17 @@ DEFAULT_SEGMENT = "Needs Attention"
 SEGMENT_LABELS = tuple(name for name, _ in DEFAULT_SEGMENTS) + (DEFAULT_SEGMENT,)
 
 # Orderings of the three scores; customer_id breaks ties so scores are repeatable.
-RECENCY_ORDER = (F.col("recency").desc_nulls_last(), F.col("customer_id").asc())
-FREQUENCY_ORDER = (F.col("frequency").asc_nulls_first(), F.col("customer_id").asc())
-MONETARY_ORDER = (F.col("monetary").asc_nulls_first(), F.col("customer_id").asc())
+def recency_order() -> list[Column]:
+    """Most recent first (largest recency scores 1), undated customers last."""
+    return [F.col("recency").desc_nulls_last(), F.col("customer_id").asc()]
+
+
+def frequency_order() -> list[Column]:
+    return [F.col("frequency").asc_nulls_first(), F.col("customer_id").asc()]
+
+
+def monetary_order() -> list[Column]:
+    return [F.col("monetary").asc_nulls_first(), F.col("customer_id").asc()]
 
 
 def snapshot_date(lines: DataFrame) -> DataFrame:
@@ -82,9 +90,9 @@ def rfm_metrics(lines: DataFrame, as_of=None) -> DataFrame:
 
 def rfm_scores(metrics: DataFrame, tiles: int = 5, partition_by=()) -> DataFrame:
     """Adds r_score, f_score and m_score, quintiles by position (1 = worst, 5 = best)."""
-    scored = with_ntile(metrics, RECENCY_ORDER, "r_score", tiles, partition_by)
-    scored = with_ntile(scored, FREQUENCY_ORDER, "f_score", tiles, partition_by)
-    scored = with_ntile(scored, MONETARY_ORDER, "m_score", tiles, partition_by)
+    scored = with_ntile(metrics, recency_order(), "r_score", tiles, partition_by)
+    scored = with_ntile(scored, frequency_order(), "f_score", tiles, partition_by)
+    scored = with_ntile(scored, monetary_order(), "m_score", tiles, partition_by)
     return scored
 
 

@@ -12,9 +12,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators import approx, cleaning, history, marts, mining, quality, reports, rfm
 from tillroll.operators import baskets as baskets_ops
-from tillroll.operators import cleaning, mining, rfm
+from tillroll.plans import refresh
+from tillroll.schema import RULES_TABLE, SEGMENTS_TABLE
+from tillroll.sources import daily
 from tillroll.sources.landing import read_landing
+from tillroll.sources.marts import read_mart
+from tillroll.sources.storage import scratch_path
 
 
 def table_path(tables: str, name: str) -> str:
@@ -140,3 +145,252 @@ def market_basket_window(spark: SparkSession, tables: str, from_day: str = WINDO
 def code_name_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Codes that appear with more than one description."""
     return baskets_ops.code_name_conflicts(cleaned(spark, tables))
+
+
+def infer_line_types(spark: SparkSession, tables: str) -> DataFrame:
+    """The narrowest type every non-null value of each landing column parses as."""
+    return cleaning.infer_types(landing(spark, tables))
+
+
+def rejected_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines that cleaning drops, with the first rule each fails."""
+    return cleaning.rejected(standardized(spark, tables))
+
+
+def lines_with_price(spark: SparkSession, tables: str) -> DataFrame:
+    return cleaning.keep(standardized(spark, tables), ["price"])
+
+
+def lines_with_code(spark: SparkSession, tables: str) -> DataFrame:
+    return cleaning.keep(standardized(spark, tables), ["code"])
+
+
+def product_code_lines(spark: SparkSession, tables: str) -> DataFrame:
+    return cleaning.keep(standardized(spark, tables), ["product"])
+
+
+def lines_with_description(spark: SparkSession, tables: str) -> DataFrame:
+    return cleaning.keep(standardized(spark, tables), ["description"])
+
+
+def positive_quantity_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean lines without returns or zero quantities."""
+    return cleaning.keep(cleaned(spark, tables), ["quantity"])
+
+
+def line_totals(spark: SparkSession, tables: str) -> DataFrame:
+    return cleaning.with_line_total(cleaned(spark, tables))
+
+
+def known_customer_lines(spark: SparkSession, tables: str) -> DataFrame:
+    return cleaning.known_customers(cleaned(spark, tables))
+
+
+def snapshot_date(spark: SparkSession, tables: str) -> DataFrame:
+    return rfm.snapshot_date(cleaned(spark, tables))
+
+
+def rfm_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    return rfm.rfm_metrics(cleaned(spark, tables))
+
+
+def recency_by_customer(spark: SparkSession, tables: str) -> DataFrame:
+    return rfm_metrics(spark, tables).select("customer_id", "recency")
+
+
+def frequency_by_customer(spark: SparkSession, tables: str) -> DataFrame:
+    return rfm_metrics(spark, tables).select("customer_id", "frequency")
+
+
+def monetary_by_customer(spark: SparkSession, tables: str) -> DataFrame:
+    return rfm_metrics(spark, tables).select("customer_id", "monetary")
+
+
+def rfm_scores(spark: SparkSession, tables: str) -> DataFrame:
+    return rfm.rfm_scores(rfm_metrics(spark, tables))
+
+
+AS_OF = "2025-06-30"
+
+
+def customer_segmentation_as_of(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
+    """Segments as they stood on `as_of` (default 2025-06-30)."""
+    return rfm.segment_customers(cleaned(spark, tables), as_of=as_of)
+
+
+def segments_mart(spark: SparkSession, tables: str) -> DataFrame:
+    return rfm.segments_mart(customer_segmentation(spark, tables))
+
+
+TRANSITION_FROM = "2025-06-30"
+TRANSITION_TO = "2025-12-31"
+
+
+def segment_transitions(
+    spark: SparkSession, tables: str, from_day: str = TRANSITION_FROM, to_day: str = TRANSITION_TO
+) -> DataFrame:
+    """Customers moving between segments from one day to a later one."""
+    return history.segment_transitions(cleaned(spark, tables), from_day, to_day)
+
+
+def monthly_segment_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers per segment at every month end of 2024 and 2025."""
+    return history.monthly_segment_counts(cleaned(spark, tables), "2024-01", "2025-12")
+
+
+def approx_rfm_cutoffs(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate quintile cut points of recency, frequency and monetary."""
+    return approx.quantile_cutoffs(rfm_metrics(spark, tables))
+
+
+def approx_customer_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate distinct known customers per invoice month."""
+    return approx.distinct_customers_by_month(cleaned(spark, tables))
+
+
+RUN_TIME = "2026-01-02 03:15:00"
+
+
+def typed_segment_mart(spark: SparkSession, tables: str, created_at: str = RUN_TIME) -> DataFrame:
+    return marts.typed_segments(segments_mart(spark, tables), created_at)
+
+
+def typed_rule_mart(spark: SparkSession, tables: str, created_at: str = RUN_TIME) -> DataFrame:
+    return marts.typed_rules(rules_mart(spark, tables), created_at)
+
+
+def numbered_segment_mart(spark: SparkSession, tables: str) -> DataFrame:
+    """Segment rows with serial ids 1..n in customer order."""
+    return marts.numbered(segments_mart(spark, tables))
+
+
+def quality_profile(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.quality_profile(standardized(spark, tables))
+
+
+def stage_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows loaded, clean lines, and customers segmented."""
+    raw = landing(spark, tables)
+    lines = cleaning.clean(cleaning.standardize(raw))
+    loaded = raw.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("loaded").alias("stage"), "row_count")
+    clean_count = lines.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("clean").alias("stage"), "row_count")
+    customers = lines.agg(F.count_distinct("customer_id").cast("long").alias("row_count")).select(
+        F.lit("customers").alias("stage"), "row_count"
+    )
+    return loaded.unionByName(clean_count).unionByName(customers)
+
+
+def validate_marts(spark: SparkSession, tables: str) -> DataFrame:
+    """Schema and row-count checks of both computed report tables."""
+    rules, segments = refresh.compute_marts(cleaned(spark, tables))
+    return refresh.validate_marts(rules, segments)
+
+
+def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.late_arrivals(standardized(spark, tables))
+
+
+def mart_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """The published segment table as stored."""
+    return read_mart(spark, table_path(tables, "segment_mart"))
+
+
+def published_rules(spark: SparkSession, tables: str) -> DataFrame:
+    return read_mart(spark, table_path(tables, "rule_mart"))
+
+
+def check_segments(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.check(mart_scan(spark, tables), quality.SEGMENT_CHECKS)
+
+
+def check_rules(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.check(published_rules(spark, tables), quality.RULE_CHECKS)
+
+
+def check_customer_key(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.check_key(mart_scan(spark, tables), "customer_id")
+
+
+def segment_counts(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.segment_counts(mart_scan(spark, tables))
+
+
+def segment_spend(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.segment_spend(mart_scan(spark, tables))
+
+
+def top_rules(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.top_rules(published_rules(spark, tables))
+
+
+def top_bundles(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.top_rules(published_rules(spark, tables), by=("lift", "support"))
+
+
+def confident_rules(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.confident_rules(published_rules(spark, tables))
+
+
+def top_customers(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.top_customers(mart_scan(spark, tables))
+
+
+def preview_segments(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.preview(mart_scan(spark, tables))
+
+
+def upsert_segment_mart(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Fresh segments merged into the published segment table by customer, then written.
+
+    The merged table is written to `target` (default: a folder in the shared
+    checkpoint folder) and returned as read back.
+    """
+    merged = marts.upsert_segments(mart_scan(spark, tables), segments_mart(spark, tables))
+    path = target or scratch_path(spark, "segment_mart_merged")
+    merged.repartition("customer_id").write.mode("overwrite").parquet(path)
+    return read_mart(spark, path)
+
+
+def refresh_mart(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Full refresh of both report tables at `target` (default: a folder in the shared checkpoint folder)."""
+    return refresh.refresh_marts(spark, landing(spark, tables), target or scratch_path(spark, "marts"))
+
+
+def refresh_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """Outcome of the refresh: rules, customers, quality score and wall time."""
+    return refresh.refresh_metrics(spark, landing(spark, tables))
+
+
+def export_daily_files(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Standardized lines written as one folder per invoice day, counted back from the files."""
+    path = target or scratch_path(spark, "daily")
+    daily.write_daily(standardized(spark, tables), path)
+    return daily.daily_line_counts(spark, path)
+
+
+def publish_segments_jdbc(
+    spark: SparkSession, tables: str, url: str | None = None, table: str = SEGMENTS_TABLE, properties: dict | None = None
+) -> DataFrame:
+    """Replaces the segment table in a database and reads it back."""
+    target = url or local_database_url(spark)
+    return refresh.publish(segments_mart(spark, tables), target, table, properties)
+
+
+def publish_rules_jdbc(
+    spark: SparkSession, tables: str, url: str | None = None, table: str = RULES_TABLE, properties: dict | None = None
+) -> DataFrame:
+    """Replaces the rule table in a database (arrays natively or as JSON text) and reads it back."""
+    target = url or local_database_url(spark)
+    return refresh.publish(rules_mart(spark, tables), target, table, properties)
+
+
+def local_database_url(spark: SparkSession) -> str:
+    """An embedded Derby database in the shared checkpoint folder.
+
+    Embedded Derby lives inside one JVM, so it only serves single-machine runs;
+    on a cluster pass the URL of a real database.
+    """
+    folder = scratch_path(spark, "derby")
+    if folder.startswith("file:"):
+        folder = folder[len("file:") :]
+    return f"jdbc:derby:{folder};create=true"

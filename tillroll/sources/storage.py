@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -9,19 +11,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
 
     Lineage is cut and scratch tables are written there, so every executor
-    can read them back after a task or executor is lost.
+    can read them back after a task or executor is lost. Only a single-machine
+    session (master `local...`) without the setting gets a fresh temporary
+    folder; on a cluster the setting is required.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            spark.sparkContext.setCheckpointDir(folder)
-            folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return folder.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        folder = tempfile.mkdtemp(prefix="tillroll-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for a job's own tables."""
-    return f"{checkpoint_dir(spark)}/tillroll/{name}"
+    return f"{checkpoint_dir(spark)}/tables/{name}"
