@@ -1,0 +1,21 @@
+"""Join helpers that broadcast only inputs of a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows above which a side is joined by shuffle instead of broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """`df` marked for broadcast when it has at most `max_rows` rows, else unchanged.
+
+    The count runs one job over `df`, so pass a small or materialised input
+    (a checkpointed rule set, a distinct lookup). Beyond the bound the join
+    falls back to a shuffle join, where adaptive execution handles skew.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -12,10 +12,13 @@ their metrics and their product names are then derived with DataFrame joins:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import broadcast_if_small
+
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.05
 
@@ -33,16 +36,27 @@ def frequent_itemsets(
 
 
 def _mine(basket_rows: DataFrame, min_support: float, num_partitions: int | None):
-    """Fits FP-growth once; returns (itemsets, basket count as a one-row DataFrame)."""
-    items = basket_rows.select("items")
-    params = {"itemsCol": "items", "minSupport": float(min_support), "minConfidence": 0.0}
-    if num_partitions:
-        params["numPartitions"] = int(num_partitions)
-    model = FPGrowth(**params).fit(items)
-    itemsets = model.freqItemsets.select(
-        F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq")
-    )
-    total = basket_rows.agg(F.count(F.lit(1)).alias("baskets"))
+    """Fits FP-growth once; returns (itemsets, basket count as a one-row DataFrame).
+
+    MLlib computes the itemsets lazily and drops its cached copy of the
+    baskets after fitting, so the baskets are persisted here for the whole
+    mining pass and the itemsets are checkpointed once: every later use reads
+    them back instead of re-running FP-growth.
+    """
+    items = basket_rows.select("items").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        baskets_count = items.count()
+        params = {"itemsCol": "items", "minSupport": float(min_support), "minConfidence": 0.0}
+        if num_partitions:
+            params["numPartitions"] = int(num_partitions)
+        model = FPGrowth(**params).fit(items)
+        itemsets = model.freqItemsets.select(
+            F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq")
+        ).checkpoint()
+    finally:
+        items.unpersist()
+    spark = basket_rows.sparkSession
+    total = spark.range(1).select(F.lit(baskets_count).cast("long").alias("baskets"))
     return itemsets, total
 
 
@@ -88,14 +102,14 @@ def name_rules(rules: DataFrame, lookup: DataFrame) -> DataFrame:
     """Adds antecedent_names and consequent_names: sorted distinct descriptions of each side.
 
     Both sides are exploded into (rule, side, code) rows and joined to the
-    lookup once; a code with two descriptions contributes both. The metrics
+    lookup once (broadcast when its checked size allows); a code with two descriptions contributes both. The metrics
     ride along as grouping keys, so no second join back to the rules is needed.
     """
     keys = list(rules.columns)
     sides = rules.select(*keys, F.lit(True).alias("is_left"), F.explode("antecedent").alias("stock_code")).unionByName(
         rules.select(*keys, F.lit(False).alias("is_left"), F.explode("consequent").alias("stock_code"))
     )
-    named = sides.join(lookup, "stock_code")
+    named = sides.join(broadcast_if_small(lookup), "stock_code")
     grouped = named.groupBy(*keys).agg(
         F.array_sort(F.collect_set(F.when(F.col("is_left"), F.col("description")))).alias("antecedent_names"),
         F.array_sort(F.collect_set(F.when(~F.col("is_left"), F.col("description")))).alias("consequent_names"),
@@ -131,11 +145,21 @@ def basket_analysis(
     min_confidence: float = MIN_CONFIDENCE,
     min_items: int = 2,
 ) -> DataFrame:
-    """Clean lines to named rules: baskets, size filter, mining and names."""
+    """Clean lines to named rules: baskets, size filter, mining and names.
+
+    Baskets and the name lookup both read the same three columns of the
+    lines, so that projection is persisted for the duration of the mining
+    and the (small) named rules are checkpointed before it is released.
+    """
     from tillroll.operators.baskets import baskets, product_lookup
 
-    rules = association_rules(baskets(lines, min_items), min_support, min_confidence)
-    return name_rules(rules, product_lookup(lines))
+    narrow = lines.select("invoice", "stock_code", "description").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rules = association_rules(baskets(narrow, min_items), min_support, min_confidence)
+        named = name_rules(rules, product_lookup(narrow)).checkpoint()
+    finally:
+        narrow.unpersist()
+    return named
 
 
 def cross_sell(rules: DataFrame, basket_rows: DataFrame) -> DataFrame:
@@ -152,9 +176,15 @@ def cross_sell(rules: DataFrame, basket_rows: DataFrame) -> DataFrame:
         F.size("antecedent").alias("needed"),
         F.explode("antecedent").alias("item"),
     )
-    basket_items = basket_rows.select("invoice", F.explode("items").alias("item"))
+    # Spread the baskets by invoice over all shuffle partitions before the
+    # explode, so the join and the per-(basket, rule) counts run in parallel
+    # and the counts group within each partition without another shuffle.
+    partitions = int(basket_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    basket_items = basket_rows.repartition(partitions, "invoice").select(
+        "invoice", F.explode("items").alias("item")
+    )
     hits = (
-        basket_items.join(rule_items, "item")
+        basket_items.join(broadcast_if_small(rule_items), "item")
         .groupBy("invoice", "antecedent", "suggestion", "needed")
         .agg(F.count(F.lit(1)).alias("matched"))
         .where(F.col("matched") == F.col("needed"))

@@ -106,9 +106,8 @@ def rules_all_baskets(spark: SparkSession, tables: str) -> DataFrame:
 
 def cross_sell(spark: SparkSession, tables: str) -> DataFrame:
     """Per basket, products that mined rules predict but the basket lacks."""
-    lines = cleaned(spark, tables)
-    all_baskets = baskets_ops.baskets(lines)
-    rules = mining.association_rules(baskets_ops.multi_item_baskets(all_baskets))
+    all_baskets = baskets_ops.baskets(cleaned(spark, tables)).checkpoint()
+    rules = mining.association_rules(baskets_ops.multi_item_baskets(all_baskets)).checkpoint()
     return mining.cross_sell(rules, all_baskets)
 
 

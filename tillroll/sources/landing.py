@@ -38,6 +38,20 @@ def bind_by_name(raw: DataFrame, schema=LANDING_SCHEMA) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the scan yields fewer splits.
+
+    Parsing and cleaning are CPU-bound per line; a landing drop of a few large
+    unsplittable files would otherwise run them in a handful of tasks. When
+    the scan already has enough splits (the normal case at scale), nothing
+    changes and no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landing(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """All landing files under `path` (a folder or glob) as one table of text columns.
 
@@ -53,7 +67,7 @@ def read_landing(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
         )
     else:
         raw = spark.read.format(fmt).load(path)
-    return bind_by_name(raw)
+    return spread(bind_by_name(raw))
 
 
 def infer_landing_types(spark: SparkSession, path: str, fmt: str = "csv", sampling_ratio: float = 1.0):
