@@ -1,6 +1,8 @@
 import datetime as dt
 import decimal
 
+from pyspark.sql import functions as F
+
 from tests.helpers import rows_of
 from tillroll.operators import approx, marts, quality, reports
 
@@ -19,7 +21,7 @@ def segment_mart(spark):
         (6, 13, 2, 2, D("7.50"), "Loyal Customers"),
     ]
     df = spark.createDataFrame(rows, "id long, customer_id long, recency int, frequency int, monetary decimal(12,2), customer_segment string")
-    return df.withColumn("created_at", __import__("pyspark.sql.functions", fromlist=["lit"]).lit(CREATED))
+    return df.withColumn("created_at", F.lit(CREATED))
 
 
 def rule_mart(spark):
@@ -109,6 +111,12 @@ def test_approximations(spark):
         assert cut[("monetary", k)] is None
     lines = spark.range(0, 20000).selectExpr("id % 3000 as customer_id", "date_add(date'2024-01-01', cast(id % 60 as int)) as invoice_date")
     est = {r.month: r.customers for r in approx.distinct_customers_by_month(lines).collect()}
-    exact = {r.month: r.n for r in lines.selectExpr("trunc(invoice_date, 'month') as month", "customer_id").groupBy("month").agg({"customer_id": "count_distinct"}).withColumnRenamed("count(DISTINCT customer_id)", "n").collect()}
+    exact = {
+        r.month: r.n
+        for r in lines.selectExpr("trunc(invoice_date, 'month') as month", "customer_id")
+        .groupBy("month")
+        .agg(F.count_distinct("customer_id").alias("n"))
+        .collect()
+    }
     assert est.keys() == exact.keys()
     assert all(abs(est[m] - exact[m]) <= 0.05 * exact[m] for m in exact)

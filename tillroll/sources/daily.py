@@ -10,6 +10,9 @@ from tillroll.schema import STANDARD_SCHEMA
 from tillroll.sources.landing import CSV_OPTIONS
 
 DAY_COLUMN = "day"
+# Nulls are written as \N so that an empty string survives the round trip
+# (Spark reads both an empty field and a quoted empty field as null otherwise).
+NULL_TOKEN = "\\N"
 
 
 def write_daily(lines: DataFrame, path: str) -> None:
@@ -25,6 +28,7 @@ def write_daily(lines: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "mode"})
         .option("maxRecordsPerFile", 1_000_000)
+        .option("nullValue", NULL_TOKEN)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .partitionBy(DAY_COLUMN)
         .csv(path)
@@ -37,6 +41,7 @@ def read_daily(spark: SparkSession, path: str, days=None) -> DataFrame:
     df = (
         spark.read.options(**CSV_OPTIONS)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("nullValue", NULL_TOKEN)
         .schema(schema)
         .csv(path)
     )

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.schema import LANDING_SCHEMA
 
 # CSV options that keep text exactly as landed: no trimming, pandas-style
@@ -52,19 +54,53 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def _read_csv_by_header(spark: SparkSession, path: str, schema=LANDING_SCHEMA) -> DataFrame:
+    """CSV files whose columns may come in any order, bound per file by its header.
+
+    Spark's CSV reader takes one header for all files, so every line is read
+    positionally with its file path. A file's header line is recognised as a
+    line holding exactly the declared column names; the (one row per file)
+    header table is joined back by file path and each declared column picks
+    the position its name has in that file. A file without a header line is
+    read in the declared order.
+    """
+    names = [f.name for f in schema.fields]
+    width = len(names)
+    positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+    options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "mode")}
+    lines = (
+        spark.read.options(**options)
+        .option("header", "false")
+        .option("mode", "PERMISSIVE")
+        .schema(positional)
+        .csv(path)
+        .withColumn("_file", F.col("_metadata.file_path"))
+    )
+    cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
+    is_header = F.coalesce(F.array_sort(cells) == F.array(*[F.lit(n) for n in sorted(names)]), F.lit(False))
+    headers = (
+        lines.where(is_header)
+        .select("_file", *[F.col(f"_c{i}").alias(f"_h{i}") for i in range(width)])
+        .dropDuplicates(["_file"])
+    )
+    data = lines.where(~is_header).join(broadcast_if_small(headers), "_file", "left")
+    out = []
+    for pos, field in enumerate(schema.fields):
+        by_name = F.coalesce(*[F.when(F.col(f"_h{i}") == field.name, F.col(f"_c{i}")) for i in range(width)])
+        value = F.when(F.col("_h0").isNull(), F.col(f"_c{pos}")).otherwise(by_name)
+        out.append(value.alias(field.name))
+    return data.select(*out)
+
+
 def read_landing(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """All landing files under `path` (a folder or glob) as one table of text columns.
 
-    CSV headers are read from every file and columns are taken by name. A path
-    that matches no file raises instead of yielding an empty table.
+    Columns are taken by name in every file, so files with another column
+    order give the same rows. A path that matches no file raises instead of
+    yielding an empty table.
     """
     if fmt == "csv":
-        raw = (
-            spark.read.options(**CSV_OPTIONS)
-            .option("inferSchema", "false")
-            .option("enforceSchema", "false")
-            .csv(path)
-        )
+        raw = _read_csv_by_header(spark, path)
     else:
         raw = spark.read.format(fmt).load(path)
     return spread(bind_by_name(raw))
