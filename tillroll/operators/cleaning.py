@@ -75,11 +75,6 @@ _RULES = {
 }
 
 
-def rule(name: str, **kwargs) -> Column:
-    """The predicate of one named cleaning rule."""
-    return _RULES[name](**kwargs) if name == "product" else _RULES[name]()
-
-
 def passes(rules=CLEANING_RULES, code_pattern: str = PRODUCT_CODE_PATTERN) -> Column:
     """Conjunction of the named rules."""
     cond = F.lit(True)
@@ -121,11 +116,9 @@ def known_customers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("customer_id").isNotNull())
 
 
-def quarantine(lines: DataFrame, path: str, code_pattern: str = PRODUCT_CODE_PATTERN) -> DataFrame:
-    """Writes the rejected lines with their reason to a Parquet table at `path`."""
-    bad = rejected(lines, code_pattern)
-    bad.write.mode("overwrite").partitionBy("reason").parquet(path)
-    return bad
+def quarantine(lines: DataFrame, path: str, code_pattern: str = PRODUCT_CODE_PATTERN) -> None:
+    """Writes the rejected lines with their reason to a Parquet table at `path`, one folder per reason."""
+    rejected(lines, code_pattern).write.mode("overwrite").partitionBy("reason").parquet(path)
 
 
 # Candidate types for text columns, narrowest first.

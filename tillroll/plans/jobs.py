@@ -151,9 +151,15 @@ def infer_line_types(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.infer_types(landing(spark, tables))
 
 
-def rejected_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Lines that cleaning drops, with the first rule each fails."""
-    return cleaning.rejected(standardized(spark, tables))
+def rejected_lines(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Lines that cleaning drops, with the first rule each fails, written to a quarantine table.
+
+    The quarantine table (partitioned by reason) goes to `target`, by default a
+    folder in the shared checkpoint folder, and is returned as read back.
+    """
+    path = target or scratch_path(spark, "quarantine")
+    cleaning.quarantine(standardized(spark, tables), path)
+    return read_mart(spark, path)
 
 
 def lines_with_price(spark: SparkSession, tables: str) -> DataFrame:
