@@ -69,20 +69,20 @@ def rfm_metrics(lines: DataFrame, as_of=None) -> DataFrame:
     """
     if as_of is not None:
         lines = lines_as_of(lines, as_of)
-        snapshot = _as_date(as_of)
-        customers = known_customers(with_line_total(lines))
-    else:
-        customers = known_customers(with_line_total(lines)).crossJoin(F.broadcast(snapshot_date(lines)))
-        snapshot = F.col("snapshot_date")
-    grouped = customers.groupBy("customer_id").agg(
+    grouped = known_customers(with_line_total(lines)).groupBy("customer_id").agg(
         F.max("invoice_date").alias("last_day"),
         F.count_distinct("invoice").alias("frequency"),
         F.sum("line_total").alias("monetary"),
-        F.max(snapshot).alias("snapshot"),
     )
+    if as_of is not None:
+        snapshot = _as_date(as_of)
+    else:
+        # The snapshot is one row, so broadcasting it is always safe.
+        grouped = grouped.crossJoin(F.broadcast(snapshot_date(lines)))
+        snapshot = F.col("snapshot_date")
     return grouped.select(
         "customer_id",
-        F.datediff(F.col("snapshot"), F.col("last_day")).cast("int").alias("recency"),
+        F.datediff(snapshot, F.col("last_day")).cast("int").alias("recency"),
         F.col("frequency").cast("long").alias("frequency"),
         F.col("monetary").cast("decimal(38,4)").alias("monetary"),
     )

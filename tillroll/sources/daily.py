@@ -18,13 +18,14 @@ NULL_TOKEN = "\\N"
 def write_daily(lines: DataFrame, path: str) -> None:
     """Writes every line once under `day=<invoice day>/`; undated lines share one folder.
 
-    Rows are shuffled by day so each day's folder gets few files; a day is a
-    bounded share of the history, but a hot day is still split by the
-    writer's record limit instead of landing in one huge file.
+    Rows are range-partitioned on (day, invoice), so each task writes few day
+    folders (few files per day) while a day holding a large share of all
+    lines is still spread over several tasks instead of one.
     """
     by_day = lines.withColumn(DAY_COLUMN, F.col("invoice_date"))
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        by_day.repartition(DAY_COLUMN)
+        by_day.repartitionByRange(partitions, DAY_COLUMN, "invoice")
         .write.mode("overwrite")
         .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "mode"})
         .option("maxRecordsPerFile", 1_000_000)
