@@ -121,51 +121,77 @@ def quarantine(lines: DataFrame, path: str, code_pattern: str = PRODUCT_CODE_PAT
     rejected(lines, code_pattern).write.mode("overwrite").partitionBy("reason").parquet(path)
 
 
-# Candidate types for text columns, narrowest first.
-INFERENCE_TYPES = ("int", "bigint", "double", "date", "timestamp")
+# Candidate types for text columns, narrowest first, each with the shape its
+# text must have before a cast is tried (a failed cast costs far more than a
+# regular expression that rules the value out).
+INFERENCE_TYPES = (
+    ("int", r"^[+-]?[0-9]{1,10}$"),
+    ("bigint", r"^[+-]?[0-9]{1,19}$"),
+    ("double", r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|Infinity)$"),
+    ("date", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
+    ("timestamp", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"),
+)
 
 
 def infer_types(raw: DataFrame, candidates=INFERENCE_TYPES) -> DataFrame:
     """Per column: the narrowest candidate type that every non-null value casts to.
 
-    One aggregation pass counts, for each text column and candidate type, the
-    values that do not cast; empty strings count as missing. Columns already
-    typed report their stored type. Output: column_name, inferred_type,
-    non_null (values present).
+    Each text value is first classified by the narrowest candidate it fits
+    (one CASE per column, trying a cast only when the text has the right
+    shape); one aggregation pass then finds, per column, the widest class
+    seen. Numeric classes widen int -> bigint -> double and date widens to
+    timestamp; any other mix, or any value fitting no candidate, is string.
+    Empty strings count as missing. Columns already typed report their
+    stored type. Output: column_name, inferred_type, non_null.
     """
-    aggs, plan = [], []
+    names = [t for t, _ in candidates]
+    other = len(names)
+    classes, aggs, typed = [], [], {}
     for f in raw.schema.fields:
         col = F.col(f"`{f.name}`")
         if f.dataType.simpleString() != "string":
-            aggs.append(F.count(col).alias(f"{f.name}__n"))
-            plan.append((f.name, f.dataType.simpleString(), []))
+            typed[f.name] = f.dataType.simpleString()
+            classes.append(col.isNotNull().alias(f.name))
             continue
-        present = col.isNotNull() & (F.length(strip_text(col)) > 0)
-        aggs.append(F.count_if(present).alias(f"{f.name}__n"))
-        names = []
-        for i, t in enumerate(candidates):
-            alias = f"{f.name}__{i}"
-            aggs.append(F.count_if(present & strip_text(col).try_cast(t).isNull()).alias(alias))
-            names.append((t, alias))
-        plan.append((f.name, None, names))
-    counted = raw.agg(*aggs)
+        text = strip_text(col)
+        cls = None
+        for i, (t, shape) in enumerate(candidates):
+            fits = text.rlike(shape) & text.try_cast(t).isNotNull()
+            cls = F.when(fits, i) if cls is None else cls.when(fits, i)
+        classes.append(F.when(F.length(text) > 0, cls.otherwise(other)).alias(f.name))
+    classified = raw.select(*classes)
     rows = []
-    for name, fixed, names in plan:
-        if fixed is not None:
-            inferred = F.lit(fixed)
+    for f in raw.schema.fields:
+        if f.name in typed:
+            aggs.append(F.count_if(F.col(f"`{f.name}`")).alias(f"{f.name}__n"))
+            rows.append((f.name, F.lit(typed[f.name])))
+            continue
+        seen = F.collect_set(F.col(f"`{f.name}`")).alias(f"{f.name}__seen")
+        aggs += [seen, F.count(F.col(f"`{f.name}`")).alias(f"{f.name}__n")]
+        rows.append((f.name, None))
+    counted = classified.agg(*aggs)
+    out = []
+    for name, fixed in rows:
+        if fixed is None:
+            seen = F.array_sort(F.col(f"{name}__seen"))
+            widest = F.element_at(seen, -1)
+            numeric_only = F.forall(seen, lambda c: c <= 2)
+            dates_only = F.forall(seen, lambda c: (c >= 3) & (c <= 4))
+            inferred = (
+                F.when(F.size(seen) == 0, F.lit("string"))
+                .when(numeric_only | dates_only, F.element_at(F.array(*[F.lit(n) for n in names]), widest + 1))
+                .otherwise(F.lit("string"))
+            )
         else:
-            inferred = F.lit("string")
-            for t, alias in reversed(names):
-                inferred = F.when(F.col(alias) == 0, F.lit(t)).otherwise(inferred)
-            inferred = F.when(F.col(f"{name}__n") == 0, F.lit("string")).otherwise(inferred)
-        rows.append(
+            inferred = fixed
+        out.append(
             F.struct(
                 F.lit(name).alias("column_name"),
                 inferred.alias("inferred_type"),
                 F.col(f"{name}__n").cast("long").alias("non_null"),
             )
         )
-    return counted.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    return counted.select(F.explode(F.array(*out)).alias("r")).select("r.*")
 
 
 def strip_text(col: Column) -> Column:
