@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import BROADCAST_MAX_ROWS
 from tillroll.schema import LANDING_SCHEMA
 
 # CSV options that keep text exactly as landed: no trimming, pandas-style
@@ -62,7 +62,9 @@ def _read_csv_by_header(spark: SparkSession, path: str, schema=LANDING_SCHEMA) -
     line holding exactly the declared column names; the (one row per file)
     header table is joined back by file path and each declared column picks
     the position its name has in that file. A file without a header line is
-    read in the declared order.
+    read in the declared order. The header table has at most one row per
+    file, so it is broadcast when the file listing is within the broadcast
+    bound; finding the headers costs a second, filter-only pass over the text.
     """
     names = [f.name for f in schema.fields]
     width = len(names)
@@ -83,7 +85,9 @@ def _read_csv_by_header(spark: SparkSession, path: str, schema=LANDING_SCHEMA) -
         .select("_file", *[F.col(f"_c{i}").alias(f"_h{i}") for i in range(width)])
         .dropDuplicates(["_file"])
     )
-    data = lines.where(~is_header).join(broadcast_if_small(headers), "_file", "left")
+    if len(lines.inputFiles()) <= BROADCAST_MAX_ROWS:
+        headers = F.broadcast(headers)
+    data = lines.where(~is_header).join(headers, "_file", "left")
     out = []
     for pos, field in enumerate(schema.fields):
         by_name = F.coalesce(*[F.when(F.col(f"_h{i}") == field.name, F.col(f"_c{i}")) for i in range(width)])
@@ -100,10 +104,9 @@ def read_landing(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     yielding an empty table.
     """
     if fmt == "csv":
-        raw = _read_csv_by_header(spark, path)
-    else:
-        raw = spark.read.format(fmt).load(path)
-    return spread(bind_by_name(raw))
+        # CSV files are split by byte range, so the scan is parallel already.
+        return bind_by_name(_read_csv_by_header(spark, path))
+    return spread(bind_by_name(spark.read.format(fmt).load(path)))
 
 
 def infer_landing_types(spark: SparkSession, path: str, fmt: str = "csv", sampling_ratio: float = 1.0):
