@@ -67,6 +67,8 @@ CASES = {
     "confident_rules": (jobs.confident_rules, sql.CONFIDENT_RULES_SQL),
     "top_customers": (jobs.top_customers, sql.TOP_CUSTOMERS_SQL),
     "preview_segments": (jobs.preview_segments, sql.PREVIEW_SEGMENTS_SQL),
+    "basket_size_profile": (jobs.basket_size_profile, sql.BASKET_SIZE_PROFILE_SQL),
+    "rule_drift": (jobs.rule_drift, sql.RULE_DRIFT_SQL),
 }
 
 # The table copy with nulls, repeated rows and repeated keys, for the core jobs.

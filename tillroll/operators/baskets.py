@@ -38,3 +38,16 @@ def code_name_conflicts(lines: DataFrame) -> DataFrame:
         F.size("names").cast("int").alias("name_count"),
         F.col("lines").cast("long").alias("lines"),
     ).where(F.col("name_count") >= 2)
+
+
+def basket_size_profile(basket_rows: DataFrame) -> DataFrame:
+    """Baskets per number of distinct codes, with their share of all baskets.
+
+    Shows how many baskets rule mining ignores (single-code ones) and how
+    large baskets get, which guides `min_items` and `min_support`.
+    """
+    sizes = basket_rows.groupBy(F.size("items").cast("int").alias("items")).agg(F.count(F.lit(1)).alias("baskets"))
+    total = basket_rows.agg(F.count(F.lit(1)).alias("total"))
+    return sizes.crossJoin(F.broadcast(total)).select(
+        "items", "baskets", (F.col("baskets") / F.col("total")).alias("share")
+    )

@@ -274,3 +274,29 @@ def rules_by_segment(
         )
         out = rules if out is None else out.unionByName(rules)
     return out
+
+
+def rule_drift(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rules of two periods side by side: gained, lost or kept, with both periods' metrics.
+
+    Rules are matched on (antecedent, consequent); a rule found in only one
+    period has null metrics for the other.
+    """
+    old = before.select(
+        "antecedent", "consequent",
+        F.col("confidence").alias("confidence_before"), F.col("lift").alias("lift_before"), F.col("support").alias("support_before"),
+    )
+    new = after.select(
+        "antecedent", "consequent",
+        F.col("confidence").alias("confidence_after"), F.col("lift").alias("lift_after"), F.col("support").alias("support_after"),
+    )
+    both = old.join(new, ["antecedent", "consequent"], "full_outer")
+    status = (
+        F.when(F.col("support_before").isNull(), "gained")
+        .when(F.col("support_after").isNull(), "lost")
+        .otherwise("kept")
+    )
+    return both.select(
+        "antecedent", "consequent", status.alias("status"),
+        "confidence_before", "confidence_after", "lift_before", "lift_after", "support_before", "support_after",
+    )

@@ -399,3 +399,23 @@ def local_database_url(spark: SparkSession) -> str:
     if folder.startswith("file:"):
         folder = folder[len("file:") :]
     return f"jdbc:derby:{folder};create=true"
+
+
+def basket_size_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Baskets per number of distinct codes, with shares."""
+    return baskets_ops.basket_size_profile(baskets(spark, tables))
+
+
+DRIFT_BEFORE = ("2025-07-01", "2025-09-30")
+DRIFT_AFTER = ("2025-10-01", "2025-12-31")
+
+
+def rule_drift(spark: SparkSession, tables: str, before=DRIFT_BEFORE, after=DRIFT_AFTER) -> DataFrame:
+    """Rules gained, lost and kept between two date ranges (default: the last two quarters of 2025)."""
+    lines = cleaned(spark, tables)
+
+    def window(days):
+        start, end = (F.lit(d).cast("date") for d in days)
+        return mining.association_rules(baskets_ops.baskets(lines.where(F.col("invoice_date").between(start, end)), 2))
+
+    return mining.rule_drift(window(before), window(after))

@@ -345,3 +345,27 @@ SELECT customer_segment, rank, id, customer_id, monetary FROM (
   FROM segment_mart) s WHERE rank <= 10
 """
 PREVIEW_SEGMENTS_SQL = "SELECT * FROM segment_mart ORDER BY id LIMIT 5"
+
+BASKET_SIZE_PROFILE_SQL = f"""
+SELECT CAST(len(items) AS INTEGER) AS items, count(*) AS baskets,
+  CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM ({BASKETS_SQL}) t) AS share
+FROM ({BASKETS_SQL}) b GROUP BY 1
+"""
+
+
+def _window_baskets(start: str, end: str) -> str:
+    return f"""
+SELECT invoice, list_sort(list(DISTINCT stock_code)) AS items FROM ({CLEAN_LINES_SQL}) c
+WHERE invoice_date BETWEEN DATE '{start}' AND DATE '{end}' GROUP BY invoice HAVING count(DISTINCT stock_code) >= 2
+"""
+
+
+RULE_DRIFT_SQL = f"""
+WITH a AS ({rules_sql(_window_baskets("2025-07-01", "2025-09-30"))}),
+b AS ({rules_sql(_window_baskets("2025-10-01", "2025-12-31"))})
+SELECT coalesce(a.antecedent, b.antecedent) AS antecedent, coalesce(a.consequent, b.consequent) AS consequent,
+  CASE WHEN a.support IS NULL THEN 'gained' WHEN b.support IS NULL THEN 'lost' ELSE 'kept' END AS status,
+  a.confidence AS confidence_before, b.confidence AS confidence_after, a.lift AS lift_before, b.lift AS lift_after,
+  a.support AS support_before, b.support AS support_after
+FROM a FULL OUTER JOIN b ON a.antecedent = b.antecedent AND a.consequent = b.consequent
+"""
