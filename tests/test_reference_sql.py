@@ -93,8 +93,11 @@ def small(data_root):
 def test_job_matches_reference_sql(spark, small, name):
     tables, con = small
     job, statement = CASES[name]
-    got = [tuple(r) for r in job(spark, tables).collect()]
+    df = job(spark, tables)
+    got = [tuple(r) for r in df.collect()]
     want = con.execute(statement).fetchall()
+    # Every job stays on the JVM: no Python UDF anywhere in its plan.
+    assert "EvalPython" not in df._jdf.queryExecution().executedPlan().toString()
     assert got or not want
     assert_same_rows(got, want)
 
