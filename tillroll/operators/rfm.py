@@ -67,18 +67,22 @@ def rfm_metrics(lines: DataFrame, as_of=None) -> DataFrame:
     monetary sums quantity * price exactly, returns included. With `as_of`,
     lines dated after it are ignored and `as_of` is the snapshot.
     """
-    if as_of is not None:
-        lines = lines_as_of(lines, as_of)
-    grouped = known_customers(with_line_total(lines)).groupBy("customer_id").agg(
+    totals = [
         F.max("invoice_date").alias("last_day"),
         F.count_distinct("invoice").alias("frequency"),
         F.sum("line_total").alias("monetary"),
-    )
+    ]
     if as_of is not None:
+        grouped = known_customers(with_line_total(lines_as_of(lines, as_of))).groupBy("customer_id").agg(*totals)
         snapshot = _as_date(as_of)
     else:
+        # Anonymous lines form one more group, so the snapshot (the latest day
+        # of all lines) comes from the checkpointed per-customer totals and the
+        # lines are scanned once.
+        everyone = with_line_total(lines).groupBy("customer_id").agg(*totals).checkpoint()
+        latest = everyone.agg(F.max("last_day").alias("snapshot_date"))
         # The snapshot is one row, so broadcasting it is always safe.
-        grouped = grouped.crossJoin(F.broadcast(snapshot_date(lines)))
+        grouped = everyone.where(F.col("customer_id").isNotNull()).crossJoin(F.broadcast(latest))
         snapshot = F.col("snapshot_date")
     return grouped.select(
         "customer_id",
