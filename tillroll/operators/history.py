@@ -48,24 +48,40 @@ def rfm_over_time(lines: DataFrame, days) -> DataFrame:
     days = _day_list(days)
     last = len(days) - 1
     day_array = F.array(*[F.lit(d) for d in days])
+    # Lines dated after the last day never count. Totals are first taken per
+    # (customer, invoice, day), so each line's invoice day is parsed once and
+    # the day index below is computed from the aggregate's stored day column.
+    kept = lines.where(F.col("invoice_date").isNull() | (F.col("invoice_date") <= F.lit(days[-1])))
+    per_date = (
+        known_customers(with_line_total(kept))
+        .groupBy("customer_id", "invoice", "invoice_date")
+        .agg(F.sum("line_total").alias("spend"), F.count("line_total").alias("terms"))
+    )
     # Index of the first as-of day a line counts for: how many days lie before its date.
     first_idx = sum((F.col("invoice_date") > F.lit(d)).cast("int") for d in days)
-    tagged = (
-        known_customers(with_line_total(lines))
-        .withColumn("idx", F.when(F.col("invoice_date").isNull(), F.lit(0)).otherwise(first_idx))
-        .where(F.col("idx") <= last)
+    tagged = per_date.withColumn("idx", F.when(F.col("invoice_date").isNull(), F.lit(0)).otherwise(first_idx))
+    # Totals per (customer, invoice, first day), kept in the shared checkpoint
+    # folder; both per-day views below read them, so the lines are scanned once.
+    per_invoice = (
+        tagged.groupBy("customer_id", "invoice", "idx")
+        .agg(
+            F.sum("spend").alias("spend"),
+            F.sum("terms").alias("terms"),
+            F.max("invoice_date").alias("last_day"),
+        )
+        .checkpoint()
     )
     invoices = (
-        tagged.where(F.col("invoice").isNotNull())
+        per_invoice.where(F.col("invoice").isNotNull())
         .groupBy("customer_id", "invoice")
         .agg(F.min("idx").alias("idx"))
         .groupBy("customer_id", "idx")
         .agg(F.count(F.lit(1)).alias("new_invoices"))
     )
-    deltas = tagged.groupBy("customer_id", "idx").agg(
-        F.sum("line_total").alias("spend"),
-        F.count("line_total").alias("terms"),
-        F.max("invoice_date").alias("last_day"),
+    deltas = per_invoice.groupBy("customer_id", "idx").agg(
+        F.sum("spend").alias("spend"),
+        F.sum("terms").alias("terms"),
+        F.max("last_day").alias("last_day"),
     )
     per_day = deltas.join(invoices, ["customer_id", "idx"], "left")
     starts = per_day.groupBy("customer_id").agg(F.min("idx").alias("start"))

@@ -114,8 +114,11 @@ def cross_sell(spark: SparkSession, tables: str) -> DataFrame:
 def rules_by_segment(spark: SparkSession, tables: str) -> DataFrame:
     """Rules mined within each customer segment's baskets."""
     lines = cleaned(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
-    segments = rfm.segment_customers(lines)
-    labelled = mining.segment_baskets(lines, segments).checkpoint()
+    try:
+        segments = rfm.segment_customers(lines)
+        labelled = mining.segment_baskets(lines, segments).checkpoint()
+    finally:
+        lines.unpersist()
     return mining.rules_by_segment(labelled, rfm.SEGMENT_LABELS)
 
 
