@@ -23,6 +23,7 @@ from tillroll.sources.storage import scratch_path
 
 
 def table_path(tables: str, name: str) -> str:
+    """Path of table `name` in the `tables` folder."""
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
@@ -32,10 +33,12 @@ def landing(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def standardized(spark: SparkSession, tables: str) -> DataFrame:
+    """Landing lines typed by `standardize`."""
     return cleaning.standardize(landing(spark, tables))
 
 
 def cleaned(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean lines: the seven business columns of lines passing all four cleaning rules."""
     return cleaning.clean(standardized(spark, tables))
 
 
@@ -166,18 +169,22 @@ def rejected_lines(spark: SparkSession, tables: str, target: str | None = None)
 
 
 def lines_with_price(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines whose unit price is above zero (null or unreadable prices fail)."""
     return cleaning.keep(standardized(spark, tables), ["price"])
 
 
 def lines_with_code(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines that carry a stock code (empty codes pass)."""
     return cleaning.keep(standardized(spark, tables), ["code"])
 
 
 def product_code_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines whose code holds an ASCII digit, which drops fee and service lines."""
     return cleaning.keep(standardized(spark, tables), ["product"])
 
 
 def lines_with_description(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines that carry a description (empty descriptions pass)."""
     return cleaning.keep(standardized(spark, tables), ["description"])
 
 
@@ -187,34 +194,42 @@ def positive_quantity_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def line_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean lines with line_total = quantity * price as exact money."""
     return cleaning.with_line_total(cleaned(spark, tables))
 
 
 def known_customer_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean lines that name a customer."""
     return cleaning.known_customers(cleaned(spark, tables))
 
 
 def snapshot_date(spark: SparkSession, tables: str) -> DataFrame:
+    """The latest invoice day over all clean lines, the reference day for recency."""
     return rfm.snapshot_date(cleaned(spark, tables))
 
 
 def rfm_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """Recency, frequency and monetary value per known customer."""
     return rfm.rfm_metrics(cleaned(spark, tables))
 
 
 def recency_by_customer(spark: SparkSession, tables: str) -> DataFrame:
+    """Days from each known customer's last purchase to the snapshot day."""
     return rfm_metrics(spark, tables).select("customer_id", "recency")
 
 
 def frequency_by_customer(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct invoices per known customer."""
     return rfm_metrics(spark, tables).select("customer_id", "frequency")
 
 
 def monetary_by_customer(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact spend per known customer, returns included."""
     return rfm_metrics(spark, tables).select("customer_id", "monetary")
 
 
 def rfm_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Quintile scores 1-5 for recency, frequency and monetary."""
     return rfm.rfm_scores(rfm_metrics(spark, tables))
 
 
@@ -227,6 +242,7 @@ def customer_segmentation_as_of(spark: SparkSession, tables: str, as_of: str = A
 
 
 def segments_mart(spark: SparkSession, tables: str) -> DataFrame:
+    """The segment report table: customer, metrics and segment."""
     return rfm.segments_mart(customer_segmentation(spark, tables))
 
 
@@ -260,10 +276,12 @@ RUN_TIME = "2026-01-02 03:15:00"
 
 
 def typed_segment_mart(spark: SparkSession, tables: str, created_at: str = RUN_TIME) -> DataFrame:
+    """The segment report table cast to its database types, stamped with the run time."""
     return marts.typed_segments(segments_mart(spark, tables), created_at)
 
 
 def typed_rule_mart(spark: SparkSession, tables: str, created_at: str = RUN_TIME) -> DataFrame:
+    """The rule report table with metrics as decimal(10,6), stamped with the run time."""
     return marts.typed_rules(rules_mart(spark, tables), created_at)
 
 
@@ -273,6 +291,7 @@ def numbered_segment_mart(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quality_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines failing each cleaning rule, clean and anonymous lines, and the quality score."""
     return quality.quality_profile(standardized(spark, tables))
 
 
@@ -295,6 +314,7 @@ def validate_marts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    """Per landing file: lines dated before the file's day, and the oldest day it carries."""
     return quality.late_arrivals(standardized(spark, tables))
 
 
@@ -304,46 +324,57 @@ def mart_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def published_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """The published rule table as stored."""
     return read_mart(spark, table_path(tables, "rule_mart"))
 
 
 def check_segments(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows of the published segment table breaking its value checks."""
     return quality.check(mart_scan(spark, tables), quality.SEGMENT_CHECKS)
 
 
 def check_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows of the published rule table breaking its value checks."""
     return quality.check(published_rules(spark, tables), quality.RULE_CHECKS)
 
 
 def check_customer_key(spark: SparkSession, tables: str) -> DataFrame:
+    """Null and repeated customer keys of the published segment table."""
     return quality.check_key(mart_scan(spark, tables), "customer_id")
 
 
 def segment_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows per segment of the published segment table."""
     return reports.segment_counts(mart_scan(spark, tables))
 
 
 def segment_spend(spark: SparkSession, tables: str) -> DataFrame:
+    """Size, average and total spend of Champions and Loyal Customers, largest total first."""
     return reports.segment_spend(mart_scan(spark, tables))
 
 
 def top_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten published rules with the highest confidence, then lift."""
     return reports.top_rules(published_rules(spark, tables))
 
 
 def top_bundles(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten published rules with the highest lift, then support."""
     return reports.top_rules(published_rules(spark, tables), by=("lift", "support"))
 
 
 def confident_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Published rules with confidence above one half, ranked by lift."""
     return reports.confident_rules(published_rules(spark, tables))
 
 
 def top_customers(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten highest spenders of each segment in the published table."""
     return reports.top_customers(mart_scan(spark, tables))
 
 
 def preview_segments(spark: SparkSession, tables: str) -> DataFrame:
+    """The five published segment rows with the smallest ids."""
     return reports.preview(mart_scan(spark, tables))
 
 
