@@ -210,10 +210,8 @@ def frequent_codes(basket_rows: DataFrame, min_support: float = MIN_SUPPORT) ->
     """
     total = basket_rows.agg(F.count(F.lit(1)).alias("baskets"))
     per_code = basket_rows.select(F.explode("items").alias("stock_code")).groupBy("stock_code").count()
-    shares = per_code.crossJoin(F.broadcast(total)).select(
-        "stock_code", (F.col("count") / F.col("baskets")).alias("share")
-    )
-    return shares.where(F.col("share") >= float(min_support))
+    counted = per_code.crossJoin(F.broadcast(total)).where(F.col("count") >= F.lit(float(min_support)) * F.col("baskets"))
+    return counted.select("stock_code", (F.col("count") / F.col("baskets")).alias("share"))
 
 
 def sampled_rules(
