@@ -9,7 +9,7 @@ from tests.helpers import ARRIVED, landing_rows, rows_of
 from tillroll.operators import cleaning
 from tillroll.plans import refresh
 from tillroll.sources import daily, jdbc
-from tillroll.sources.landing import read_landing
+from tillroll.sources.landing import infer_landing_types, read_landing
 from tillroll.streaming import ingest
 
 # Made-up landing text with the awkward values the files carry.
@@ -39,6 +39,8 @@ def test_csv_binds_columns_by_header_name(spark, scratch):
     write_csv(f"{scratch}/landing/a.csv", cols, rows)
     order = [8, 0, 6, 1, 5, 2, 4, 3, 7]
     write_csv(f"{scratch}/landing/b.csv", [cols[i] for i in order], [tuple(r[i] for i in order) for r in rows])
+    inferred = {r.column_name: r.inferred_type for r in infer_landing_types(spark, f"{scratch}/landing/a.csv").collect()}
+    assert inferred["quantity"] == "int" and inferred["customer_id"] == "double" and inferred["invoice"] == "string"
     got = read_landing(spark, f"{scratch}/landing").collect()
     assert len(got) == 2 and got[0] == got[1]
     assert got[0].description == " Apple" and got[0].quantity == 2 and got[0].arrived_at == ARRIVED

@@ -16,6 +16,7 @@ from tillroll.functions.parsing import (
     parse_customer_id,
     parse_invoice_date,
     parse_price,
+    strip_space,
 )
 from tillroll.schema import LINE_COLUMNS, STANDARD_COLUMNS
 
@@ -153,7 +154,7 @@ def infer_types(raw: DataFrame, candidates=INFERENCE_TYPES) -> DataFrame:
             typed[f.name] = f.dataType.simpleString()
             classes.append(col.isNotNull().alias(f.name))
             continue
-        text = strip_text(col)
+        text = strip_space(col)
         cls = None
         for i, (t, shape) in enumerate(candidates):
             fits = text.rlike(shape) & text.try_cast(t).isNotNull()
@@ -192,7 +193,3 @@ def infer_types(raw: DataFrame, candidates=INFERENCE_TYPES) -> DataFrame:
             )
         )
     return counted.select(F.explode(F.array(*out)).alias("r")).select("r.*")
-
-
-def strip_text(col: Column) -> Column:
-    return F.trim(col)

@@ -21,6 +21,7 @@ _SEQ = "__range_seq"
 
 
 def _as_columns(cols) -> list[Column]:
+    """Column names or sort expressions as Columns."""
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 

@@ -109,19 +109,18 @@ def read_landing(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     return spread(bind_by_name(spark.read.format(fmt).load(path)))
 
 
-def infer_landing_types(spark: SparkSession, path: str, fmt: str = "csv", sampling_ratio: float = 1.0):
-    """Column types derived from the data itself, as (column, type) rows.
+def infer_landing_types(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+    """Column types Spark's CSV schema inference derives from the landing files.
 
-    CSV files are scanned with schema inference (an extra full pass over the
-    data); self-describing formats report their stored types.
+    Inference costs an extra pass over the sampled data, which is why
+    `read_landing` binds to the declared schema instead. One row per column:
+    column_name, inferred_type.
     """
-    if fmt == "csv":
-        reader = (
-            spark.read.options(**CSV_OPTIONS)
-            .option("inferSchema", "true")
-            .option("samplingRatio", str(sampling_ratio))
-        )
-        inferred = reader.csv(path)
-    else:
-        inferred = spark.read.format(fmt).load(path)
-    return inferred
+    inferred = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("inferSchema", "true")
+        .option("samplingRatio", str(sampling_ratio))
+        .csv(path)
+    )
+    rows = [(f.name, f.dataType.simpleString()) for f in inferred.schema.fields]
+    return spark.createDataFrame(rows, "column_name string, inferred_type string")
