@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from tests.helpers import landing_rows, rows_of
 from tillroll.operators import cleaning, quality
 
@@ -92,4 +90,3 @@ def test_infer_types(spark):
     df = spark.createDataFrame([("1", "1.5", "2024-01-01", "x"), ("2", None, "2024-01-02", "3"), (None, "", None, None)], "a string, b string, c string, d string")
     got = {r["column_name"]: r["inferred_type"] for r in cleaning.infer_types(df).collect()}
     assert got == {"a": "int", "b": "double", "c": "date", "d": "string"}
-    assert F is not None
