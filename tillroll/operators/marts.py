@@ -17,10 +17,13 @@ from tillroll.schema import SEGMENT_LABEL_MAX_LENGTH, TYPED_RULE_COLUMNS, TYPED_
 
 
 def _stamp(created_at) -> F.Column:
+    """The run time as a timestamp; text or naive datetimes are read as UTC."""
     if created_at is None:
         return F.current_timestamp()
     if isinstance(created_at, str):
         created_at = dt.datetime.fromisoformat(created_at)
+    if created_at.tzinfo is None:
+        created_at = created_at.replace(tzinfo=dt.timezone.utc)
     return F.lit(created_at).cast("timestamp")
 
 
