@@ -30,3 +30,15 @@ def test_validation_stops_the_load(spark):
         quality.require_valid(refresh.validate_marts(rules, wrong))
     with pytest.raises(ValueError):
         quality.require_valid(refresh.validate_marts(rules, segments, min_rows=8))
+
+
+def test_command_line_refresh_and_ingest(spark, scratch, capsys):
+    from tillroll.__main__ import main
+
+    raw = landing_rows(spark, LINES)
+    raw.write.parquet(f"{scratch}/landing/day1")
+    assert main(["refresh", "--landing", f"{scratch}/landing", "--format", "parquet", "--target", f"{scratch}/marts"], spark) == 0
+    assert "customer_segmentation\t7" in capsys.readouterr().out
+    args = ["ingest", "--landing", f"{scratch}/landing", "--history", f"{scratch}/history", "--checkpoint", f"{scratch}/ckpt", "--format", "parquet"]
+    assert main(args, spark) == 0 and main(args, spark) == 0
+    assert spark.read.parquet(f"{scratch}/history").count() == 60

@@ -74,6 +74,7 @@ def _read_csv_by_header(spark: SparkSession, path: str, schema=LANDING_SCHEMA) -
         spark.read.options(**options)
         .option("header", "false")
         .option("mode", "PERMISSIVE")
+        .option("recursiveFileLookup", "true")
         .schema(positional)
         .csv(path)
         .withColumn("_file", F.col("_metadata.file_path"))
@@ -97,7 +98,7 @@ def _read_csv_by_header(spark: SparkSession, path: str, schema=LANDING_SCHEMA) -
 
 
 def read_landing(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """All landing files under `path` (a folder or glob) as one table of text columns.
+    """All landing files under `path` (a folder, searched recursively, or a glob) as one table.
 
     Columns are taken by name in every file, so files with another column
     order give the same rows. A path that matches no file raises instead of
@@ -106,7 +107,7 @@ def read_landing(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     if fmt == "csv":
         # CSV files are split by byte range, so the scan is parallel already.
         return bind_by_name(_read_csv_by_header(spark, path))
-    return spread(bind_by_name(spark.read.format(fmt).load(path)))
+    return spread(bind_by_name(spark.read.format(fmt).option("recursiveFileLookup", "true").load(path)))
 
 
 def infer_landing_types(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
