@@ -42,3 +42,20 @@ def test_command_line_refresh_and_ingest(spark, scratch, capsys):
     args = ["ingest", "--landing", f"{scratch}/landing", "--history", f"{scratch}/history", "--checkpoint", f"{scratch}/ckpt", "--format", "parquet"]
     assert main(args, spark) == 0 and main(args, spark) == 0
     assert spark.read.parquet(f"{scratch}/history").count() == 60
+
+
+def test_marts_from_history_equal_marts_from_landing(spark, scratch):
+    from tests.helpers import rows_of
+    from tillroll.sources.landing import read_landing
+    from tillroll.streaming.ingest import ingest_new_files
+
+    dirty = LINES + [("INV-99", "FEE", "fee", 1, "5", "2024-01-01", None), ("INV-98", "A-1", "a", 1, "abc", "n/a", " ")]
+    landing_rows(spark, dirty).write.parquet(f"{scratch}/landing/day1")
+    ingest_new_files(spark, f"{scratch}/landing", f"{scratch}/history", f"{scratch}/ckpt", fmt="parquet")
+
+    def marts(path):
+        lines = cleaning.clean(cleaning.standardize(read_landing(spark, path, fmt="parquet")))
+        rules, segments = refresh.compute_marts(lines)
+        return rows_of(rules), rows_of(segments)
+
+    assert marts(f"{scratch}/history") == marts(f"{scratch}/landing")
