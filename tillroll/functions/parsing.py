@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unit price: optional minus, ASCII digits, optional dot and more digits.
-PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+# Unit price: optional minus, ASCII digits, optional dot and more digits,
+# with white space allowed around it.
+PRICE_PATTERN = r"^\s*-?[0-9]+(\.[0-9]+)?\s*$"
 # Invoice day, optionally followed by a time of day.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-# Loyalty id as written from a nullable float column: 123456 or 123456.0.
-CUSTOMER_PATTERN = r"^([0-9]+)(\.0+)?$"
+# Loyalty id as written from a nullable float column: 123456 or 123456.0,
+# with white space allowed around it.
+CUSTOMER_PATTERN = r"^\s*([0-9]+)(\.0+)?\s*$"
 # A product code carries at least one ASCII digit; fee codes carry none.
 PRODUCT_CODE_PATTERN = "[0-9]"
 
@@ -27,9 +29,12 @@ def strip_space(text: Column) -> Column:
 
 
 def parse_price(text: Column, precision: int = 18, scale: int = 4) -> Column:
-    """Unit price text to an exact decimal; NaN, letters, commas or empty give null."""
-    trimmed = strip_space(text)
-    return F.when(trimmed.rlike(PRICE_PATTERN), trimmed.try_cast(f"decimal({precision},{scale})"))
+    """Unit price text to an exact decimal; NaN, letters, commas or empty give null.
+
+    One regular expression checks the shape; the cast itself ignores the
+    surrounding white space, so no trimmed copy of the text is made.
+    """
+    return F.when(text.rlike(PRICE_PATTERN), text.try_cast(f"decimal({precision},{scale})"))
 
 
 def parse_invoice_date(text: Column) -> Column:
@@ -45,11 +50,7 @@ def parse_invoice_date(text: Column) -> Column:
 
 def parse_customer_id(text: Column) -> Column:
     """`123456.0` or `123456` (white space allowed around it) to a bigint; other text gives null."""
-    trimmed = strip_space(text)
-    return F.when(
-        trimmed.rlike(CUSTOMER_PATTERN),
-        F.regexp_extract(trimmed, CUSTOMER_PATTERN, 1).try_cast("bigint"),
-    )
+    return F.when(text.rlike(CUSTOMER_PATTERN), F.regexp_extract(text, "[0-9]+", 0).try_cast("bigint"))
 
 
 def has_ascii_digit(code: Column, pattern: str = PRODUCT_CODE_PATTERN) -> Column:
