@@ -60,3 +60,16 @@ def test_grouped_positions_and_row_numbers(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "customer_id long, metric int")
     assert with_ntile(df, [F.col("metric"), F.col("customer_id")], "t").count() == 0
+
+
+def test_hot_metric_value_is_spread_over_ranges(spark):
+    # Nine in ten customers share one frequency; the unique tie-breaker in the
+    # ordering key still splits them over all range partitions.
+    df = spark.range(20000).select(
+        F.col("id").alias("customer_id"), F.when(F.col("id") % 10 == 0, F.col("id") % 7).otherwise(1).alias("frequency")
+    )
+    order = [F.col("frequency").asc(), F.col("customer_id").asc()]
+    sizes = [r[1] for r in df.repartitionByRange(8, *order).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 0.25 * 20000
+    tiles = with_ntile(df, order, "f_score", ranges=8).groupBy("f_score").count().collect()
+    assert sorted(r["count"] for r in tiles) == [4000] * 5
