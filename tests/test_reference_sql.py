@@ -69,10 +69,21 @@ CASES = {
     "preview_segments": (jobs.preview_segments, sql.PREVIEW_SEGMENTS_SQL),
     "basket_size_profile": (jobs.basket_size_profile, sql.BASKET_SIZE_PROFILE_SQL),
     "rule_drift": (jobs.rule_drift, sql.RULE_DRIFT_SQL),
+    "segment_rfm_summary": (jobs.segment_rfm_summary, sql.SEGMENT_RFM_SUMMARY_SQL),
+    "repeat_purchase_gaps": (jobs.repeat_purchase_gaps, sql.REPEAT_PURCHASE_GAPS_SQL),
 }
 
 # The table copy with nulls, repeated rows and repeated keys, for the core jobs.
-ODD_CASES = ("clean_lines", "rejected_lines", "market_basket_analysis", "customer_segmentation", "check_customer_key", "top_customers")
+ODD_CASES = (
+    "clean_lines",
+    "rejected_lines",
+    "market_basket_analysis",
+    "customer_segmentation",
+    "check_customer_key",
+    "top_customers",
+    "segment_rfm_summary",
+    "repeat_purchase_gaps",
+)
 
 
 def _duck(tables):

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import known_customers, with_line_total
@@ -132,3 +132,64 @@ def segment_transitions(lines: DataFrame, from_day, to_day) -> DataFrame:
     )
     moved = before.join(after, "customer_id", "full_outer")
     return moved.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def purchase_gaps(lines: DataFrame) -> DataFrame:
+    """Per known customer: dated invoices, first and last day, and the median and mean gap in days.
+
+    An invoice's day is the earliest day on its lines; invoices without a dated
+    line are left out. Gaps are the day differences between consecutive
+    invoices in day order, so two invoices on one day make a gap of 0. A
+    customer with one dated invoice has null gaps. Invoices are first counted
+    per (customer, day), so each customer's window spans at most one row per
+    calendar day however many invoices a wholesale account places.
+    """
+    per_invoice = (
+        known_customers(lines)
+        .where(F.col("invoice_date").isNotNull() & F.col("invoice").isNotNull())
+        .groupBy("customer_id", "invoice")
+        .agg(F.min("invoice_date").alias("day"))
+    )
+    per_day = per_invoice.groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("on_day"))
+    by_day = Window.partitionBy("customer_id").orderBy("day")
+    customer = Window.partitionBy("customer_id")
+    days = per_day.select(
+        "customer_id",
+        "day",
+        "on_day",
+        F.datediff("day", F.lag("day").over(by_day)).alias("gap"),
+        F.sum("on_day").over(customer).alias("invoices"),
+        F.count(F.lit(1)).over(customer).alias("days"),
+    )
+    # Gaps sorted per customer: (invoices - days) zeros from repeat days, then
+    # the gaps between distinct days; the median picks the one or two middle ones.
+    by_gap = Window.partitionBy("customer_id").orderBy(F.col("gap").asc_nulls_first(), "day")
+    ranked = days.withColumn("gap_rank", F.row_number().over(by_gap) - 1)
+    zeros = F.col("invoices") - F.col("days")
+    gaps = F.col("invoices") - 1
+
+    def gap_at(pos: Column) -> Column:
+        return F.when(pos < zeros, F.lit(0)).otherwise(
+            F.when(F.col("gap_rank") == pos - zeros + 1, F.col("gap"))
+        )
+
+    low = F.floor((gaps - 1) / 2)
+    high = F.floor(gaps / 2)
+    picked = ranked.groupBy("customer_id").agg(
+        F.max("invoices").alias("invoices"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.max(F.when(gaps > 0, gap_at(low))).alias("__low"),
+        F.max(F.when(gaps > 0, gap_at(high))).alias("__high"),
+    )
+    return picked.select(
+        "customer_id",
+        F.col("invoices").cast("long").alias("dated_invoices"),
+        "first_day",
+        "last_day",
+        ((F.col("__low") + F.col("__high")) / 2).cast("double").alias("median_gap_days"),
+        F.when(
+            F.col("invoices") > 1,
+            F.datediff("last_day", "first_day") / (F.col("invoices") - 1),
+        ).cast("double").alias("mean_gap_days"),
+    )

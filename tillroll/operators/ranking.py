@@ -105,3 +105,36 @@ def with_row_number(df: DataFrame, order_by, name: str = "id", ranges: int | Non
     """Numbers rows 1..n in `order_by` order, with no gaps, as a bigint column `name`."""
     ranked = with_positions(df, order_by, (), "__pos", None, ranges)
     return ranked.select((F.col("__pos") + 1).cast("long").alias(name), *[c for c in df.columns])
+
+
+def group_medians(df: DataFrame, values, group_by, tie_breaker: str) -> DataFrame:
+    """Exact medians of several numeric columns per group, as doubles.
+
+    Nulls are ignored; with an even count the median is the mean of the two
+    middle values, and a group with no value gets null. The columns are
+    stacked into one long table so one distributed ranking serves them all;
+    the unique `tie_breaker` column spreads a hot value over many ranges.
+    Output: the `group_by` columns plus one `median_<value>` column each.
+    """
+    group_names = list(group_by)
+    stacked = df.select(
+        *group_names,
+        tie_breaker,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(v).alias("__metric"), F.col(v).cast("double").alias("__value"))
+                    for v in values
+                ]
+            )
+        ).alias("__m"),
+    ).select(*group_names, tie_breaker, "__m.__metric", "__m.__value")
+    present = stacked.where(F.col("__value").isNotNull())
+    ranked = with_positions(
+        present, ["__value", tie_breaker], [*group_names, "__metric"], "__pos", "__n"
+    )
+    middle = ranked.where(
+        (F.col("__pos") == F.floor((F.col("__n") - 1) / 2)) | (F.col("__pos") == F.floor(F.col("__n") / 2))
+    )
+    medians = middle.groupBy(*group_names).pivot("__metric", list(values)).agg(F.avg("__value"))
+    return medians.select(*group_names, *[F.col(v).alias(f"median_{v}") for v in values])

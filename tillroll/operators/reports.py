@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.ranking import with_positions
+from tillroll.operators.ranking import group_medians, with_positions
 
 RULE_REPORT_COLUMNS = ("id", "antecedent_names", "consequent_names", "confidence", "lift", "support")
 VALUABLE_SEGMENTS = ("Champions", "Loyal Customers")
@@ -73,3 +73,24 @@ def top_customers(segments: DataFrame, n: int = 10, per_segment: bool = True) ->
 def preview(df: DataFrame, order_by=("id",), n: int = 5) -> DataFrame:
     """The first n rows in a fixed order, for a repeatable quick look."""
     return df.orderBy(*order_by).limit(n)
+
+
+RFM_METRICS = ("recency", "frequency", "monetary")
+
+
+def segment_rfm_summary(segments: DataFrame) -> DataFrame:
+    """Per segment: rows, and the min, exact median and max of recency, frequency and monetary.
+
+    Explains what each segment means in numbers. Nulls are left out of the
+    statistics of their metric; a null segment is its own row. Medians come
+    from the distributed ranking, so a segment holding most customers is
+    still ranked over many tasks.
+    """
+    extremes = segments.groupBy("customer_segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        *[agg(F.col(m)).alias(f"{name}_{m}") for m in RFM_METRICS for name, agg in (("min", F.min), ("max", F.max))],
+    )
+    medians = group_medians(segments, RFM_METRICS, ["customer_segment"], "id")
+    joined = extremes.join(medians, extremes["customer_segment"].eqNullSafe(medians["customer_segment"]), "left")
+    columns = [f"{stat}_{m}" for m in RFM_METRICS for stat in ("min", "median", "max")]
+    return joined.select(extremes["customer_segment"], "customers", *columns)

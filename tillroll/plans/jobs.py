@@ -453,3 +453,13 @@ def rule_drift(spark: SparkSession, tables: str, before=DRIFT_BEFORE, after=DRIF
         return mining.association_rules(baskets_ops.baskets(lines.where(F.col("invoice_date").between(start, end)), 2))
 
     return mining.rule_drift(window(before), window(after))
+
+
+def segment_rfm_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per published segment: rows and the min, median and max of recency, frequency and monetary."""
+    return reports.segment_rfm_summary(mart_scan(spark, tables))
+
+
+def repeat_purchase_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Per known customer: dated invoices and the median and mean days between consecutive invoices."""
+    return history.purchase_gaps(cleaned(spark, tables))

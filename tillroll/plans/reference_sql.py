@@ -369,3 +369,27 @@ SELECT coalesce(a.antecedent, b.antecedent) AS antecedent, coalesce(a.consequent
   a.support AS support_before, b.support AS support_after
 FROM a FULL OUTER JOIN b ON a.antecedent = b.antecedent AND a.consequent = b.consequent
 """
+
+SEGMENT_RFM_SUMMARY_SQL = """
+SELECT customer_segment, count(*) AS customers,
+  min(recency) AS min_recency, CAST(median(recency) AS DOUBLE) AS median_recency, max(recency) AS max_recency,
+  min(frequency) AS min_frequency, CAST(median(frequency) AS DOUBLE) AS median_frequency, max(frequency) AS max_frequency,
+  min(monetary) AS min_monetary, CAST(median(CAST(monetary AS DOUBLE)) AS DOUBLE) AS median_monetary,
+  max(monetary) AS max_monetary
+FROM segment_mart GROUP BY customer_segment
+"""
+
+REPEAT_PURCHASE_GAPS_SQL = f"""
+WITH invoices AS (
+  SELECT customer_id, invoice, min(invoice_date) AS day FROM ({CLEAN_LINES_SQL}) c
+  WHERE customer_id IS NOT NULL AND invoice IS NOT NULL AND invoice_date IS NOT NULL
+  GROUP BY customer_id, invoice),
+gaps AS (
+  SELECT customer_id, day,
+    date_diff('day', lag(day) OVER (PARTITION BY customer_id ORDER BY day), day) AS gap
+  FROM invoices)
+SELECT customer_id, count(*) AS dated_invoices, min(day) AS first_day, max(day) AS last_day,
+  CAST(median(gap) AS DOUBLE) AS median_gap_days,
+  CASE WHEN count(*) > 1 THEN date_diff('day', min(day), max(day)) / (count(*) - 1) END AS mean_gap_days
+FROM gaps GROUP BY customer_id
+"""
