@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import ARRIVED, landing_rows, rows_of
 from tillroll.operators import cleaning
 from tillroll.plans import refresh
+from tillroll.schema import STANDARD_COLUMNS
 from tillroll.sources import daily, jdbc
 from tillroll.sources.landing import infer_landing_types, read_landing
 from tillroll.streaming import ingest
@@ -93,10 +94,15 @@ def test_stream_ingest_restarts_without_duplicates(spark, scratch):
     ingest.ingest_new_files(spark, landing, history, ckpt)
     ingest.ingest_new_files(spark, landing, history, ckpt)
     assert spark.read.parquet(history).count() == 2
-    write_csv(f"{landing}/lines_2024-01-02.csv", cols, day2)
+    # The second file lists its columns in another order; they are bound by name.
+    order = [8, 3, 0, 7, 6, 1, 5, 2, 4]
+    write_csv(f"{landing}/lines_2024-01-02.csv", [cols[i] for i in order], [tuple(r[i] for i in order) for r in day2])
     ingest.ingest_new_files(spark, landing, history, ckpt)
     got = spark.read.parquet(history)
     assert got.count() == 3 and got.where(F.col("invoice_date") == F.lit(dt.date(2023, 12, 1))).count() == 1
+    assert sorted(r.batch_id for r in got.select("batch_id").distinct().collect()) == [0, 1]
+    batch = cleaning.keep(cleaning.standardize(read_landing(spark, landing)), cleaning.CLEANING_RULES).select(*STANDARD_COLUMNS)
+    assert rows_of(got.drop("batch_id")) == rows_of(batch)
     log = f"{scratch}/log"
     ingest.log_file_quality(spark, landing, log, f"{scratch}/ckpt2")
     ingest.log_file_quality(spark, landing, log, f"{scratch}/ckpt2")

@@ -54,31 +54,31 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def _read_csv_by_header(spark: SparkSession, path: str, schema=LANDING_SCHEMA) -> DataFrame:
-    """CSV files whose columns may come in any order, bound per file by its header.
+def positional_schema(schema=LANDING_SCHEMA) -> T.StructType:
+    """String columns _c0.._cN, one per declared column, for reading CSV lines by position."""
+    return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(schema.fields))])
 
-    Spark's CSV reader takes one header for all files, so every line is read
-    positionally with its file path. A file's header line is recognised as a
-    line holding exactly the declared column names; the (one row per file)
-    header table is joined back by file path and each declared column picks
-    the position its name has in that file. A file without a header line is
-    read in the declared order. The header table has at most one row per
-    file, so it is broadcast when the file listing is within the broadcast
-    bound; finding the headers costs a second, filter-only pass over the text.
+
+# Options for reading landing CSV by position: the header is an ordinary line.
+POSITIONAL_CSV_OPTIONS = {
+    **{k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "mode")},
+    "header": "false",
+    "mode": "PERMISSIVE",
+}
+
+
+def bind_by_header(lines: DataFrame, schema=LANDING_SCHEMA, broadcast_headers: bool = True) -> DataFrame:
+    """Positional CSV lines (_c0.._cN plus _file) bound to the schema by each file's header.
+
+    A file's header line is recognised as a line holding exactly the declared
+    column names; the (one row per file) header table is joined back by file
+    path and each declared column picks the position its name has in that
+    file. A file without a header line is read in the declared order. Pass
+    `broadcast_headers` only when the number of files is within the broadcast
+    bound. Finding the headers costs a second, filter-only pass over the lines.
     """
     names = [f.name for f in schema.fields]
     width = len(names)
-    positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
-    options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "mode")}
-    lines = (
-        spark.read.options(**options)
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", "true")
-        .schema(positional)
-        .csv(path)
-        .withColumn("_file", F.col("_metadata.file_path"))
-    )
     cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
     is_header = F.coalesce(F.array_sort(cells) == F.array(*[F.lit(n) for n in sorted(names)]), F.lit(False))
     headers = (
@@ -86,7 +86,7 @@ def _read_csv_by_header(spark: SparkSession, path: str, schema=LANDING_SCHEMA) -
         .select("_file", *[F.col(f"_c{i}").alias(f"_h{i}") for i in range(width)])
         .dropDuplicates(["_file"])
     )
-    if len(lines.inputFiles()) <= BROADCAST_MAX_ROWS:
+    if broadcast_headers:
         headers = F.broadcast(headers)
     data = lines.where(~is_header).join(headers, "_file", "left")
     out = []
@@ -97,6 +97,23 @@ def _read_csv_by_header(spark: SparkSession, path: str, schema=LANDING_SCHEMA) -
     return data.select(*out)
 
 
+def _read_csv_by_header(spark: SparkSession, path: str, schema=LANDING_SCHEMA) -> DataFrame:
+    """CSV files whose columns may come in any order, bound per file by its header.
+
+    Spark's CSV reader takes one header for all files, so every line is read
+    positionally with its file path and bound by `bind_by_header`; the header
+    table is broadcast when the file listing is within the broadcast bound.
+    """
+    lines = (
+        spark.read.options(**POSITIONAL_CSV_OPTIONS)
+        .option("recursiveFileLookup", "true")
+        .schema(positional_schema(schema))
+        .csv(path)
+        .withColumn("_file", F.col("_metadata.file_path"))
+    )
+    return bind_by_header(lines, schema, len(lines.inputFiles()) <= BROADCAST_MAX_ROWS)
+
+
 def read_landing(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """All landing files under `path` (a folder, searched recursively, or a glob) as one table.
 

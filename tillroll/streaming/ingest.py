@@ -1,36 +1,50 @@
 """Incremental ingestion of daily landing files.
 
 New files are picked up by Spark's file stream source, standardized and
-cleaned, and appended to Parquet tables through the file sink. The source's
-offsets and the sink's commit log live in the checkpoint folder, so a stopped
-or failed run resumes where it left off without losing or duplicating rows.
-No watermark is set: a late file of an old invoice day is ingested like any
-other, and nothing is aggregated in state.
+cleaned, and appended to Parquet tables. The source's offsets and the
+sink's commit log live in the checkpoint folder, so a stopped or failed run
+resumes where it left off without losing or duplicating rows. No watermark
+is set: a late file of an old invoice day is ingested like any other, and
+nothing is aggregated in state.
+
+Parquet (and other self-describing) landing files are bound to the landing
+schema by name inside the stream and written by the file sink. CSV files are
+read by position and bound by each file's own header, as batch reads are:
+a file never spans two micro-batches, so every micro-batch carries the
+headers of its files. Each CSV micro-batch is written to its own folder
+`batch_id=<n>` under the table, replacing that folder, so a micro-batch that
+is replayed after a failure rewrites its rows instead of adding them again;
+reading the table back shows the folder as a `batch_id` column.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.cleaning import CLEANING_RULES, keep, passes, standardize
+from tillroll.operators.joins import BROADCAST_MAX_ROWS
 from tillroll.schema import LANDING_SCHEMA, STANDARD_COLUMNS
-from tillroll.sources.landing import CSV_OPTIONS, bind_by_name
+from tillroll.sources.landing import POSITIONAL_CSV_OPTIONS, bind_by_header, bind_by_name, positional_schema
 
 
 def landing_stream(spark: SparkSession, landing: str, fmt: str = "csv", max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files anywhere under `landing` as a stream bound to the landing schema.
+    """New files anywhere under `landing` as a stream.
 
-    CSV files must carry the header; a header that does not match the declared
-    columns fails the batch instead of shifting values between columns.
+    For CSV the stream holds the positional lines (_c0.._cN, _file) that
+    `bind_by_header` turns into landing rows per micro-batch; for other
+    formats it holds landing rows bound by name.
     """
-    reader = spark.readStream.schema(LANDING_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS).option("enforceSchema", "false")
-    return bind_by_name(reader.format(fmt).load(landing))
+        raw = reader.schema(positional_schema()).options(**POSITIONAL_CSV_OPTIONS).format("csv").load(landing)
+        return raw.withColumn("_file", F.col("_metadata.file_path"))
+    return bind_by_name(reader.schema(LANDING_SCHEMA).format(fmt).load(landing))
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
@@ -40,6 +54,37 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def _append_new_lines(
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    fmt: str,
+    max_files_per_trigger: int | None,
+    transform: Callable[[DataFrame], DataFrame],
+) -> StreamingQuery:
+    """Appends `transform` of the landing rows of every not-yet-seen file to the Parquet table at `table`.
+
+    Runs until all files present at start are processed (available-now
+    trigger), then stops.
+    """
+    stream = landing_stream(spark, landing, fmt, max_files_per_trigger)
+    if fmt == "csv":
+        # The header table has one row per file of the micro-batch; it is
+        # broadcast only when the per-trigger file limit bounds that count.
+        small = max_files_per_trigger is not None and max_files_per_trigger <= BROADCAST_MAX_ROWS
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            rows = transform(bind_by_name(bind_by_header(batch, LANDING_SCHEMA, small)))
+            rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+        writer = stream.writeStream.foreachBatch(write_batch)
+    else:
+        writer = transform(stream).writeStream.format("parquet").option("path", table).outputMode("append")
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return _run(query)
+
+
 def ingest_new_files(
     spark: SparkSession,
     landing: str,
@@ -52,19 +97,18 @@ def ingest_new_files(
 
     Runs until all files present at start are processed (available-now
     trigger), then stops; call it again on the next schedule. The history
-    keeps source_file and arrived_at, and equals a batch clean of all files.
+    keeps source_file and arrived_at, and equals a batch clean of all files
+    (plus `batch_id` for CSV landing files).
     """
-    lines = keep(standardize(landing_stream(spark, landing, fmt, max_files_per_trigger)), CLEANING_RULES)
-    query = (
-        lines.select(*STANDARD_COLUMNS)
-        .writeStream.format("parquet")
-        .option("path", history)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
+    return _append_new_lines(
+        spark,
+        landing,
+        history,
+        checkpoint,
+        fmt,
+        max_files_per_trigger,
+        lambda rows: keep(standardize(rows), CLEANING_RULES).select(*STANDARD_COLUMNS),
     )
-    return _run(query)
 
 
 def log_file_quality(
@@ -81,23 +125,18 @@ def log_file_quality(
     from it neither lose nor double-count rows across restarts; no state store
     is kept.
     """
-    lines = standardize(landing_stream(spark, landing, fmt, max_files_per_trigger))
     clean = passes()
-    status = lines.select(
-        "source_file",
-        "arrived_at",
-        clean.alias("is_clean"),
-        (clean & F.col("customer_id").isNull()).alias("is_anonymous"),
-    )
-    query = (
-        status.writeStream.format("parquet")
-        .option("path", log)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    return _run(query)
+
+    def status(rows: DataFrame) -> DataFrame:
+        lines = standardize(rows)
+        return lines.select(
+            "source_file",
+            "arrived_at",
+            clean.alias("is_clean"),
+            (clean & F.col("customer_id").isNull()).alias("is_anonymous"),
+        )
+
+    return _append_new_lines(spark, landing, log, checkpoint, fmt, max_files_per_trigger, status)
 
 
 def file_quality(spark: SparkSession, log: str) -> DataFrame:
