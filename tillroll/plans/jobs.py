@@ -8,7 +8,6 @@ operators lazily and return a DataFrame; the caller decides how to act on it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from tillroll.schema import RULES_TABLE, SEGMENTS_TABLE
 from tillroll.sources import daily
 from tillroll.sources.landing import read_landing
 from tillroll.sources.marts import read_mart
-from tillroll.sources.storage import scratch_path
+from tillroll.sources.storage import scratch_path, staged
 
 
 def table_path(tables: str, name: str) -> str:
@@ -116,12 +115,9 @@ def cross_sell(spark: SparkSession, tables: str) -> DataFrame:
 
 def rules_by_segment(spark: SparkSession, tables: str) -> DataFrame:
     """Rules mined within each customer segment's baskets."""
-    lines = cleaned(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        segments = rfm.segment_customers(lines)
-        labelled = mining.segment_baskets(lines, segments).checkpoint()
-    finally:
-        lines.unpersist()
+    lines = staged(cleaned(spark, tables), "clean-lines")
+    segments = rfm.segment_customers(lines)
+    labelled = mining.segment_baskets(lines, segments).checkpoint()
     return mining.rules_by_segment(labelled, rfm.SEGMENT_LABELS)
 
 

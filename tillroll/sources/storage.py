@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -29,3 +30,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for a job's own tables."""
     return f"{checkpoint_dir(spark)}/tables/{name}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Writes `df` once as a Parquet table in the shared checkpoint folder and reads it back.
+
+    For inputs that several analyses read: unlike a cache, the written table
+    holds no lineage, survives lost executors without recomputation, and each
+    later read prunes its columns and pushes its filters into the scan. Every
+    call writes a new folder, so concurrent runs never share one.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
