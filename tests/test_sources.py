@@ -108,3 +108,20 @@ def test_stream_ingest_restarts_without_duplicates(spark, scratch):
     ingest.log_file_quality(spark, landing, log, f"{scratch}/ckpt2")
     quality = {r.source_file: (r.loaded_lines, r.clean_lines, r.rejected_lines, r.anonymous_lines) for r in ingest.file_quality(spark, log).collect()}
     assert quality == {"lines_2024-01-01.csv": (3, 2, 1, 0), "lines_2024-01-02.csv": (1, 1, 0, 0)}
+
+
+def test_replayed_csv_micro_batch_adds_no_rows(spark, scratch):
+    cols = ["invoice", "stock_code", "description", "quantity", "price", "invoice_date", "customer_id", "source_file", "arrived_at"]
+    day = [("INV-1", "A-1", "Apple", "1", "10", "2024-01-01", "1", "lines_2024-01-01.csv", "2024-01-02 02:00:00")] * 3
+    landing, history, ckpt = f"{scratch}/landing", f"{scratch}/history", f"{scratch}/ckpt"
+    write_csv(f"{landing}/lines_2024-01-01.csv", cols, day)
+    ingest.ingest_new_files(spark, landing, history, ckpt)
+    first_files = set(os.listdir(f"{history}/batch_id=0"))
+    # Forget that batch 0 finished, as after a crash between writing and committing it:
+    # the restart runs batch 0 again and must replace, not add to, its rows.
+    for name in ("0", ".0.crc"):
+        if os.path.exists(f"{ckpt}/commits/{name}"):
+            os.remove(f"{ckpt}/commits/{name}")
+    ingest.ingest_new_files(spark, landing, history, ckpt)
+    assert set(os.listdir(f"{history}/batch_id=0")) != first_files
+    assert spark.read.parquet(history).count() == 3
