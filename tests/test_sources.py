@@ -102,7 +102,7 @@ def test_stream_ingest_restarts_without_duplicates(spark, scratch):
     assert got.count() == 3 and got.where(F.col("invoice_date") == F.lit(dt.date(2023, 12, 1))).count() == 1
     assert sorted(r.batch_id for r in got.select("batch_id").distinct().collect()) == [0, 1]
     batch = cleaning.keep(cleaning.standardize(read_landing(spark, landing)), cleaning.CLEANING_RULES).select(*STANDARD_COLUMNS)
-    assert rows_of(got.drop("batch_id")) == rows_of(batch)
+    assert rows_of(ingest.read_history(spark, history)) == rows_of(batch)
     log = f"{scratch}/log"
     ingest.log_file_quality(spark, landing, log, f"{scratch}/ckpt2")
     ingest.log_file_quality(spark, landing, log, f"{scratch}/ckpt2")
@@ -110,18 +110,22 @@ def test_stream_ingest_restarts_without_duplicates(spark, scratch):
     assert quality == {"lines_2024-01-01.csv": (3, 2, 1, 0), "lines_2024-01-02.csv": (1, 1, 0, 0)}
 
 
-def test_replayed_csv_micro_batch_adds_no_rows(spark, scratch):
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_replayed_micro_batch_adds_no_rows(spark, scratch, fmt):
     cols = ["invoice", "stock_code", "description", "quantity", "price", "invoice_date", "customer_id", "source_file", "arrived_at"]
     day = [("INV-1", "A-1", "Apple", "1", "10", "2024-01-01", "1", "lines_2024-01-01.csv", "2024-01-02 02:00:00")] * 3
     landing, history, ckpt = f"{scratch}/landing", f"{scratch}/history", f"{scratch}/ckpt"
-    write_csv(f"{landing}/lines_2024-01-01.csv", cols, day)
-    ingest.ingest_new_files(spark, landing, history, ckpt)
+    if fmt == "csv":
+        write_csv(f"{landing}/lines_2024-01-01.csv", cols, day)
+    else:
+        landing_rows(spark, [r[:3] + (int(r[3]),) + r[4:7] for r in day]).coalesce(1).write.parquet(f"{landing}/day1")
+    ingest.ingest_new_files(spark, landing, history, ckpt, fmt=fmt)
     first_files = set(os.listdir(f"{history}/batch_id=0"))
     # Forget that batch 0 finished, as after a crash between writing and committing it:
     # the restart runs batch 0 again and must replace, not add to, its rows.
     for name in ("0", ".0.crc"):
         if os.path.exists(f"{ckpt}/commits/{name}"):
             os.remove(f"{ckpt}/commits/{name}")
-    ingest.ingest_new_files(spark, landing, history, ckpt)
+    ingest.ingest_new_files(spark, landing, history, ckpt, fmt=fmt)
     assert set(os.listdir(f"{history}/batch_id=0")) != first_files
-    assert spark.read.parquet(history).count() == 3
+    assert ingest.read_history(spark, history).count() == 3

@@ -8,13 +8,14 @@ is set: a late file of an old invoice day is ingested like any other, and
 nothing is aggregated in state.
 
 Parquet (and other self-describing) landing files are bound to the landing
-schema by name inside the stream and written by the file sink. CSV files are
-read by position and bound by each file's own header, as batch reads are:
-a file never spans two micro-batches, so every micro-batch carries the
-headers of its files. Each CSV micro-batch is written to its own folder
+schema by name inside the stream. CSV files are read by position and bound
+by each file's own header, as batch reads are: a file never spans two
+micro-batches, so every micro-batch carries the headers of its files.
+Whatever the format, each micro-batch is written to its own folder
 `batch_id=<n>` under the table, replacing that folder, so a micro-batch that
-is replayed after a failure rewrites its rows instead of adding them again;
-reading the table back shows the folder as a `batch_id` column.
+is replayed after a failure rewrites its rows instead of adding them again.
+`read_history` reads such a table back with its own columns only; a plain
+Parquet read also shows the folder as a `batch_id` column.
 """
 
 from __future__ import annotations
@@ -69,22 +70,24 @@ def _append_new_lines(
     trigger), then stops.
     """
     stream = landing_stream(spark, landing, fmt, max_files_per_trigger)
-    if fmt == "csv":
-        # The header table has one row per file of the micro-batch; it is
-        # broadcast only when the per-trigger file limit bounds that count.
-        small = max_files_per_trigger is not None and max_files_per_trigger <= BROADCAST_MAX_ROWS
+    # The header table has one row per file of the micro-batch; it is
+    # broadcast only when the per-trigger file limit bounds that count.
+    small = max_files_per_trigger is not None and max_files_per_trigger <= BROADCAST_MAX_ROWS
 
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            rows = transform(bind_by_name(bind_by_header(batch, LANDING_SCHEMA, small)))
-            rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = bind_by_name(bind_by_header(batch, LANDING_SCHEMA, small)) if fmt == "csv" else batch
+        transform(rows).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-        writer = stream.writeStream.foreachBatch(write_batch)
-    else:
-        writer = transform(stream).writeStream.format("parquet").option("path", table).outputMode("append")
+    writer = stream.writeStream.foreachBatch(write_batch)
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     return _run(query)
 
 
+def read_history(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of a table written by `ingest_new_files`, without the micro-batch folder column."""
+    return spark.read.parquet(table).select(*STANDARD_COLUMNS)
+
+
 def ingest_new_files(
     spark: SparkSession,
     landing: str,
@@ -97,8 +100,8 @@ def ingest_new_files(
 
     Runs until all files present at start are processed (available-now
     trigger), then stops; call it again on the next schedule. The history
-    keeps source_file and arrived_at, and equals a batch clean of all files
-    (plus `batch_id` for CSV landing files).
+    keeps source_file and arrived_at, and `read_history` of it equals a batch
+    clean of all files.
     """
     return _append_new_lines(
         spark,
