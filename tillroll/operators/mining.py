@@ -12,6 +12,9 @@ their metrics and their product names are then derived with DataFrame joins:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
@@ -259,19 +262,25 @@ def rules_by_segment(
 
     One FP-growth fit per segment label (a fixed, small set), each over that
     segment's baskets only, since support thresholds are relative to each
-    segment's own basket count.
+    segment's own basket count. The fits are independent, so they are
+    submitted from one driver thread each and Spark runs their jobs side by
+    side instead of leaving the cluster idle while a small segment's stages
+    finish.
     """
     from tillroll.operators.baskets import multi_item_baskets
 
     labelled = multi_item_baskets(labelled_baskets, min_items)
-    out = None
-    for label in labels:
+    labels = list(labels)
+
+    def mine(label) -> DataFrame:
         part = labelled.where(F.col("customer_segment") == label)
-        rules = association_rules(part, min_support, min_confidence).select(
+        return association_rules(part, min_support, min_confidence).select(
             F.lit(label).alias("customer_segment"), *RULE_COLUMNS
         )
-        out = rules if out is None else out.unionByName(rules)
-    return out
+
+    with ThreadPoolExecutor(max_workers=max(1, len(labels))) as pool:
+        per_label = list(pool.map(mine, labels))
+    return reduce(DataFrame.unionByName, per_label)
 
 
 def rule_drift(before: DataFrame, after: DataFrame) -> DataFrame:
