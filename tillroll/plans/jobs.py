@@ -8,6 +8,8 @@ operators lazily and return a DataFrame; the caller decides how to act on it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -448,7 +450,10 @@ def rule_drift(spark: SparkSession, tables: str, before=DRIFT_BEFORE, after=DRIF
         start, end = (F.lit(d).cast("date") for d in days)
         return mining.association_rules(baskets_ops.baskets(lines.where(F.col("invoice_date").between(start, end)), 2))
 
-    return mining.rule_drift(window(before), window(after))
+    # The two periods are mined independently, so their fits run side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        old, new = pool.map(window, [before, after])
+    return mining.rule_drift(old, new)
 
 
 def segment_rfm_summary(spark: SparkSession, tables: str) -> DataFrame:
