@@ -44,3 +44,38 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class Scratch:
+    """Tables that one job writes to a folder of its own in the shared checkpoint folder.
+
+    As a context manager it deletes that folder, and nothing else, at the end. A result that
+    outlives the job is returned through `result`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
+        self.tables = 0
+        self.names: list[str] = []  # tables of the catalog that lie in the folder
+
+    def table(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Writes `df` once and reads it back: no lineage, and later reads prune their columns."""
+        self.tables += 1
+        path = f"{self.folder}/{self.tables}"
+        df.write.parquet(path, partitionBy=partition_by)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def result(self, df: DataFrame) -> DataFrame:
+        """`df` computed now and checkpointed; Spark deletes the files of dropped checkpoints
+        where spark.cleaner.referenceTracking.cleanCheckpoints is set."""
+        return df.checkpoint()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for name in self.names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
