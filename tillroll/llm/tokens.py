@@ -3,49 +3,60 @@
 from __future__ import annotations
 
 import os
-
-import numpy as np
+from array import array
 
 #: Distinct words that a process remembers before it starts anew.
-REMEMBERED = 1 << 20
+REMEMBERED = 3 << 19
+
+
+class _Parts(dict):
+    """Ids of texts within a word, worked out when first asked for.
+
+    Lower-case ASCII words go straight to the tokenizer's model: the steps before it would leave
+    them as they are, and take most of the time.
+    """
+
+    def __missing__(self, part: str) -> bytes:
+        if part.isascii() and part.isalpha():
+            ids = [token.id for token in self.model.tokenize(part)]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        found = self[part] = array("I", ids).tobytes()
+        return found
+
+
+class _Words(dict):
+    """Ids of words. Words differ less without their case and a final comma or stop, which is a
+    token of its own, so the ids are looked up by parts."""
+
+    def __missing__(self, word: bytes) -> bytes:
+        part, end = word.decode(), ""
+        if part[-1] in ",." and part[:-1].isalpha():
+            part, end = part[:-1], part[-1]
+        ids = self.parts[part.lower() if part.isascii() else part]
+        ids = self[word] = ids + self.parts[end] if end else ids
+        return ids
 
 
 class WordTokenizer:
-    """Token ids by a tokenizer that splits texts at white space and drops it.
+    """Token ids by a tokenizer that ignores case, splits texts at white space and drops it.
 
     The ids of a text are then those of its words in a row, so that most words need no more than
-    a look-up. Ids come as little-endian unsigned 32-bit numbers.
+    a look-up. Ids come as unsigned 32-bit numbers in the machine's order, little-endian on all
+    machines that Spark runs on.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.words = _Words()
+        self.words.parts = _Parts()
+        self.words.parts.tokenizer = Tokenizer.from_file(path)
+        self.words.parts.model = self.words.parts.tokenizer.model
 
     def encode(self, text: str | None) -> bytes:
-        words = (text or "").encode().split()
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            if len(self.words) > REMEMBERED:
-                self.words, self.parts = {}, {}
-            self._learn(set(words).difference(self.words))
-            return b"".join(map(self.words.__getitem__, words))
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Words differ less without their case and a final comma or stop, which is a token of its own."""
-        split = {}
-        for word in words:
-            part = word.decode()
-            end = part[-1] if part[-1] in ",." and part[:-1].isalpha() else ""
-            part = part[: len(part) - len(end)]
-            split[word] = (part.lower() if part.isascii() else part, end)
-        new = list({part for pair in split.values() for part in pair if part}.difference(self.parts))
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.parts[part] = np.array(found.ids, "<u4").tobytes()
-        self.parts[""] = b""
-        for word, (part, end) in split.items():
-            self.words[word] = self.parts[part] + self.parts[end]
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+            self.words.parts.clear()
+        return b"".join(map(self.words.__getitem__, (text or "").encode().split()))
