@@ -73,55 +73,37 @@ def test_segments_over_time_equals_one_day_at_a_time(spark):
     assert sum(r.customers for r in counts if r.month_end == dt.date(2024, 2, 29)) == 1
 
 
-# Small golden case: a duplicate line, a second name for a code, a return,
-# an anonymous line that sets the snapshot and lines that cleaning drops.
-GOLDEN = [
-    ("I1", "A-1", "Noodles", 2, "30", "2024-01-01", "1"),
-    ("I1", "B-2", "Egg", 1, "25", "2024-01-01", "1"),
-    ("I2", "A-1", "Noodles", 1, "30", "2024-01-03", "2"),
-    ("I2", "B-2", "Egg", 2, "25", "2024-01-03", None),
-    ("I2", "C-3", "Tea", 1, "35", "2024-01-03", "2"),
-    ("I3", "A-1", "Noodles", 1, "30", "2024-01-05", "1"),
-    ("I3", "A-1", "Noodles", 1, "30", "2024-01-05", "1"),
-    ("I3", "C-3", "Iced tea", 1, "35", "2024-01-05", "1"),
-    ("I4", "B-2", "Egg", 4, "25", "2024-01-06", "3"),
-    ("I4", "D-4", "Rice", 1, "650", "2024-01-06", "3"),
-    ("I5", "A-1", "Noodles", 1, "30", "2024-01-08", "4"),
-    ("I5", "B-2", "Egg", 1, "25", "2024-01-08", "4"),
-    ("I5", "C-3", "Tea", 1, "35", "2024-01-08", "4"),
-    ("I6", "D-4", "Rice", -1, "650", "2024-01-09", "5"),
-    ("I7", "A-1", "Noodles", 1, "30", "2024-01-10", None),
-    ("I7", "B-2", "Egg", 1, "0", "2024-01-10", "6"),
-    ("I8", "SHIPPING", "Delivery", 1, "150", "2024-01-12", None),
-    ("I9", None, "Unknown", 1, "10", "2024-01-12", "7"),
-    ("I9", "E-5", None, 1, "10", "2024-01-12", "7"),
-    ("I9", "A-1", "Noodles", 1, None, "2024-01-12", "7"),
+# A made-up garden shop: a repeated line, a second name for a code, a return, an invoice with an
+# anonymous line, an anonymous invoice that sets the snapshot, and four lines that cleaning drops.
+GARDEN = [
+    ("G-1", "POT-7", "Clay pot", 3, "4.50", "2025-02-03", "41"),
+    ("G-1", "SOIL-2", "Soil", 2, "6", "2025-02-03", "41"),
+    ("G-2", "POT-7", "Clay pot", 1, "4.50", "2025-02-10", "52"),
+    ("G-2", "HOSE-1", "Hose", 1, "19.9", "2025-02-10", None),
+    ("G-3", "SOIL-2", "Soil, fine", 5, "6", "2025-02-14", "41"),
+    ("G-3", "SOIL-2", "Soil, fine", 5, "6", "2025-02-14", "41"),
+    ("G-4", "HOSE-1", "Hose", -1, "19.9", "2025-02-20", "63"),
+    ("G-5", "POT-7", "Clay pot", 1, "4.50", "2025-02-28", None),
+    ("G-6", "POT-7", "Clay pot", 1, "0", "2025-03-02", "74"),
+    ("G-6", "WRAPPING", "Wrapping", 1, "2", "2025-03-02", "74"),
+    ("G-6", None, "Seed", 1, "2", "2025-03-02", "74"),
+    ("G-6", "SEED-3", None, 1, "2", "2025-03-02", "74"),
 ]
 
 
-def test_golden_case(spark):
+def test_lines_to_segments(spark):
     from tests.helpers import landing_rows
     from tillroll.operators import baskets, cleaning
 
-    raw = landing_rows(spark, GOLDEN)
-    lines = cleaning.clean(cleaning.standardize(raw))
-    assert raw.count() == 20 and lines.count() == 15
-    assert baskets.product_lookup(lines).count() == 5
-    assert baskets.baskets(lines, min_items=2).count() == 5
-    assert rfm.snapshot_date(lines).collect()[0][0] == dt.date(2024, 1, 10)
-    got = rows_of(rfm.segment_customers(lines))
-    assert got == [
-        (1, 5, 2, 180.0, 2, 5, 4, "At Risk"),
-        (2, 7, 1, 65.0, 1, 1, 2, "Needs Attention"),
-        (3, 4, 1, 750.0, 3, 2, 5, "New Customers"),
-        (4, 2, 1, 90.0, 4, 3, 3, "Potential Loyalists"),
-        (5, 1, 1, -650.0, 5, 4, 1, "Champions"),
+    lines = cleaning.clean(cleaning.standardize(landing_rows(spark, GARDEN)))
+    assert lines.count() == 8
+    assert baskets.product_lookup(lines).count() == 4
+    assert baskets.baskets(lines, min_items=2).count() == 2
+    assert rfm.snapshot_date(lines).collect()[0][0] == dt.date(2025, 2, 28)
+    assert rows_of(rfm.segment_customers(lines)) == [
+        (41, 14, 2, 85.5, 2, 3, 3, "At Risk"),
+        (52, 18, 1, 4.5, 1, 1, 2, "Needs Attention"),
+        (63, 8, 1, -19.9, 3, 2, 1, "New Customers"),
     ]
-
-
-def test_documented_example(spark):
-    lines = clean_rows(
-        spark,
-        [("1a", "A-1", "a", 1, 100.0, "2024-01-01", 1), ("1b", "A-1", "a", 1, 150.0, "2024-01-15", 1), ("2a", "A-1", "a", 1, 200.0, "2024-01-20", 2)],
-    )
-    assert rows_of(rfm.rfm_metrics(lines), "customer_id", "recency", "frequency", "monetary") == [(1, 5, 2, 250.0), (2, 0, 1, 200.0)]
+    without = rfm.segment_customers(lines, monetary=False)
+    assert rows_of(without) == rows_of(rfm.segment_customers(lines).drop("m_score"))

@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -120,12 +121,55 @@ def test_replayed_micro_batch_adds_no_rows(spark, scratch, fmt):
     else:
         landing_rows(spark, [r[:3] + (int(r[3]),) + r[4:7] for r in day]).coalesce(1).write.parquet(f"{landing}/day1")
     ingest.ingest_new_files(spark, landing, history, ckpt, fmt=fmt)
-    first_files = set(os.listdir(f"{history}/batch_id=0"))
+    first_files = set(os.listdir(glob.glob(f"{history}/*/batch_id=0")[0]))
     # Forget that batch 0 finished, as after a crash between writing and committing it:
     # the restart runs batch 0 again and must replace, not add to, its rows.
     for name in ("0", ".0.crc"):
         if os.path.exists(f"{ckpt}/commits/{name}"):
             os.remove(f"{ckpt}/commits/{name}")
     ingest.ingest_new_files(spark, landing, history, ckpt, fmt=fmt)
-    assert set(os.listdir(f"{history}/batch_id=0")) != first_files
+    assert set(os.listdir(glob.glob(f"{history}/*/batch_id=0")[0])) != first_files
     assert ingest.read_history(spark, history).count() == 3
+
+
+SHOP = ["StockCode", "Description", "Price", "Quantity", "Invoice", "InvoiceDate", "Customer ID"]
+
+
+def test_files_with_other_headers(spark, scratch):
+    # Made-up lines: a line break, an empty and a missing description.
+    with_break = ("A-1", "Two\nlines", "3", "2", "INV-1", "2024-01-01", "7.0")
+    os.makedirs(f"{scratch}/shop")
+    write_csv(f"{scratch}/shop/a.csv", SHOP, [with_break])
+    order = [0, 1, 2, 4, 3, 5, 6]
+    with open(f"{scratch}/shop/b.csv", "w") as f:
+        f.write(",".join(SHOP[i] for i in order) + '\nB-2,"",1,INV-2,5,2024-01-02,\nB-3,,1,INV-2,5,2024-01-02,8\n')
+    rows = {r.stock_code: r for r in read_landing(spark, f"{scratch}/shop").collect()}
+    assert (rows["A-1"].description, rows["B-2"].description, rows["B-3"].description) == ("Two\nlines", "", None)
+    assert (rows["B-2"].quantity, rows["B-2"].invoice, rows["B-2"].customer_id) == (5, "INV-2", None)
+    assert rows["A-1"].source_file != rows["B-2"].source_file == rows["B-3"].source_file and rows["A-1"].arrived_at
+    write_csv(f"{scratch}/other/c.csv", [*SHOP[:-1], "Colour"], [with_break])
+    with pytest.raises(ValueError):
+        read_landing(spark, f"{scratch}/other")
+    os.makedirs(f"{scratch}/none")
+    with pytest.raises(FileNotFoundError):
+        read_landing(spark, f"{scratch}/none")
+
+
+def test_old_files_and_two_folders_feed_one_history(spark, scratch):
+    line = ("A-1", "Apple", "3", "2", "INV-1", "2024-01-01", "7")
+    for folder in ("north", "south"):
+        write_csv(f"{scratch}/{folder}/new.csv", SHOP, [line])
+        ingest.ingest_new_files(spark, f"{scratch}/{folder}", f"{scratch}/history", f"{scratch}/from-{folder}")
+    assert ingest.read_history(spark, f"{scratch}/history").count() == 2
+    write_csv(f"{scratch}/north/old.csv", SHOP, [line])
+    month_ago = os.path.getmtime(f"{scratch}/north/new.csv") - 30 * 86400
+    os.utime(f"{scratch}/north/old.csv", (month_ago, month_ago))
+    ingest.ingest_new_files(spark, f"{scratch}/north", f"{scratch}/history", f"{scratch}/from-north")
+    assert ingest.read_history(spark, f"{scratch}/history").count() == 3
+
+
+def test_daily_export_keeps_line_breaks(spark, scratch):
+    # Made-up description with a line break.
+    lines = cleaning.standardize(landing_rows(spark, [("INV-1", "A-1", "Two\nlines", 1, "3", "2024-01-01", "7")]))
+    daily.write_daily(lines, f"{scratch}/daily")
+    assert rows_of(daily.read_daily(spark, f"{scratch}/daily").drop("day")) == rows_of(lines)

@@ -36,7 +36,7 @@ def quantile_cutoffs(metrics: DataFrame, columns=RFM_METRICS, tiles: int = 5, sk
     return sketches.select(F.explode(F.array(*rows)).alias("r")).select("r.metric", "r.k", "r.cutoff")
 
 
-def distinct_customers_by_month(lines: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def distinct_customers_by_month(lines: DataFrame, lg_config_k: int = 15) -> DataFrame:
     """Approximate distinct known customers per invoice month (HyperLogLog sketches)."""
     dated = lines.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
     per_month = dated.groupBy(F.trunc("invoice_date", "month").alias("month")).agg(

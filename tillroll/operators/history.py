@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import known_customers, with_line_total
 from tillroll.operators.rfm import SEGMENTATION_COLUMNS, assign_segment, rfm_scores
+from tillroll.sources.storage import checkpoint_dir
 
 
 def month_ends(first_month: str, last_month: str) -> list[dt.date]:
@@ -60,6 +61,7 @@ def rfm_over_time(lines: DataFrame, days) -> DataFrame:
     # Index of the first as-of day a line counts for: how many days lie before its date.
     first_idx = sum((F.col("invoice_date") > F.lit(d)).cast("int") for d in days)
     tagged = per_date.withColumn("idx", F.when(F.col("invoice_date").isNull(), F.lit(0)).otherwise(first_idx))
+    checkpoint_dir(lines.sparkSession)
     # Totals per (customer, invoice, first day), kept in the shared checkpoint
     # folder; both per-day views below read them, so the lines are scanned once.
     per_invoice = (
@@ -105,16 +107,16 @@ def rfm_over_time(lines: DataFrame, days) -> DataFrame:
     )
 
 
-def segments_over_time(lines: DataFrame, days) -> DataFrame:
+def segments_over_time(lines: DataFrame, days, monetary: bool = True) -> DataFrame:
     """Segmentation of every customer at each as-of day, column `as_of` first."""
     metrics = rfm_over_time(lines, days)
-    scored = rfm_scores(metrics, partition_by=["as_of"])
-    return assign_segment(scored).select("as_of", *SEGMENTATION_COLUMNS)
+    scored = rfm_scores(metrics, partition_by=["as_of"], monetary=monetary)
+    return assign_segment(scored).select("as_of", *[c for c in SEGMENTATION_COLUMNS if monetary or c != "m_score"])
 
 
 def monthly_segment_counts(lines: DataFrame, first_month: str = "2024-01", last_month: str = "2025-12") -> DataFrame:
     """Customers per segment at each month end."""
-    segments = segments_over_time(lines, month_ends(first_month, last_month))
+    segments = segments_over_time(lines, month_ends(first_month, last_month), monetary=False)
     return segments.groupBy(F.col("as_of").alias("month_end"), "customer_segment").agg(
         F.count(F.lit(1)).alias("customers")
     )
@@ -123,7 +125,7 @@ def monthly_segment_counts(lines: DataFrame, first_month: str = "2024-01", last_
 def segment_transitions(lines: DataFrame, from_day, to_day) -> DataFrame:
     """Customers per (segment at from_day, segment at to_day); absent customers give null."""
     start, end = (dt.date.fromisoformat(d) if isinstance(d, str) else d for d in (from_day, to_day))
-    segments = segments_over_time(lines, [start, end])
+    segments = segments_over_time(lines, [start, end], monetary=False)
     before = segments.where(F.col("as_of") == F.lit(start)).select(
         "customer_id", F.col("customer_segment").alias("from_segment")
     )

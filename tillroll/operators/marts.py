@@ -28,12 +28,8 @@ def _stamp(created_at) -> F.Column:
 
 
 def _fit(column: str, type_name: str) -> F.Column:
-    """Cast that rounds half up to the target scale and gives null when the value does not fit."""
-    col = F.col(column)
-    if type_name.startswith("decimal"):
-        scale = int(type_name.split(",")[1].rstrip(")"))
-        return F.round(col.try_cast("decimal(38,10)"), scale).try_cast(type_name)
-    return col.try_cast(type_name)
+    """Cast that rounds half up, once, to the target scale; null when the value does not fit."""
+    return F.col(column).try_cast(type_name)
 
 
 def typed_segments(segments: DataFrame, created_at=None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.sources.storage import checkpointed
 
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.05
@@ -53,9 +53,9 @@ def _mine(basket_rows: DataFrame, min_support: float, num_partitions: int | None
         if num_partitions:
             params["numPartitions"] = int(num_partitions)
         model = FPGrowth(**params).fit(items)
-        itemsets = model.freqItemsets.select(
-            F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq")
-        ).checkpoint()
+        itemsets = checkpointed(
+            model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
+        )
     finally:
         items.unpersist()
     spark = basket_rows.sparkSession
@@ -105,14 +105,14 @@ def name_rules(rules: DataFrame, lookup: DataFrame) -> DataFrame:
     """Adds antecedent_names and consequent_names: sorted distinct descriptions of each side.
 
     Both sides are exploded into (rule, side, code) rows and joined to the
-    lookup once (broadcast when its checked size allows); a code with two descriptions contributes both. The metrics
+    lookup once; a code with two descriptions contributes both. The metrics
     ride along as grouping keys, so no second join back to the rules is needed.
     """
     keys = list(rules.columns)
     sides = rules.select(*keys, F.lit(True).alias("is_left"), F.explode("antecedent").alias("stock_code")).unionByName(
         rules.select(*keys, F.lit(False).alias("is_left"), F.explode("consequent").alias("stock_code"))
     )
-    named = sides.join(broadcast_if_small(lookup), "stock_code")
+    named = sides.join(lookup, "stock_code")
     grouped = named.groupBy(*keys).agg(
         F.array_sort(F.collect_set(F.when(F.col("is_left"), F.col("description")))).alias("antecedent_names"),
         F.array_sort(F.collect_set(F.when(~F.col("is_left"), F.col("description")))).alias("consequent_names"),
@@ -159,7 +159,7 @@ def basket_analysis(
     narrow = lines.select("invoice", "stock_code", "description").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rules = association_rules(baskets(narrow, min_items), min_support, min_confidence)
-        named = name_rules(rules, product_lookup(narrow)).checkpoint()
+        named = checkpointed(name_rules(rules, product_lookup(narrow)))
     finally:
         narrow.unpersist()
     return named
@@ -187,7 +187,7 @@ def cross_sell(rules: DataFrame, basket_rows: DataFrame) -> DataFrame:
         "invoice", F.explode("items").alias("item")
     )
     hits = (
-        basket_items.join(broadcast_if_small(rule_items), "item")
+        basket_items.join(rule_items, "item")
         .groupBy("invoice", "antecedent", "suggestion", "needed")
         .agg(F.count(F.lit(1)).alias("matched"))
         .where(F.col("matched") == F.col("needed"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import known_customers, with_line_total
 from tillroll.operators.ranking import with_ntile
+from tillroll.sources.storage import checkpointed
 
 # Segment rules over the recency score r_score and frequency score f_score,
 # tried in this order; the first that holds names the segment.
@@ -79,7 +80,7 @@ def rfm_metrics(lines: DataFrame, as_of=None) -> DataFrame:
         # Anonymous lines form one more group, so the snapshot (the latest day
         # of all lines) comes from the checkpointed per-customer totals and the
         # lines are scanned once.
-        everyone = with_line_total(lines).groupBy("customer_id").agg(*totals).checkpoint()
+        everyone = checkpointed(with_line_total(lines).groupBy("customer_id").agg(*totals))
         latest = everyone.agg(F.max("last_day").alias("snapshot_date"))
         # The snapshot is one row, so broadcasting it is always safe.
         grouped = everyone.where(F.col("customer_id").isNotNull()).crossJoin(F.broadcast(latest))
@@ -92,12 +93,11 @@ def rfm_metrics(lines: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def rfm_scores(metrics: DataFrame, tiles: int = 5, partition_by=()) -> DataFrame:
-    """Adds r_score, f_score and m_score, quintiles by position (1 = worst, 5 = best)."""
+def rfm_scores(metrics: DataFrame, tiles: int = 5, partition_by=(), monetary: bool = True) -> DataFrame:
+    """Adds r_score, f_score and, if asked for, m_score: quintiles by position (1 = worst, 5 = best)."""
     scored = with_ntile(metrics, recency_order(), "r_score", tiles, partition_by)
     scored = with_ntile(scored, frequency_order(), "f_score", tiles, partition_by)
-    scored = with_ntile(scored, monetary_order(), "m_score", tiles, partition_by)
-    return scored
+    return with_ntile(scored, monetary_order(), "m_score", tiles, partition_by) if monetary else scored
 
 
 def segment_expression(rules=DEFAULT_SEGMENTS, default: str = DEFAULT_SEGMENT) -> Column:
@@ -125,10 +125,13 @@ SEGMENTATION_COLUMNS = (
 )
 
 
-def segment_customers(lines: DataFrame, as_of=None, rules=DEFAULT_SEGMENTS) -> DataFrame:
-    """Clean lines to one row per known customer with metrics, scores and segment."""
-    scored = rfm_scores(rfm_metrics(lines, as_of))
-    return assign_segment(scored, rules).select(*SEGMENTATION_COLUMNS)
+def segment_customers(lines: DataFrame, as_of=None, rules=DEFAULT_SEGMENTS, monetary: bool = True) -> DataFrame:
+    """Clean lines to one row per known customer with metrics, scores and segment.
+
+    The default rules don't use m_score; without it, customers are ranked twice, not three times.
+    """
+    scored = assign_segment(rfm_scores(rfm_metrics(lines, as_of), monetary=monetary), rules)
+    return scored.select(*[c for c in SEGMENTATION_COLUMNS if monetary or c != "m_score"])
 
 
 def segments_mart(segments: DataFrame, keep_scores: bool = False) -> DataFrame:

@@ -20,7 +20,7 @@ from tillroll.schema import RULES_TABLE, SEGMENTS_TABLE
 from tillroll.sources import daily
 from tillroll.sources.landing import read_landing
 from tillroll.sources.marts import read_mart
-from tillroll.sources.storage import scratch_path, staged
+from tillroll.sources.storage import checkpointed, scratch_path, staged
 
 
 def table_path(tables: str, name: str) -> str:
@@ -110,16 +110,16 @@ def rules_all_baskets(spark: SparkSession, tables: str) -> DataFrame:
 
 def cross_sell(spark: SparkSession, tables: str) -> DataFrame:
     """Per basket, products that mined rules predict but the basket lacks."""
-    all_baskets = baskets_ops.baskets(cleaned(spark, tables)).checkpoint()
-    rules = mining.association_rules(baskets_ops.multi_item_baskets(all_baskets)).checkpoint()
+    all_baskets = checkpointed(baskets_ops.baskets(cleaned(spark, tables)))
+    rules = checkpointed(mining.association_rules(baskets_ops.multi_item_baskets(all_baskets)))
     return mining.cross_sell(rules, all_baskets)
 
 
 def rules_by_segment(spark: SparkSession, tables: str) -> DataFrame:
     """Rules mined within each customer segment's baskets."""
     lines = staged(cleaned(spark, tables), "clean-lines")
-    segments = rfm.segment_customers(lines)
-    labelled = mining.segment_baskets(lines, segments).checkpoint()
+    segments = rfm.segment_customers(lines, monetary=False)
+    labelled = checkpointed(mining.segment_baskets(lines, segments))
     return mining.rules_by_segment(labelled, rfm.SEGMENT_LABELS)
 
 
@@ -241,7 +241,7 @@ def customer_segmentation_as_of(spark: SparkSession, tables: str, as_of: str = A
 
 def segments_mart(spark: SparkSession, tables: str) -> DataFrame:
     """The segment report table: customer, metrics and segment."""
-    return rfm.segments_mart(customer_segmentation(spark, tables))
+    return rfm.segments_mart(rfm.segment_customers(cleaned(spark, tables), monetary=False))
 
 
 TRANSITION_FROM = "2025-06-30"

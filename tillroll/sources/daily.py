@@ -13,19 +13,19 @@ DAY_COLUMN = "day"
 # Nulls are written as \N so that an empty string survives the round trip
 # (Spark reads both an empty field and a quoted empty field as null otherwise).
 NULL_TOKEN = "\\N"
+DAY_PARTS = 8
 
 
 def write_daily(lines: DataFrame, path: str) -> None:
     """Writes every line once under `day=<invoice day>/`; undated lines share one folder.
 
-    Rows are range-partitioned on (day, invoice), so each task writes few day
-    folders (few files per day) while a day holding a large share of all
-    lines is still spread over several tasks instead of one.
+    Rows are dealt out by day and one of DAY_PARTS groups of invoices, so each
+    day has few files while a day holding a large share of all lines is still
+    spread over several tasks instead of one.
     """
     by_day = lines.withColumn(DAY_COLUMN, F.col("invoice_date"))
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        by_day.repartitionByRange(partitions, DAY_COLUMN, "invoice")
+        by_day.repartition(DAY_COLUMN, F.pmod(F.xxhash64("invoice"), F.lit(DAY_PARTS)))
         .write.mode("overwrite")
         .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "mode"})
         .option("maxRecordsPerFile", 1_000_000)
@@ -40,7 +40,7 @@ def read_daily(spark: SparkSession, path: str, days=None) -> DataFrame:
     """Reads the daily layout back with its declared types; `days` prunes folders."""
     schema = T.StructType(STANDARD_SCHEMA.fields + [T.StructField(DAY_COLUMN, T.DateType())])
     df = (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**{**CSV_OPTIONS, "multiLine": "true"})  # descriptions may hold line breaks
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .option("nullValue", NULL_TOKEN)
         .schema(schema)

@@ -7,11 +7,13 @@ same rows. Values keep their landed text; typing happens in `standardize`.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.joins import BROADCAST_MAX_ROWS
 from tillroll.schema import LANDING_SCHEMA
 
 # CSV options that keep text exactly as landed: no trimming, pandas-style
@@ -40,91 +42,72 @@ def bind_by_name(raw: DataFrame, schema=LANDING_SCHEMA) -> DataFrame:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the scan yields fewer splits.
+# Landing files: a line break in a field stays in it, and only an unquoted empty field is null.
+LANDING_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0001"}
 
-    Parsing and cleaning are CPU-bound per line; a landing drop of a few large
-    unsplittable files would otherwise run them in a handful of tasks. When
-    the scan already has enough splits (the normal case at scale), nothing
-    changes and no shuffle is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
 
+def _plain(name: str) -> str:
+    """A column name without case, spaces and marks: StockCode and stock_code are the same."""
+    return "".join(c for c in name.lower() if c.isalnum())
 
-def positional_schema(schema=LANDING_SCHEMA) -> T.StructType:
-    """String columns _c0.._cN, one per declared column, for reading CSV lines by position."""
-    return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(schema.fields))])
 
+def _header(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """The column names in a CSV file's first line."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(file)
+    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)
+    reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    try:
+        return tuple(next(csv.reader([(reader.readLine() or "").lstrip("\ufeff")]), ()))
+    finally:
+        reader.close()
 
-# Options for reading landing CSV by position: the header is an ordinary line.
-POSITIONAL_CSV_OPTIONS = {
-    **{k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "mode")},
-    "header": "false",
-    "mode": "PERMISSIVE",
-}
 
+def _bound(rows: DataFrame, header: tuple[str, ...], columns: dict[str, str] | None) -> DataFrame:
+    """Rows of files with one header under the landing schema's names and types."""
+    known = {_plain(f.name): f.name for f in LANDING_SCHEMA.fields}
+    names = [(columns or {}).get(h) or known.get(_plain(h)) for h in header]
+    held = {"source_file": F.col("_metadata.file_path"), "arrived_at": F.col("_metadata.file_modification_time")}
+    held |= {name: F.col(f"_c{i}") for i, name in enumerate(names)}
+    missing = [f.name for f in LANDING_SCHEMA.fields if f.name not in held]
+    if missing or None in names or len(set(names)) < len(names):
+        raise ValueError(f"landing file columns {list(header)} lack {missing} or are unknown or repeated")
+    return rows.select([held[f.name].cast(f.dataType).alias(f.name) for f in LANDING_SCHEMA.fields])
 
-def bind_by_header(lines: DataFrame, schema=LANDING_SCHEMA, broadcast_headers: bool = True) -> DataFrame:
-    """Positional CSV lines (_c0.._cN plus _file) bound to the schema by each file's header.
-
-    A file's header line is recognised as a line holding exactly the declared
-    column names; the (one row per file) header table is joined back by file
-    path and each declared column picks the position its name has in that
-    file. A file without a header line is read in the declared order. Pass
-    `broadcast_headers` only when the number of files is within the broadcast
-    bound. Finding the headers costs a second, filter-only pass over the lines.
-    """
-    names = [f.name for f in schema.fields]
-    width = len(names)
-    cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    is_header = F.coalesce(F.array_sort(cells) == F.array(*[F.lit(n) for n in sorted(names)]), F.lit(False))
-    headers = (
-        lines.where(is_header)
-        .select("_file", *[F.col(f"_c{i}").alias(f"_h{i}") for i in range(width)])
-        .dropDuplicates(["_file"])
-    )
-    if broadcast_headers:
-        headers = F.broadcast(headers)
-    data = lines.where(~is_header).join(headers, "_file", "left")
-    out = []
-    for pos, field in enumerate(schema.fields):
-        by_name = F.coalesce(*[F.when(F.col(f"_h{i}") == field.name, F.col(f"_c{i}")) for i in range(width)])
-        value = F.when(F.col("_h0").isNull(), F.col(f"_c{pos}")).otherwise(by_name)
-        out.append(value.alias(field.name))
-    return data.select(*out)
-
-
-def _read_csv_by_header(spark: SparkSession, path: str, schema=LANDING_SCHEMA) -> DataFrame:
-    """CSV files whose columns may come in any order, bound per file by its header.
-
-    Spark's CSV reader takes one header for all files, so every line is read
-    positionally with its file path and bound by `bind_by_header`; the header
-    table is broadcast when the file listing is within the broadcast bound.
-    """
-    lines = (
-        spark.read.options(**POSITIONAL_CSV_OPTIONS)
-        .option("recursiveFileLookup", "true")
-        .schema(positional_schema(schema))
-        .csv(path)
-        .withColumn("_file", F.col("_metadata.file_path"))
-    )
-    return bind_by_header(lines, schema, len(lines.inputFiles()) <= BROADCAST_MAX_ROWS)
 
+def read_files(spark: SparkSession, files: list[str], fmt: str = "csv", columns: dict[str, str] | None = None) -> DataFrame:
+    """The given landing files as one table; see `read_landing`.
 
-def read_landing(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+    Each CSV file's header is read once, and files with the same header are read together.
+    """
+    if not files:
+        raise FileNotFoundError("no landing file")
+    if fmt != "csv":
+        return bind_by_name(spark.read.format(fmt).load(files))
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for file in files:
+        alike.setdefault(_header(spark, file), []).append(file)
+    parts = []
+    for header, same in alike.items():
+        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
+        parts.append(_bound(spark.read.options(**LANDING_OPTIONS).schema(schema).csv(same), header, columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_landing(spark: SparkSession, path: str, fmt: str = "csv", columns: dict[str, str] | None = None) -> DataFrame:
     """All landing files under `path` (a folder, searched recursively, or a glob) as one table.
 
-    Columns are taken by name in every file, so files with another column
-    order give the same rows. A path that matches no file raises instead of
-    yielding an empty table.
+    Columns are taken by each file's own header, in any order; case, spaces and underscores in
+    names don't matter, and `columns` gives the landing name of headers that are called otherwise.
+    Where files don't have them, source_file is the file's path and arrived_at its modification
+    time. A header that is unknown or lacks a column raises, as does a path without files.
     """
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files = [r["path"] for r in listed.select("path").collect()] if fmt == "csv" else listed.select("path").take(1)
+    if not files:
+        raise FileNotFoundError(f"no landing file in {path}")
     if fmt == "csv":
-        # CSV files are split by byte range, so the scan is parallel already.
-        return bind_by_name(_read_csv_by_header(spark, path))
-    return spread(bind_by_name(spark.read.format(fmt).option("recursiveFileLookup", "true").load(path)))
+        return read_files(spark, files, fmt, columns)
+    return bind_by_name(spark.read.format(fmt).option("recursiveFileLookup", "true").load(path))
 
 
 def infer_landing_types(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:

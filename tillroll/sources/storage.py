@@ -28,8 +28,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path under the shared checkpoint folder for a job's own tables."""
-    return f"{checkpoint_dir(spark)}/tables/{name}"
+    """A new path under the shared checkpoint folder for a job's own tables."""
+    return f"{checkpoint_dir(spark)}/tables/{name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` computed now and cut from its lineage, in the session's shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -41,7 +47,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     call writes a new folder, so concurrent runs never share one.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+    path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
 

@@ -7,19 +7,17 @@ resumes where it left off without losing or duplicating rows. No watermark
 is set: a late file of an old invoice day is ingested like any other, and
 nothing is aggregated in state.
 
-Parquet (and other self-describing) landing files are bound to the landing
-schema by name inside the stream. CSV files are read by position and bound
-by each file's own header, as batch reads are: a file never spans two
-micro-batches, so every micro-batch carries the headers of its files.
-Whatever the format, each micro-batch is written to its own folder
-`batch_id=<n>` under the table, replacing that folder, so a micro-batch that
-is replayed after a failure rewrites its rows instead of adding them again.
-`read_history` reads such a table back with its own columns only; a plain
-Parquet read also shows the folder as a `batch_id` column.
+The stream carries the paths of new files; each micro-batch reads its files as
+a batch read would, so that both agree. It writes to a folder of its own,
+`feed=<id of the checkpoint>/batch_id=<n>`, and replaces that folder, so a
+micro-batch that is replayed after a failure rewrites its rows instead of
+adding them again, and several landing folders can feed one table.
+`read_history` reads such a table back with its own columns only.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,25 +25,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.cleaning import CLEANING_RULES, keep, passes, standardize
-from tillroll.operators.joins import BROADCAST_MAX_ROWS
-from tillroll.schema import LANDING_SCHEMA, STANDARD_COLUMNS
-from tillroll.sources.landing import POSITIONAL_CSV_OPTIONS, bind_by_header, bind_by_name, positional_schema
+from tillroll.schema import STANDARD_COLUMNS
+from tillroll.sources.landing import read_files
 
 
-def landing_stream(spark: SparkSession, landing: str, fmt: str = "csv", max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files anywhere under `landing` as a stream.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
-    For CSV the stream holds the positional lines (_c0.._cN, _file) that
-    `bind_by_header` turns into landing rows per micro-batch; for other
-    formats it holds landing rows bound by name.
-    """
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+
+def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The paths of new files anywhere under `landing` as a stream, however old the files are."""
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("recursiveFileLookup", "true")
+    # By default, files a week older than the newest one seen would be skipped.
+    reader = reader.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if fmt == "csv":
-        raw = reader.schema(positional_schema()).options(**POSITIONAL_CSV_OPTIONS).format("csv").load(landing)
-        return raw.withColumn("_file", F.col("_metadata.file_path"))
-    return bind_by_name(reader.schema(LANDING_SCHEMA).format(fmt).load(landing))
+    return reader.load(landing).select("path")
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
@@ -69,14 +63,14 @@ def _append_new_lines(
     Runs until all files present at start are processed (available-now
     trigger), then stops.
     """
-    stream = landing_stream(spark, landing, fmt, max_files_per_trigger)
-    # The header table has one row per file of the micro-batch; it is
-    # broadcast only when the per-trigger file limit bounds that count.
-    small = max_files_per_trigger is not None and max_files_per_trigger <= BROADCAST_MAX_ROWS
+    stream = landing_stream(spark, landing, max_files_per_trigger)
+    feed = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = bind_by_name(bind_by_header(batch, LANDING_SCHEMA, small)) if fmt == "csv" else batch
-        transform(rows).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        files = [r["path"] for r in batch.collect()]
+        if files:
+            rows = read_files(batch.sparkSession, files, fmt)
+            transform(rows).write.mode("overwrite").parquet(f"{table}/feed=f{feed}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch)
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -122,21 +116,20 @@ def log_file_quality(
     fmt: str = "csv",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Appends one narrow status row per landing line (file, arrival, clean, anonymous).
+    """Appends the line counts of each new landing file.
 
-    The log is written exactly once per input line, so per-file counts read
-    from it neither lose nor double-count rows across restarts; no state store
+    The log has one row per file and micro-batch, written exactly once, so the
+    counts neither lose nor double-count lines across restarts; no state store
     is kept.
     """
     clean = passes()
 
     def status(rows: DataFrame) -> DataFrame:
-        lines = standardize(rows)
-        return lines.select(
-            "source_file",
-            "arrived_at",
-            clean.alias("is_clean"),
-            (clean & F.col("customer_id").isNull()).alias("is_anonymous"),
+        return standardize(rows).groupBy("source_file").agg(
+            F.min("arrived_at").alias("arrived_at"),
+            F.count(F.lit(1)).alias("loaded_lines"),
+            F.count_if(clean).alias("clean_lines"),
+            F.count_if(clean & F.col("customer_id").isNull()).alias("anonymous_lines"),
         )
 
     return _append_new_lines(spark, landing, log, checkpoint, fmt, max_files_per_trigger, status)
@@ -147,9 +140,7 @@ def file_quality(spark: SparkSession, log: str) -> DataFrame:
     rows = spark.read.parquet(log)
     per_file = rows.groupBy("source_file").agg(
         F.min("arrived_at").alias("arrived_at"),
-        F.count(F.lit(1)).alias("loaded_lines"),
-        F.count_if("is_clean").alias("clean_lines"),
-        F.count_if("is_anonymous").alias("anonymous_lines"),
+        *[F.sum(c).alias(c) for c in ("loaded_lines", "clean_lines", "anonymous_lines")],
     )
     return per_file.select(
         "source_file",
