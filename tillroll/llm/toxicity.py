@@ -24,6 +24,8 @@ TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 2500
 WINDOW, STRIDE = 32, 16
 #: Longest beginning of a word that is an input, in bytes, and inputs that the network knows.
 CHARS, INPUTS = 8, 2048
+#: How far from chance, in standard deviations, an input's share of toxic documents must be.
+DEVIATIONS = 2
 #: Numbers for each input and states of the network in each direction.
 WIDTH, STATES = 8, 8
 EPOCHS, BATCH, RATE = 12, 64, 0.01
@@ -157,7 +159,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float, seed: int = 0) -> Netw
     in_toxic = np.bincount(held % len(hashes), toxic[held // len(hashes)], minlength=len(hashes))
     expected = in_docs * toxic.mean()
     strength = np.abs(in_toxic - expected) / np.sqrt(expected + 1)
-    strong = np.sort(np.argsort(-strength, kind="stable")[:INPUTS])
+    strong = np.argsort(-strength, kind="stable")[:INPUTS]
+    strong = np.sort(strong[strength[strong] >= DEVIATIONS])
     lean = np.log((in_toxic + 0.5) / (in_docs - in_toxic + 0.5) * (1 - toxic.mean()) / toxic.mean())[strong]
 
     def draw(*shape: int) -> np.ndarray:
