@@ -30,22 +30,30 @@ DEVIATIONS = 2
 WIDTH, STATES = 8, 8
 EPOCHS, BATCH, RATE = 12, 64, 0.01
 #: Windows that are scored together.
-SCORED = 8192
+SCORED = 2048
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
-def inputs(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each word's form, and for each form the hashes of its inputs."""
-    _, first, form = np.unique(words.hash, return_index=True, return_inverse=True)
-    start, end = words.start[first], words.end[first]
-    # A final comma or stop is not part of the word.
-    end = np.where((end - start > 1) & np.isin(words.data[end - 1], (44, 46)), end - 1, end)
-    grams = [words.hashes(start, end)]
-    grams += [words.hashes(start, np.minimum(start + n, end), 2) for n in range(3, CHARS + 1)]
-    return form, np.stack(grams, 1)
+def inputs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text the number of its first word, and at the end that of all; the form of each
+    word; and for each form the hashes of its inputs. Works on a slice of the texts at a time."""
+    firsts, forms, all_grams, words_before, forms_before = [np.zeros(1, np.int64)], [], [], 0, 0
+    for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+        words = Words(part.column("text"), lower=True)
+        _, one, form = np.unique(words.hash, return_index=True, return_inverse=True)
+        start, end = words.start[one], words.end[one]
+        # A final comma or stop is not part of the word.
+        end = np.where((end - start > 1) & np.isin(words.data[end - 1], (44, 46)), end - 1, end)
+        grams = [words.hashes(start, end)]
+        grams += [words.hashes(start, np.minimum(start + n, end), 2) for n in range(3, CHARS + 1)]
+        firsts.append(words.first[1:] + words_before)
+        forms.append(form + forms_before)
+        all_grams.append(np.stack(grams, 1))
+        words_before, forms_before = words_before + len(form), forms_before + len(one)
+    return np.concatenate(firsts), np.concatenate(forms), np.concatenate(all_grams)
 
 
 def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +64,25 @@ def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first[row] + STRIDE * (np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)), row
 
 
+def words_at(at: np.ndarray, end: np.ndarray, form: np.ndarray, empty: int) -> np.ndarray:
+    """The forms of the words in each window; beyond the row's end, windows hold empty words."""
+    place = at + np.arange(WINDOW)[:, None]
+    inside = place < end
+    return np.where(inside, form[np.where(inside, place, 0)] if len(form) else empty, empty)
+
+
+def worst_windows(first: np.ndarray, form: np.ndarray, empty: int, score) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's highest score of a window, and where that window begins."""
+    at, row = windows(first)
+    found = [np.zeros(0)]
+    for i in range(0, len(at), SCORED):
+        part = slice(i, i + SCORED)
+        found.append(score(words_at(at[part], first[row[part] + 1], form, empty)))
+    found = np.concatenate(found)
+    best = np.lexsort((-found, row))[np.searchsorted(row, np.arange(len(first) - 1))]
+    return found[best], at[best]
+
+
 class Network:
     """known: sorted hashes of the inputs that have numbers of their own; weights: all arrays."""
 
@@ -126,37 +153,33 @@ class Network:
             dx += back if way == "ahead" else back[::-1]
         return found, dx
 
-    def worst(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The highest logit among each row's windows, and that window's first word."""
-        form, grams = inputs(words)
-        vectors = self.weights["inputs"][self.numbers(grams)].sum(1)
+    def worst(self, first: np.ndarray, form: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The highest logit among each row's windows, and where that window begins."""
+        vectors = self.weights["inputs"][numbers].sum(1)
         vectors = np.concatenate([vectors, np.zeros((1, WIDTH), np.float32)])
-        form = np.append(form, len(vectors) - 1)
-        at, row = windows(words.first)
-        logits = [np.zeros(0, np.float32)]
-        for i in range(0, len(at), SCORED):
-            part = slice(i, i + SCORED)
-            place = at[part] + np.arange(WINDOW)[:, None]
-            place = np.where(place < words.first[row[part] + 1], place, len(form) - 1)
-            logits.append(self.forward(vectors[form[place]])[0])
-        logits = np.concatenate(logits)
-        best = np.lexsort((-logits, row))[np.searchsorted(row, np.arange(len(words.first) - 1))]
-        return logits[best], at[best]
+        return worst_windows(first, form, len(numbers), lambda held: self.forward(vectors[held])[0])
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        """The chance that each text is toxic."""
+        first, form, grams = inputs(texts)
+        return _sigmoid(self.worst(first, form, self.numbers(grams))[0].astype(np.float64))
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, share: float, seed: int = 0) -> Network:
     """Trains a network on labelled texts; share: how many of all texts are toxic."""
-    chance, words = np.random.default_rng(seed), Words(texts, lower=True)
-    form, grams = inputs(words)
-    row = np.repeat(np.arange(len(toxic)), words.counts())
+    chance = np.random.default_rng(seed)
+    first, form, grams = inputs(texts)
 
     # Inputs whose documents are toxic much more or less often than others become known.
-    pairs = np.unique(np.stack([row, form]), axis=1)
+    pairs = np.unique(np.repeat(np.arange(len(toxic)), np.diff(first)) * len(grams) + form)
+    row, held = pairs // len(grams), pairs % len(grams)
     hashes, number = np.unique(grams, return_inverse=True)
     number = number.reshape(grams.shape)
-    held = np.unique(np.repeat(pairs[0], grams.shape[1]) * len(hashes) + number[pairs[1]].ravel())
-    in_docs = np.bincount(held % len(hashes), minlength=len(hashes))
-    in_toxic = np.bincount(held % len(hashes), toxic[held // len(hashes)], minlength=len(hashes))
+    in_docs, in_toxic = np.zeros(len(hashes)), np.zeros(len(hashes))
+    for column in number.T:
+        once = np.unique(row * len(hashes) + column[held])
+        in_docs += np.bincount(once % len(hashes), minlength=len(hashes))
+        in_toxic += np.bincount(once % len(hashes), toxic[once // len(hashes)], minlength=len(hashes))
     expected = in_docs * toxic.mean()
     strength = np.abs(in_toxic - expected) / np.sqrt(expected + 1)
     strong = np.argsort(-strength, kind="stable")[:INPUTS]
@@ -174,24 +197,20 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float, seed: int = 0) -> Netw
         weights |= {f"{way}_gates": draw(STATES, 2 * STATES), f"{way}_new": draw(STATES, STATES)}
     network = Network(hashes[strong], weights)
 
-    numbers = np.concatenate([network.numbers(grams), np.full((1, grams.shape[1]), len(strong))])
-    form = np.append(form, len(numbers) - 1)
+    numbers = network.numbers(grams)
+    with_empty = np.concatenate([numbers, np.full((1, grams.shape[1]), len(strong))])
     moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in weights.items()}
     # The first windows are those whose words lean most to toxic documents.
-    leans = np.append(lean, 0)[numbers].sum(1)[form]
-    at, of = windows(words.first)
-    place = at + np.arange(WINDOW)[:, None]
-    leans = np.where(place < words.first[of + 1], leans[np.minimum(place, len(leans) - 1)], 0).max(0)
-    best = at[np.lexsort((-leans, of))[np.searchsorted(of, np.arange(len(toxic)))]]
+    leans = np.append(lean, 0)[with_empty].sum(1)
+    best = worst_windows(first, form, len(numbers), lambda held: leans[held].max(0))[1]
     step = 0
     for epoch in range(EPOCHS):
         if epoch > 2:
-            best = network.worst(words)[1]
+            best = network.worst(first, form, numbers)[1]
         order = chance.permutation(len(toxic))
         for i in range(0, len(order), BATCH):
             docs = order[i : i + BATCH]
-            place = best[docs] + np.arange(WINDOW)[:, None]
-            ids = numbers[form[np.where(place < words.first[docs + 1], place, len(form) - 1)]]
+            ids = with_empty[words_at(best[docs], first[docs + 1], form, len(numbers))]
             logits, memory = network.forward(weights["inputs"][ids].sum(2))
             slope = ((_sigmoid(logits) - toxic[docs]) / len(docs)).astype(np.float32)
             slopes, dx = network.backward(slope, memory)
@@ -243,7 +262,7 @@ def scored(docs: DataFrame, network: Network | float) -> DataFrame:
             if isinstance(network, float):
                 found = np.full(batch.num_rows, network)
             else:
-                found = _sigmoid(network.worst(Words(batch.column("text"), lower=True))[0].astype(np.float64))
+                found = network.score(batch.column("text"))
             yield batch.append_column("score", pa.array(found, pa.float64()))
 
     return docs.mapInArrow(score, StructType([*docs.schema, StructField("score", DoubleType())]))
