@@ -71,6 +71,9 @@ CASES = {
     "rule_drift": (jobs.rule_drift, sql.RULE_DRIFT_SQL),
     "segment_rfm_summary": (jobs.segment_rfm_summary, sql.SEGMENT_RFM_SUMMARY_SQL),
     "repeat_purchase_gaps": (jobs.repeat_purchase_gaps, sql.REPEAT_PURCHASE_GAPS_SQL),
+    "refresh_report_tables": (jobs.refresh_report_tables, sql.REFRESH_REPORT_TABLES_SQL),
+    "product_catalogue": (jobs.product_catalogue, sql.PRODUCT_CATALOGUE_SQL),
+    "cohort_retention": (jobs.cohort_retention, sql.COHORT_RETENTION_SQL),
 }
 
 # The table copy with nulls, repeated rows and repeated keys, for the core jobs.
@@ -83,6 +86,12 @@ ODD_CASES = (
     "top_customers",
     "segment_rfm_summary",
     "repeat_purchase_gaps",
+    "cross_sell",
+    "upsert_segment_mart",
+    "stage_counts",
+    "refresh_report_tables",
+    "product_catalogue",
+    "cohort_retention",
 )
 
 

@@ -28,6 +28,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--target", required=True, help="folder for Parquet tables, or a JDBC URL")
     refresh.add_argument("--user-env", help="environment variable holding the database user")
     refresh.add_argument("--password-env", help="environment variable holding the database password")
+    refresh.add_argument("--driver", help="class of the JDBC driver, if Spark can't tell it from the URL")
+    refresh.add_argument("--for-reports", action="store_true", help="write ids, rounded values and the run time too")
     refresh.add_argument("--min-support", type=float, default=0.005)
     refresh.add_argument("--min-confidence", type=float, default=0.05)
     ingest = sub.add_parser("ingest", help="append clean lines of newly arrived landing files")
@@ -51,6 +53,8 @@ def main(argv=None, spark: SparkSession | None = None) -> int:
             properties["user"] = os.environ[args.user_env]
         if args.password_env:
             properties["password"] = os.environ[args.password_env]
+        if args.driver:
+            properties["driver"] = args.driver
         written = refresh_marts(
             spark,
             read_landing(spark, args.landing, args.format),
@@ -58,6 +62,7 @@ def main(argv=None, spark: SparkSession | None = None) -> int:
             properties or None,
             args.min_support,
             args.min_confidence,
+            for_reports=args.for_reports,
         )
         for row in written.collect():
             print(f"{row.table_name}\t{row.row_count}")

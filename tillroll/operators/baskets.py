@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -47,7 +47,23 @@ def basket_size_profile(basket_rows: DataFrame) -> DataFrame:
     large baskets get, which guides `min_items` and `min_support`.
     """
     sizes = basket_rows.groupBy(F.size("items").cast("int").alias("items")).agg(F.count(F.lit(1)).alias("baskets"))
-    total = basket_rows.agg(F.count(F.lit(1)).alias("total"))
-    return sizes.crossJoin(F.broadcast(total)).select(
-        "items", "baskets", (F.col("baskets") / F.col("total")).alias("share")
+    # One row per size is left here, so the total over all of them is small work for one task.
+    return sizes.select("items", "baskets", (F.col("baskets") / F.sum("baskets").over(Window.partitionBy())).alias("share"))
+
+
+def product_catalogue(lines: DataFrame) -> DataFrame:
+    """One row per product with the name that most of its lines carry.
+
+    Codes that differ only in case or in white space at their ends are one
+    product. Of equally common names the smallest counts; the others are
+    listed in other_names.
+    """
+    code = F.upper(F.btrim("stock_code", F.lit(" \t\r\n")))
+    named = lines.groupBy(code.alias("stock_code"), "description").agg(F.count(F.lit(1)).alias("lines"))
+    products = named.groupBy("stock_code").agg(
+        F.min_by("description", F.struct(-F.col("lines"), "description")).alias("name"),
+        F.collect_set("description").alias("names"),
+        F.sum("lines").alias("line_count"),
     )
+    others = F.array_sort(F.array_remove("names", F.col("name")))
+    return products.select("stock_code", "name", others.alias("other_names"), "line_count")

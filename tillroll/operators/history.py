@@ -195,3 +195,20 @@ def purchase_gaps(lines: DataFrame) -> DataFrame:
             F.datediff("last_day", "first_day") / (F.col("invoices") - 1),
         ).cast("double").alias("mean_gap_days"),
     )
+
+
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """How many customers of each month's newcomers buy again in each later month.
+
+    A customer belongs to the month of its first dated line. Months in which
+    nobody of a cohort buys have no row.
+    """
+    dated = lines.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
+    months = dated.groupBy("customer_id").agg(F.collect_set(F.trunc("invoice_date", "month")).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    after = F.months_between("month", "cohort_month").cast("int")
+    counted = active.groupBy("cohort_month", after.alias("months_after")).agg(F.count(F.lit(1)).alias("customers"))
+    # In its first month every customer of a cohort is active.
+    size = F.max(F.when(F.col("months_after") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    sized = counted.withColumn("cohort_size", size)
+    return sized.withColumn("retention", F.col("customers") / F.col("cohort_size"))

@@ -32,20 +32,25 @@ def _fit(column: str, type_name: str) -> F.Column:
     return F.col(column).try_cast(type_name)
 
 
-def typed_segments(segments: DataFrame, created_at=None) -> DataFrame:
-    """Segment rows cast to the report types, with created_at on every row."""
-    cols = [_fit(name, t).alias(name) for name, t in TYPED_SEGMENT_COLUMNS.items() if name != "customer_segment"]
+def _ids(df: DataFrame) -> list[str]:
+    return ["id"] if "id" in df.columns else []
+
+
+def typed_segments(segments: DataFrame, created_at=None, customer_type: str = "int") -> DataFrame:
+    """Segment rows cast to the report types, with created_at on every row; ids are kept."""
+    types = TYPED_SEGMENT_COLUMNS | {"customer_id": customer_type}
+    cols = [_fit(name, t).alias(name) for name, t in types.items() if name != "customer_segment"]
     label = F.col("customer_segment")
     fitted_label = F.when(F.length(label) <= SEGMENT_LABEL_MAX_LENGTH, label)
-    return segments.select(*cols[:4], fitted_label.alias("customer_segment"), _stamp(created_at).alias("created_at"))
+    return segments.select(*_ids(segments), *cols, fitted_label.alias("customer_segment"), _stamp(created_at).alias("created_at"))
 
 
 def typed_rules(rules: DataFrame, created_at=None) -> DataFrame:
-    """Rule rows with metrics rounded half up to decimal(10,6), names sorted, created_at stamped."""
+    """Rule rows with metrics rounded half up to decimal(10,6), names sorted, created_at stamped; ids are kept."""
     cols = []
     for name, t in TYPED_RULE_COLUMNS.items():
         cols.append(F.array_sort(name).alias(name) if t.startswith("array") else _fit(name, t).alias(name))
-    return rules.select(*cols, _stamp(created_at).alias("created_at"))
+    return rules.select(*_ids(rules), *cols, _stamp(created_at).alias("created_at"))
 
 
 def numbered(df: DataFrame, order_by=("customer_id",), name: str = "id") -> DataFrame:
@@ -56,34 +61,30 @@ def numbered(df: DataFrame, order_by=("customer_id",), name: str = "id") -> Data
 UPSERT_COLUMNS = ("customer_id", "recency", "frequency", "monetary", "customer_segment")
 
 
-def upsert_segments(published: DataFrame, fresh: DataFrame) -> DataFrame:
+def upsert_segments(published: DataFrame, fresh: DataFrame, created_at=None) -> DataFrame:
     """Fresh segments merged into the published table by customer.
 
     Published rows without a customer are dropped, and a customer stored on
     several rows keeps the row with the largest id (chosen with a map-side
     combined `max_by`, not a sort). A customer in `fresh` takes the fresh
-    values with updated = true; any other keeps its published values.
+    values and the run time, with updated = true; any other keeps its
+    published values. Customers keep their ids, new ones get the next.
     """
-    latest = (
-        published.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.max_by(F.struct(*UPSERT_COLUMNS[1:]), F.col("id")).alias("row"))
-        .select(
-            "customer_id",
-            F.col("row.recency").cast("int").alias("old_recency"),
-            F.col("row.frequency").cast("long").alias("old_frequency"),
-            F.col("row.monetary").cast("decimal(38,4)").alias("old_monetary"),
-            F.col("row.customer_segment").alias("old_segment"),
-        )
-    )
-    new = fresh.select(*UPSERT_COLUMNS).withColumn("updated", F.lit(True))
-    merged = latest.join(new, "customer_id", "full_outer")
-    is_new = F.coalesce(F.col("updated"), F.lit(False))
+    values = UPSERT_COLUMNS[1:]
+    types = {f.name: f.dataType for f in fresh.schema.fields}
+    known = published.where(F.col("customer_id").isNotNull())
+    known = known.groupBy("customer_id").agg(F.max_by(F.struct("id", *values, "created_at"), "id").alias("old"))
+    known = known.select("customer_id", "old.id", F.col("old"))
+    added = numbered(fresh.select("customer_id").join(known, "customer_id", "left_anti"), name="place")
+    last = published.agg(F.coalesce(F.max("id"), F.lit(0)).alias("last_id"))  # one row
+    added = added.crossJoin(F.broadcast(last)).select("customer_id", (F.col("last_id") + F.col("place")).alias("new_id"))
+    new = fresh.select("customer_id", F.struct(*values).alias("new"))
+    merged = known.join(new, "customer_id", "full_outer").join(added, "customer_id", "left")
+    updated = F.col("new").isNotNull()
     return merged.select(
+        F.coalesce("id", "new_id").cast("long").alias("id"),
         "customer_id",
-        F.when(is_new, F.col("recency")).otherwise(F.col("old_recency")).alias("recency"),
-        F.when(is_new, F.col("frequency")).otherwise(F.col("old_frequency")).alias("frequency"),
-        F.when(is_new, F.col("monetary")).otherwise(F.col("old_monetary")).alias("monetary"),
-        F.when(is_new, F.col("customer_segment")).otherwise(F.col("old_segment")).alias("customer_segment"),
-        is_new.alias("updated"),
+        *[F.when(updated, F.col(f"new.{v}")).otherwise(F.col(f"old.{v}").cast(types[v])).alias(v) for v in values],
+        F.when(updated, _stamp(created_at)).otherwise(F.col("old.created_at")).alias("created_at"),
+        updated.alias("updated"),
     )

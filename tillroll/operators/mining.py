@@ -150,50 +150,31 @@ def basket_analysis(
 ) -> DataFrame:
     """Clean lines to named rules: baskets, size filter, mining and names.
 
-    Baskets and the name lookup both read the same three columns of the
-    lines, so that projection is persisted for the duration of the mining
-    and the (small) named rules are checkpointed before it is released.
+    The lines are read twice, each time with two columns, which costs less
+    than keeping a copy of them. The (small) named rules are checkpointed.
     """
     from tillroll.operators.baskets import baskets, product_lookup
 
-    narrow = lines.select("invoice", "stock_code", "description").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rules = association_rules(baskets(narrow, min_items), min_support, min_confidence)
-        named = checkpointed(name_rules(rules, product_lookup(narrow)))
-    finally:
-        narrow.unpersist()
-    return named
+    rules = association_rules(baskets(lines, min_items), min_support, min_confidence)
+    return checkpointed(name_rules(rules, product_lookup(lines)))
 
 
 def cross_sell(rules: DataFrame, basket_rows: DataFrame) -> DataFrame:
     """Per basket, the consequents of rules whose antecedent the basket holds but whose consequent it lacks.
 
-    Containment is tested with an equi-join on item: each (basket, rule) pair
-    that shares an item is counted, and the rule applies when the count equals
-    the antecedent size. Partial counts are combined map-side, and adaptive
-    execution splits the partition of a hot item.
+    Rules with one antecedent are tested together. A basket only meets the
+    antecedents whose rarest code it holds, so a code that most baskets have
+    doesn't bring them every rule that mentions it.
     """
-    rule_items = rules.select(
-        "antecedent",
-        F.col("consequent")[0].alias("suggestion"),
-        F.size("antecedent").alias("needed"),
-        F.explode("antecedent").alias("item"),
-    )
-    # Spread the baskets by invoice over all shuffle partitions before the
-    # explode, so the join and the per-(basket, rule) counts run in parallel
-    # and the counts group within each partition without another shuffle.
-    partitions = int(basket_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    basket_items = basket_rows.repartition(partitions, "invoice").select(
-        "invoice", F.explode("items").alias("item")
-    )
+    offers = rules.groupBy("antecedent").agg(F.collect_set(F.col("consequent")[0]).alias("offered"))
+    held = basket_rows.select(F.explode("items").alias("item")).groupBy("item").count()
+    codes = offers.select("antecedent", "offered", F.explode("antecedent").alias("item")).join(held, "item")
+    offers = codes.groupBy("antecedent", "offered").agg(F.min_by("item", F.struct("count", "item")).alias("item"))
+    met = basket_rows.select("invoice", "items", F.explode("items").alias("item")).join(offers, "item")
     hits = (
-        basket_items.join(rule_items, "item")
-        .groupBy("invoice", "antecedent", "suggestion", "needed")
-        .agg(F.count(F.lit(1)).alias("matched"))
-        .where(F.col("matched") == F.col("needed"))
-        .groupBy("invoice")
-        .agg(F.collect_set("suggestion").alias("candidates"))
-        .withColumnRenamed("invoice", "hit_invoice")
+        met.where(F.size(F.array_except("antecedent", "items")) == 0)
+        .groupBy(F.col("invoice").alias("hit_invoice"))
+        .agg(F.flatten(F.collect_set("offered")).alias("candidates"))
     )
     joined = basket_rows.join(hits, F.col("invoice").eqNullSafe(F.col("hit_invoice")), "left")
     candidates = F.coalesce(F.col("candidates"), F.array().cast("array<string>"))
@@ -224,12 +205,15 @@ def sampled_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """Approximate rules mined from a Bernoulli sample of the baskets.
+    """Approximate rules mined from the baskets of a share of the invoices.
 
+    An invoice is in the sample if its hash says so. Reruns choose the same
+    invoices, and Spark drops the others' lines before it groups baskets.
     Thresholds and metrics are relative to the sampled baskets, so supports
     and confidences estimate those of the full history.
     """
-    return association_rules(basket_rows.sample(fraction=fraction, seed=seed), min_support, min_confidence)
+    chosen = F.pmod(F.xxhash64("invoice", F.lit(seed)), F.lit(1_000_000)) < int(fraction * 1_000_000)
+    return association_rules(basket_rows.where(chosen), min_support, min_confidence)
 
 
 def segment_baskets(lines: DataFrame, segments: DataFrame) -> DataFrame:

@@ -60,37 +60,42 @@ def lines_as_of(lines: DataFrame, as_of) -> DataFrame:
     return lines.where(F.col("invoice_date").isNull() | (F.col("invoice_date") <= day))
 
 
-def rfm_metrics(lines: DataFrame, as_of=None) -> DataFrame:
-    """Recency, frequency and monetary value per known customer.
+METRICS = ("recency", "frequency", "monetary")
+
+
+def rfm_metrics(lines: DataFrame, as_of=None, metrics=METRICS) -> DataFrame:
+    """Recency, frequency and monetary value per known customer, or only some of them.
 
     recency counts days from the customer's latest invoice day to the snapshot
     (null when no line is dated); frequency counts distinct non-null invoices;
     monetary sums quantity * price exactly, returns included. With `as_of`,
     lines dated after it are ignored and `as_of` is the snapshot.
     """
-    totals = [
-        F.max("invoice_date").alias("last_day"),
-        F.count_distinct("invoice").alias("frequency"),
-        F.sum("line_total").alias("monetary"),
-    ]
+    totals = {
+        "recency": F.max("invoice_date").alias("last_day"),
+        "frequency": F.count_distinct("invoice").alias("frequency"),
+        "monetary": F.sum("line_total").alias("monetary"),
+    }
+    totals = [totals[m] for m in metrics]
+    lines, snapshot = with_line_total(lines), F.lit(None).cast("date")
     if as_of is not None:
-        grouped = known_customers(with_line_total(lines_as_of(lines, as_of))).groupBy("customer_id").agg(*totals)
+        grouped = known_customers(lines_as_of(lines, as_of)).groupBy("customer_id").agg(*totals)
         snapshot = _as_date(as_of)
-    else:
+    elif "recency" in metrics:
         # Anonymous lines form one more group, so the snapshot (the latest day
         # of all lines) comes from the checkpointed per-customer totals and the
         # lines are scanned once.
-        everyone = checkpointed(with_line_total(lines).groupBy("customer_id").agg(*totals))
+        everyone = checkpointed(lines.groupBy("customer_id").agg(*totals))
         latest = everyone.agg(F.max("last_day").alias("snapshot_date"))
         # The snapshot is one row, so broadcasting it is always safe.
         grouped = everyone.where(F.col("customer_id").isNotNull()).crossJoin(F.broadcast(latest))
         snapshot = F.col("snapshot_date")
-    return grouped.select(
-        "customer_id",
-        F.datediff(snapshot, F.col("last_day")).cast("int").alias("recency"),
-        F.col("frequency").cast("long").alias("frequency"),
-        F.col("monetary").cast("decimal(38,4)").alias("monetary"),
-    )
+    else:
+        grouped = known_customers(lines).groupBy("customer_id").agg(*totals)
+    if "recency" in metrics:
+        grouped = grouped.withColumn("recency", F.datediff(snapshot, F.col("last_day")))
+    types = {"recency": "int", "frequency": "long", "monetary": "decimal(38,4)"}
+    return grouped.select("customer_id", *[F.col(m).cast(types[m]).alias(m) for m in metrics])
 
 
 def rfm_scores(metrics: DataFrame, tiles: int = 5, partition_by=(), monetary: bool = True) -> DataFrame:

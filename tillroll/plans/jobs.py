@@ -8,6 +8,7 @@ operators lazily and return a DataFrame; the caller decides how to act on it.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,8 @@ from tillroll.plans import refresh
 from tillroll.schema import RULES_TABLE, SEGMENTS_TABLE
 from tillroll.sources import daily
 from tillroll.sources.landing import read_landing
-from tillroll.sources.marts import read_mart
-from tillroll.sources.storage import checkpointed, scratch_path, staged
+from tillroll.sources.marts import overwrite_mart, read_mart
+from tillroll.sources.storage import Scratch, checkpointed, scratch_path
 
 
 def table_path(tables: str, name: str) -> str:
@@ -43,6 +44,18 @@ def cleaned(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.clean(standardized(spark, tables))
 
 
+def cleaned_between(spark: SparkSession, tables: str, from_day: str, to_day: str) -> DataFrame:
+    """Clean lines dated from one day to another.
+
+    Days are text in the landing lines. The range is tested on that text too,
+    since the scan can skip parts of a file by it, but not by the parsed day.
+    """
+    after = (dt.date.fromisoformat(to_day) + dt.timedelta(1)).isoformat()
+    raw = landing(spark, tables).where((F.col("invoice_date") >= from_day) & (F.col("invoice_date") < after))
+    days = F.lit(from_day).cast("date"), F.lit(to_day).cast("date")
+    return cleaning.clean(cleaning.standardize(raw)).where(F.col("invoice_date").between(*days))
+
+
 def scan_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every landing row with its text exactly as landed."""
     return landing(spark, tables)
@@ -117,9 +130,10 @@ def cross_sell(spark: SparkSession, tables: str) -> DataFrame:
 
 def rules_by_segment(spark: SparkSession, tables: str) -> DataFrame:
     """Rules mined within each customer segment's baskets."""
-    lines = staged(cleaned(spark, tables), "clean-lines")
-    segments = rfm.segment_customers(lines, monetary=False)
-    labelled = checkpointed(mining.segment_baskets(lines, segments))
+    with Scratch(spark) as scratch:
+        lines = scratch.table(cleaned(spark, tables))
+        segments = rfm.segment_customers(lines, monetary=False)
+        labelled = checkpointed(mining.segment_baskets(lines, segments))
     return mining.rules_by_segment(labelled, rfm.SEGMENT_LABELS)
 
 
@@ -129,7 +143,7 @@ def approx_frequent_codes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sampled_association_rules(spark: SparkSession, tables: str) -> DataFrame:
-    """Rules mined from a 20% sample of the multi-item baskets."""
+    """Rules mined from the multi-item baskets of 20% of the invoices."""
     return mining.sampled_rules(multi_item_baskets(spark, tables))
 
 
@@ -139,10 +153,7 @@ WINDOW_TO = "2025-12-31"
 
 def market_basket_window(spark: SparkSession, tables: str, from_day: str = WINDOW_FROM, to_day: str = WINDOW_TO) -> DataFrame:
     """Named rules over the invoices of one date range (default: the last quarter of 2025)."""
-    lines = cleaned(spark, tables).where(
-        F.col("invoice_date").between(F.lit(from_day).cast("date"), F.lit(to_day).cast("date"))
-    )
-    return mining.basket_analysis(lines)
+    return mining.basket_analysis(cleaned_between(spark, tables, from_day, to_day))
 
 
 def code_name_conflicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -213,17 +224,17 @@ def rfm_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 def recency_by_customer(spark: SparkSession, tables: str) -> DataFrame:
     """Days from each known customer's last purchase to the snapshot day."""
-    return rfm_metrics(spark, tables).select("customer_id", "recency")
+    return rfm.rfm_metrics(cleaned(spark, tables), metrics=["recency"])
 
 
 def frequency_by_customer(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct invoices per known customer."""
-    return rfm_metrics(spark, tables).select("customer_id", "frequency")
+    return rfm.rfm_metrics(cleaned(spark, tables), metrics=["frequency"])
 
 
 def monetary_by_customer(spark: SparkSession, tables: str) -> DataFrame:
     """Exact spend per known customer, returns included."""
-    return rfm_metrics(spark, tables).select("customer_id", "monetary")
+    return rfm.rfm_metrics(cleaned(spark, tables), metrics=["monetary"])
 
 
 def rfm_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -295,14 +306,13 @@ def quality_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Rows loaded, clean lines, and customers segmented."""
-    raw = landing(spark, tables)
-    lines = cleaning.clean(cleaning.standardize(raw))
-    loaded = raw.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("loaded").alias("stage"), "row_count")
-    clean_count = lines.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("clean").alias("stage"), "row_count")
-    customers = lines.agg(F.count_distinct("customer_id").cast("long").alias("row_count")).select(
-        F.lit("customers").alias("stage"), "row_count"
+    clean = cleaning.passes()
+    counts = standardized(spark, tables).agg(
+        F.count(F.lit(1)).alias("loaded"),
+        F.count_if(clean).alias("clean"),
+        F.count_distinct(F.when(clean, F.col("customer_id"))).alias("customers"),
     )
-    return loaded.unionByName(clean_count).unionByName(customers)
+    return counts.unpivot([], ["loaded", "clean", "customers"], "stage", "row_count")
 
 
 def validate_marts(spark: SparkSession, tables: str) -> DataFrame:
@@ -379,13 +389,13 @@ def preview_segments(spark: SparkSession, tables: str) -> DataFrame:
 def upsert_segment_mart(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Fresh segments merged into the published segment table by customer, then written.
 
-    The merged table is written to `target` (default: a folder in the shared
-    checkpoint folder) and returned as read back.
+    The merged table has the published columns and replaces the one at
+    `target` (default: a folder in the shared checkpoint folder), which may be
+    the published table itself. Returns its values, and which rows are updated.
     """
-    merged = marts.upsert_segments(mart_scan(spark, tables), segments_mart(spark, tables))
-    path = target or scratch_path(spark, "segment_mart_merged")
-    merged.repartition("customer_id").write.mode("overwrite").parquet(path)
-    return read_mart(spark, path)
+    merged = checkpointed(marts.upsert_segments(mart_scan(spark, tables), segments_mart(spark, tables)))
+    overwrite_mart(merged.drop("updated"), target or scratch_path(spark, "segment_mart_merged"))
+    return merged.drop("id", "created_at")
 
 
 def refresh_mart(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
@@ -393,6 +403,32 @@ def refresh_mart(spark: SparkSession, tables: str, target: str | None = None) ->
     return refresh.refresh_marts(spark, landing(spark, tables), target or scratch_path(spark, "marts"))
 
 
+def refresh_report_tables(
+    spark: SparkSession, tables: str, target: str | None = None, created_at: str = RUN_TIME, properties: dict | None = None
+) -> DataFrame:
+    """Full refresh of both tables with the ids, types and run time that the reports read.
+
+    Returns the rows of both as written to `target` (a folder or a JDBC URL).
+    """
+    target = target or scratch_path(spark, "reports")
+    written = refresh.replace_marts(spark, landing(spark, tables), target, properties, for_reports=True, created_at=created_at)
+    rules, segments = (df.select(F.lit(name).alias("table_name"), "*") for name, df in written.items())
+    rows = rules.unionByName(segments, allowMissingColumns=True)
+    return rows.select(*[c for c in rows.columns if c != "created_at"], "created_at")
+
+
+def product_catalogue(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """One row and one name per product, written as a table for other jobs."""
+    path = target or scratch_path(spark, "product_catalogue")
+    overwrite_mart(baskets_ops.product_catalogue(cleaned(spark, tables)), path)
+    return read_mart(spark, path)
+
+
+def cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers of each first month who buy again in each later month."""
+    return history.cohort_retention(cleaned(spark, tables))
+
+
 def refresh_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Outcome of the refresh: rules, customers, quality score and wall time."""
     return refresh.refresh_metrics(spark, landing(spark, tables))
@@ -444,11 +480,9 @@ DRIFT_AFTER = ("2025-10-01", "2025-12-31")
 
 def rule_drift(spark: SparkSession, tables: str, before=DRIFT_BEFORE, after=DRIFT_AFTER) -> DataFrame:
     """Rules gained, lost and kept between two date ranges (default: the last two quarters of 2025)."""
-    lines = cleaned(spark, tables)
 
     def window(days):
-        start, end = (F.lit(d).cast("date") for d in days)
-        return mining.association_rules(baskets_ops.baskets(lines.where(F.col("invoice_date").between(start, end)), 2))
+        return mining.association_rules(baskets_ops.baskets(cleaned_between(spark, tables, *days), 2))
 
     # The two periods are mined independently, so their fits run side by side.
     with ThreadPoolExecutor(max_workers=2) as pool:

@@ -393,3 +393,39 @@ SELECT customer_id, count(*) AS dated_invoices, min(day) AS first_day, max(day)
   CASE WHEN count(*) > 1 THEN date_diff('day', min(day), max(day)) / (count(*) - 1) END AS mean_gap_days
 FROM gaps GROUP BY customer_id
 """
+
+REFRESH_REPORT_TABLES_SQL = f"""
+SELECT 'market_basket_analysis' AS table_name, row_number() OVER (ORDER BY antecedent, consequent) AS id,
+  antecedent_names, consequent_names,
+  TRY_CAST(round(CAST(confidence AS DECIMAL(38,10)), 6) AS DECIMAL(10,6)) AS confidence,
+  TRY_CAST(round(CAST(lift AS DECIMAL(38,10)), 6) AS DECIMAL(10,6)) AS lift,
+  TRY_CAST(round(CAST(support AS DECIMAL(38,10)), 6) AS DECIMAL(10,6)) AS support,
+  NULL AS customer_id, NULL AS recency, NULL AS frequency, NULL AS monetary, NULL AS customer_segment,
+  TIMESTAMP '2026-01-02 03:15:00' AS created_at
+FROM ({MARKET_BASKET_ANALYSIS_SQL}) r
+UNION ALL
+SELECT 'customer_segmentation', row_number() OVER (ORDER BY customer_id), NULL, NULL, NULL, NULL, NULL,
+  customer_id, recency, CAST(frequency AS INTEGER), TRY_CAST(round(monetary, 2) AS DECIMAL(12,2)), customer_segment,
+  TIMESTAMP '2026-01-02 03:15:00'
+FROM ({SEGMENTS_MART_SQL}) s
+"""
+PRODUCT_CATALOGUE_SQL = f"""
+WITH named AS (
+  SELECT upper(trim(stock_code, ' ' || chr(9) || chr(10) || chr(13))) AS stock_code, description, count(*) AS lines
+  FROM ({CLEAN_LINES_SQL}) c GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY stock_code ORDER BY lines DESC, description) AS place FROM named)
+SELECT stock_code, min(description) FILTER (WHERE place = 1) AS name,
+  coalesce(list(description ORDER BY description) FILTER (WHERE place > 1), []) AS other_names,
+  CAST(sum(lines) AS BIGINT) AS line_count
+FROM ranked GROUP BY stock_code
+"""
+COHORT_RETENTION_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month
+  FROM ({CLEAN_LINES_SQL}) c WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL),
+first AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM first GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_after, count(*) AS customers,
+  any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
+FROM active JOIN first USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY 1, 2
+"""

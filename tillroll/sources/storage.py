@@ -38,20 +38,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Writes `df` once as a Parquet table in the shared checkpoint folder and reads it back.
-
-    For inputs that several analyses read: unlike a cache, the written table
-    holds no lineage, survives lost executors without recomputation, and each
-    later read prunes its columns and pushes its filters into the scan. Every
-    call writes a new folder, so concurrent runs never share one.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 class Scratch:
     """Tables that one job writes to a folder of its own in the shared checkpoint folder.
 
