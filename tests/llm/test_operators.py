@@ -184,6 +184,18 @@ def test_licenses(spark):
     assert licenses.scanned(files.limit(0)).count() == 0
 
 
+def test_license_notices_with_words_beside_them(spark):
+    told = {
+        "Licensed under the Apache License, Version 2.0 by Example.": "Apache-2.0",
+        "Project licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Copyright 2024 Example Ltd. All rights reserved.": "Proprietary",
+        "Released under the Example License.": None,
+    }
+    rows = [(f"{i}.txt", text) for i, text in enumerate(told)] + [(f"more/{i}.txt", f"made up words {i}") for i in range(3000)]
+    found = licenses.scanned(spark.createDataFrame(rows, "path string, text string")).where("path not like 'more%'")
+    assert {r.text: r.license for r in found.collect()} == told
+
+
 def test_mixing(docs, odd, texts):
     assert mixing.targets([100, 2, 0, 54], [5, 2, 9, 1]) == [125.0, 6.0, 0.0, 25.0]
     lengths, counts = np.array([0, 3, 5, 11]), np.array([9, 2, 3, 1])

@@ -1,19 +1,19 @@
 """Finds the licence of every file in a tree, in SQL functions only.
 
-The lines of a file are compared with the wording of known licence notices, by the cosine of their
-word counts weighted by rarity. A file without a notice of its own is under the licence of the
-nearest directory above it that holds a licence file.
+Stretches of words are compared with the wording of known licence notices, by the cosine of their
+word counts weighted by rarity. A stretch begins where runs of three words agree with the notice and
+is as long as the notice, so that text beside it doesn't count. A file without a notice of its own is
+under the licence of the nearest directory above it that holds a licence file.
 """
 
 from __future__ import annotations
 
-import math
-import re
-from collections import Counter
-
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.sources.storage import Scratch
+
 #: Licences and wordings of their notices.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"],
@@ -25,88 +25,98 @@ NOTICES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "Proprietary": ["All rights reserved"],
 }
+#: Words that tell licences apart; a short notice is only found with all of its own, and its numbers.
+TELLING = "affero agpl apache artistic bsd cc cc0 gfdl gnu gpl isc lesser lgpl library mit mozilla mpl nc nd noncommercial noderivatives sa sharealike".split()
+#: Every notice has one of these; texts without any are not searched.
+SIGNS = r"(?i)licen[cs]|copyright|rights reserved|redistribut|permission|creative commons|(?<![a-z0-9])(gnu|a?l?gpl|apache|mozilla|cc)(?![a-z])"
 #: Files that speak for their directory.
 LICENSE_FILES = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
-#: Least cosine of a line with a notice.
+#: Least cosine of a stretch with a notice.
 ALIKE = 0.7
+#: Words of a notice from which on it is a text of its own, in which single words may differ.
+LONG = 60
 
 #: ASCII characters that end a word; a stop inside a word, as in a version number, doesn't.
 _BREAK = r"\.?[\x00-\x2D/\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _words(text: Column) -> Column:
-    return F.split(F.rtrim(F.lower(text), F.lit(".")), _BREAK)
-
-
-def _wording(notice: str) -> list[str]:
-    return [w for w in re.split(_BREAK, notice.lower().rstrip(".")) if w]
-
-
-def _rarity(files: DataFrame, words: list[str]) -> tuple[dict[str, float], float]:
-    """How rare each word is among the files, and what a word in none would have."""
-    held = F.array_intersect(_words(F.col("text")), F.lit(words))
-    found = files.select(F.explode(held).alias("word")).groupBy("word").count().collect()
-    count = files.count() + 1
-    in_files = {r["word"]: r["count"] for r in found}
-    return {w: math.log(count / (in_files.get(w, 0) + 1)) + 1 for w in words}, math.log(count) + 1
-
-
-def _notice_of(text: Column, rarity: dict[str, float], unknown: float, notices: list[tuple[str, str]]) -> Column:
-    """The notice most like any line of the text, as license and score; null if none is alike."""
-    vectors, rare = [], set()
-    for _, wording in notices:
-        counts = Counter(_wording(wording))
-        vector = {w: n * rarity[w] for w, n in counts.items()}
-        length = math.sqrt(sum(x * x for x in vector.values()))
-        vectors.append({w: x / length for w, x in vector.items()})
-        # A line with none of the heaviest words cannot come near enough with the others.
-        rest, left = 1.0, sorted(vectors[-1].items(), key=lambda x: (-x[1], x[0]))
-        while rest >= ALIKE**2 - 1e-9:
-            word, weight = left.pop(0)
-            rare.add(word)
-            rest -= weight**2
-    entry = lambda w: F.struct(F.lit(rarity[w]).alias("rarity"), F.array(*[F.lit(v.get(w, 0.0)) for v in vectors]).alias("weights"))
-    table = F.create_map(*[x for w in sorted(rarity) for x in (F.lit(w), entry(w))])
-    needed = r"(?i)(?<![a-z0-9])(" + "|".join(re.escape(w) for w in sorted(rare)) + r")(?![a-z0-9])"
-
-    def scores(line: Column) -> Column:
-        def weighed(words: Column) -> Column:
-            many = lambda w: F.size(F.filter(words, lambda x: x == w)).cast("double")
-            return F.transform(F.array_distinct(words), lambda w: F.struct(many(w).alias("many"), F.element_at(table, w).alias("known")))
-
-        def cosines(found: Column) -> Column:
-            weight = lambda x: x["many"] * F.coalesce(x["known"]["rarity"], F.lit(unknown))
-            length = F.sqrt(F.aggregate(found, F.lit(0.0), lambda total, x: total + weight(x) * weight(x)))
-            shared = lambda i: F.aggregate(found, F.lit(0.0), lambda total, x: total + F.coalesce(weight(x) * F.get(x["known"]["weights"], i), F.lit(0.0)))
-            return F.transform(F.sequence(F.lit(0), F.lit(len(notices) - 1)), lambda i: F.struct((shared(i) / length).alias("score"), (-i).alias("notice")))
-
-        # As variables of lambdas, words and weights are worked out once for each line.
-        words = F.filter(_words(line), lambda w: w != "")
-        return F.array_max(F.flatten(F.transform(F.transform(F.array(words), weighed), cosines)))
-
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(needed))
-    best = F.array_max(F.transform(lines, scores))
-    names = F.array(*[F.lit(name) for name, _ in notices])
-    told = F.transform(F.array(best), lambda b: F.when(b["score"] >= ALIKE, F.struct(F.get(names, -b["notice"]).alias("license"), b["score"].alias("score"))))
-    return F.when(text.rlike(needed), told[0])
+    return F.array_remove(F.split(F.rtrim(F.lower(text), F.lit(".")), _BREAK), "")
+
+
+def _runs(texts: DataFrame, name: str) -> DataFrame:
+    """Each run of three words in `words`, hashed, with its place."""
+    words, size = F.col("words"), F.size("words")
+    three = F.arrays_zip(words.alias("a"), F.slice(words, 2, size).alias("b"), F.slice(words, 3, size).alias("c"))
+    runs = texts.select(name, F.posexplode(three).alias("at", "run")).where("run.c is not null")
+    return runs.select(name, "at", F.xxhash64("run.a", "run.b", "run.c").alias("run"))
+
+
+def _notices_of(files: DataFrame, notices: dict[str, list[str]], scratch: Scratch) -> DataFrame:
+    """The notice that most of a text agrees with, as key (of the text), license and score."""
+    # How rare a word is among all files, whether a notice has it or not.
+    held = files.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+    files_with = scratch.table(held.groupBy(F.xxhash64("word").alias("hash")).count())
+    rarity = (F.log(F.lit(files.count() + 1) / (F.coalesce("count", F.lit(0)) + 1)) + 1).alias("rarity")
+    weight = (1 + F.log("many")) * F.col("rarity")
+
+    known = [(name, wording) for name, wordings in notices.items() for wording in wordings]
+    table = pa.table({"notice": range(len(known)), "license": [n for n, _ in known], "text": [w for _, w in known]})
+    known = scratch.table(files.sparkSession.createDataFrame(table).select("notice", "license", _words(F.col("text")).alias("words")))
+    lengths = known.select("notice", "license", F.size("words").alias("length"))
+    counts = known.select("notice", F.size("words").alias("length"), F.explode("words").alias("word")).groupBy("notice", "length", "word").agg(F.count("*").alias("many"))
+    rare = scratch.table(counts.select("word", F.xxhash64("word").alias("hash")).distinct().join(files_with, "hash", "left").select("word", rarity))
+    whole = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("notice")))
+    telling = (F.col("length") < LONG) & (F.col("word").isin(TELLING) | F.col("word").rlike("[0-9]"))
+    weights = scratch.table(counts.join(rare, "word").select("notice", "word", (weight / whole).alias("share"), telling.cast("int").alias("telling")))
+    needed = weights.groupBy("notice").agg(F.sum("telling").alias("needed"))
+
+    # Where a notice may begin: runs of words that it has once, all at the same distance.
+    texts = files.where(F.col("text").rlike(SIGNS)).select(F.sha2("text", 256).alias("key"), "text").dropDuplicates(["key"])
+    texts = scratch.table(texts.select("key", _words(F.col("text")).alias("words")))
+    once = _runs(known, "notice").groupBy("notice", "run").agg(F.min("at").alias("from"), F.count("*").alias("times")).where("times = 1")
+    once = once.withColumn("runs", F.count("*").over(Window.partitionBy("notice")))
+    starts = _runs(texts, "key").join(F.broadcast(once), "run").groupBy("key", "notice", (F.col("at") - F.col("from")).alias("start"))
+    starts = starts.agg(F.count("*").alias("agree"), F.first("runs").alias("runs"))
+    most = F.max("agree").over(Window.partitionBy("key", "notice"))
+    starts = starts.withColumn("most", most).where("2 * agree >= most and 20 * agree >= runs").join(F.broadcast(lengths), "notice")
+
+    # The words of each stretch. Those of notices are few, and common here: they are not shuffled.
+    stretch = F.slice("words", F.greatest("start", F.lit(0)) + 1, F.col("length") + F.least("start", F.lit(0)))
+    words = starts.join(texts, "key").select("key", "notice", "start", F.explode(stretch).alias("word"))
+    words = scratch.table(words.groupBy("key", "notice", "start", "word").agg(F.count("*").alias("many")))
+    other = words.join(F.broadcast(rare), "word", "left_anti").withColumn("hash", F.xxhash64("word")).join(files_with, "hash", "left")
+    words = words.join(F.broadcast(rare), "word").select("key", "notice", "start", "word", weight.alias("weight"))
+    words = words.union(other.select("key", "notice", "start", "word", "many", rarity).select("key", "notice", "start", "word", weight))
+    found = words.join(F.broadcast(weights), ["notice", "word"], "left").groupBy("key", "notice", "start")
+    found = found.agg(F.sum(F.col("weight") * F.col("share")).alias("shared"), F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("size"), F.sum("telling").alias("told"))
+    found = found.join(F.broadcast(needed), "notice").where((F.col("shared") >= ALIKE * F.col("size")) & (F.col("told") == F.col("needed")))
+
+    # A whole header says more than a short notice inside it, so what is shared counts, not the cosine.
+    score = F.least(F.round(F.col("shared") / F.col("size"), 9), F.lit(1.0)).alias("score")
+    best = F.max_by(F.struct("license", score), F.struct(F.round("shared", 6), score, -F.col("notice")))
+    return found.join(F.broadcast(lengths), "notice").groupBy("key").agg(best.alias("own"))
 
 
 def scanned(files: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
     """Adds the licence of each file.
 
     files: path, with / between directories, and text; all columns are kept, and columns named
-    like new ones replaced. `license` is that of the line most like a notice, else that of the
+    like new ones replaced. `license` is that of the notice that the text has most of, else that of the
     nearest directory at or above the file's that has a licence file with a known notice; null if
-    there is neither. `score` is the line's cosine; `inherited_from` the directory, '' at the top,
+    there is neither. `score` is the cosine of the notice; `inherited_from` the directory, '' at the top,
     and null for a file's own notice. If a directory has several licence files, the best match
     counts, then the first name. A null text has no notice, and a null path no directory.
+    Notices have at least three words and match SIGNS.
     """
     files = files.drop("license", "score", "inherited_from")
-    known = [(name, wording) for name, wordings in notices.items() for wording in wordings]
-    words = sorted({w for _, wording in known for w in _wording(wording)})
-    rarity, unknown = _rarity(files, words)
+    with Scratch(files.sparkSession) as scratch:
+        notice = scratch.result(_notices_of(files, notices, scratch))
     parent = lambda path: F.regexp_replace(path, "/?[^/]*$", "")
-    own = files.withColumn("_own", _notice_of(F.col("text"), rarity, unknown, known)).withColumn("_folder", parent(F.col("path")))
+    # Texts that were not searched are spread by their paths.
+    key = F.coalesce(F.when(F.col("text").rlike(SIGNS), F.sha2("text", 256)), F.col("path"))
+    own = files.withColumn("_key", key).join(notice.select(F.col("key").alias("_key"), F.col("own").alias("_own")), "_key", "left")
+    own = own.withColumn("_folder", parent(F.col("path")))
 
     # Only folders, not their files, are matched with the folders above them.
     official = own.where(F.col("path").rlike(LICENSE_FILES) & F.col("_own").isNotNull())
