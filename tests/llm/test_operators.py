@@ -196,6 +196,28 @@ def test_license_notices_with_words_beside_them(spark):
     assert {r.text: r.license for r in found.collect()} == told
 
 
+def test_license_headers_and_whole_texts(spark):
+    gnu = "# it under the terms of the GNU General Public License as published by\n"
+    header = f"# This program is free software; you can redistribute it and/or modify\n{gnu}# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version.\n"
+    whole = {name: wordings for name, wordings in licenses.NOTICES.items() if any(len(w) > 600 for w in wordings)}
+    texts = {f"whole/{name}/COPYING": (max(wordings, key=len), name) for name, wordings in whole.items()}
+    texts |= {
+        "a.c": ("// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+        "b.c": ("/* SPDX-License-Identifier: (GPL-2.0-only OR ISC) */", "(GPL-2.0-only OR ISC)"),
+        "c.py": (gnu, "GPL-1.0-or-later"),
+        "d.py": (header + "x = 1\n" * 50, "GPL-2.0"),
+        "e.py": (" ".join(licenses.NOTICES["Apache-2.0"][2].split()) + " x = 1" * 50, "Apache-2.0"),
+        "f.md": ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        "g.md": ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+        "LICENSE": ("Released under the MIT License.", "MIT"),
+        "own/LICENSE": ("Made-up terms: ask the author.", "unknown"),
+        "own/code/x.py": ("x = 1", "unknown"),
+        "other/x.py": ("x = 1", "MIT"),
+    }
+    files = spark.createDataFrame([(path, text) for path, (text, _) in texts.items()], "path string, text string")
+    assert {r.path: r.license for r in licenses.scanned(files).collect()} == {path: name for path, (_, name) in texts.items()}
+
+
 def test_mixing(docs, odd, texts):
     assert mixing.targets([100, 2, 0, 54], [5, 2, 9, 1]) == [125.0, 6.0, 0.0, 25.0]
     lengths, counts = np.array([0, 3, 5, 11]), np.array([9, 2, 3, 1])

@@ -8,23 +8,89 @@ under the licence of the nearest directory above it that holds a licence file.
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.sources.storage import Scratch
 
-#: Licences and wordings of their notices.
-NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3", "GNU General Public License Version 3, 29 June 2007"],
-    "MIT": ["Released under the MIT License", "The MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "Proprietary": ["All rights reserved"],
+#: Names and versions of the GNU licences.
+_GNU = {
+    "GPL": ("GNU General Public License", ["1", "2", "3"]),
+    "LGPL": ("GNU Lesser General Public License", ["2.1", "3"]),
+    "AGPL": ("GNU Affero General Public License", ["3"]),
 }
+
+
+def _notices() -> dict[str, list[str]]:
+    """Licences with the wordings of their notices and headers, and their whole texts."""
+    found = {
+        "Apache-1.1": ["Apache License, Version 1.1", "Apache Software License, Version 1.1"],
+        "Apache-2.0": [
+            "Licensed under the Apache License, Version 2.0",
+            "Apache License Version 2.0, January 2004",
+            'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+            "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+            'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. '
+            "See the License for the specific language governing permissions and limitations under the License.",
+        ],
+        "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
+        "MIT": ["Released under the MIT License", "The MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy"],
+        "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1", "Mozilla Public License Version 1.1"],
+        "MPL-2.0": [
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+            "Mozilla Public License Version 2.0",
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, "
+            "You can obtain one at https://mozilla.org/MPL/2.0/.",
+        ],
+        "LGPL-2.0": ["GNU Library General Public License, version 2", "GNU Library General Public License as published by the Free Software Foundation; either version 2"],
+        # A header that names no version leaves the choice of any.
+        "GPL-1.0-or-later": ["under the terms of the GNU General Public License as published by"],
+        "LGPL-2.0-or-later": ["under the terms of the GNU Lesser General Public License as published by", "under the terms of the GNU Library General Public License as published by"],
+        "Proprietary": ["All rights reserved"],
+    }
+    for short, (name, versions) in _GNU.items():
+        for version in versions:
+            full = version if "." in version else f"{version}.0"
+            wordings = found.setdefault(f"{short}-{full}", [])
+            for v in dict.fromkeys([version, full]):
+                wordings += [f"This work is licensed under the {name}, version {v}", f"{name}, version {v}", f"{name} v{v}", f"{short} version {v}"]
+                wordings += [f"licensed under {short}v{v}", f"licensed under the {short}v{v}"]
+            program = "library" if short == "LGPL" else "program"
+            start = f"This {program} is free software: you can redistribute it and/or modify it under the terms of the {name}"
+            wordings += [
+                f"{start} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version",
+                f"{start} version {version} as published by the Free Software Foundation",
+            ]
+    for short, long in {
+        "BY": "Attribution",
+        "BY-SA": "Attribution-ShareAlike",
+        "BY-ND": "Attribution-NoDerivatives",
+        "BY-NC": "Attribution-NonCommercial",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+        "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    }.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            found[f"CC-{short}-{version}"] = [f"Licensed under CC {short} {version}", f"CC {short} {version}", f"Creative Commons {long} {version}", f"Creative Commons {long} {version} International"]
+    for file in sorted((resources.files("tillroll.llm") / "license_texts").iterdir(), key=lambda file: file.name):
+        found.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text(encoding="utf-8"))
+    # The Affero licence is the general one by another name but for a section on network use.
+    network = "modify the Program, your modified version must prominently offer all users interacting with it remotely through a computer network an opportunity to receive the Corresponding Source"
+    affero = re.sub(r"(?i)GNU\s+General\s+Public", "GNU Affero General Public", found["GPL-3.0"][-1])
+    found["AGPL-3.0"].append(f"{affero}\n{network}")
+    for name in found:
+        if name != "Proprietary":
+            found[name] += [f"Licensed under {name}", f"Licensed under the {name} license"]
+    return found
+
+
+#: Licences and wordings of their notices, from single lines to whole texts.
+NOTICES = _notices()
+#: The declared licence of a file, a name or several with AND, OR or WITH.
+DECLARED = r"(?i)SPDX-License-Identifier:[ \t]*([a-z0-9.+():-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[a-z0-9.+():-]+)*)"
 #: Words that tell licences apart; a short notice is only found with all of its own, and its numbers.
 TELLING = "affero agpl apache artistic bsd cc cc0 gfdl gnu gpl isc lesser lgpl library mit mozilla mpl nc nd noncommercial noderivatives sa sharealike".split()
 #: Every notice has one of these; texts without any are not searched.
@@ -102,9 +168,10 @@ def scanned(files: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFr
     """Adds the licence of each file.
 
     files: path, with / between directories, and text; all columns are kept, and columns named
-    like new ones replaced. `license` is that of the notice that the text has most of, else that of the
-    nearest directory at or above the file's that has a licence file with a known notice; null if
-    there is neither. `score` is the cosine of the notice; `inherited_from` the directory, '' at the top,
+    like new ones replaced. `license` is what the file declares as its SPDX identifier, else that of
+    the notice that the text has most of, else that of the nearest directory at or above the file's
+    that has a licence file; null if there is none of them. A licence file without a known notice is
+    'unknown', and so are the files that inherit from it. `score` is the cosine of the notice, 1 if declared; `inherited_from` the directory, '' at the top,
     and null for a file's own notice. If a directory has several licence files, the best match
     counts, then the first name. A null text has no notice, and a null path no directory.
     Notices have at least three words and match SIGNS.
@@ -116,11 +183,15 @@ def scanned(files: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFr
     # Texts that were not searched are spread by their paths.
     key = F.coalesce(F.when(F.col("text").rlike(SIGNS), F.sha2("text", 256)), F.col("path"))
     own = files.withColumn("_key", key).join(notice.select(F.col("key").alias("_key"), F.col("own").alias("_own")), "_key", "left")
-    own = own.withColumn("_folder", parent(F.col("path")))
+    declared = F.regexp_extract("text", DECLARED, 1)
+    own = own.withColumn("_own", F.when(declared != "", F.struct(declared.alias("license"), F.lit(1.0).alias("score"))).otherwise(F.col("_own")))
+    # A licence file that nothing is like still speaks for its directory.
+    unknown = F.when(F.col("path").rlike(LICENSE_FILES), F.struct(F.lit("unknown").alias("license"), F.lit(None).cast("double").alias("score")))
+    own = own.withColumn("_own", F.coalesce("_own", unknown)).withColumn("_folder", parent(F.col("path")))
 
     # Only folders, not their files, are matched with the folders above them.
-    official = own.where(F.col("path").rlike(LICENSE_FILES) & F.col("_own").isNotNull())
-    official = official.groupBy(F.col("_folder").alias("above")).agg(F.min(F.struct(-F.col("_own.score"), "path", "_own.license")).alias("best"))
+    official = own.where(F.col("path").rlike(LICENSE_FILES))
+    official = official.groupBy(F.col("_folder").alias("above")).agg(F.min(F.struct(F.coalesce(-F.col("_own.score"), F.lit(0.0)), "path", "_own.license")).alias("best"))
     folders = files.select(parent(F.col("path")).alias("folder")).where("folder is not null").distinct()
     steps = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
