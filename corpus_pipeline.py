@@ -16,6 +16,11 @@ from tillroll.llm import jaccard_join, line_dedup, mixing, packing, toxicity
 from tillroll.sources.storage import Scratch
 
 
+def _numbered(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The documents with a number for each row, written once: ids may be null or repeated."""
+    return scratch.table(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents that are more likely toxic than not."""
     labels = spark.read.parquet(f"{tables}/labels.parquet")
@@ -31,15 +36,25 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group that shares most runs of five words."""
-    groups = jaccard_join.jaccard_join(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps the document with the smallest id of each group that shares most runs of five words.
+
+    A null id counts as the largest; of rows with one id, one stays.
+    """
+    with Scratch(spark) as scratch:
+        rows = _numbered(docs, scratch)
+        groups = jaccard_join.jaccard_join(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+        kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row")
+        return scratch.result(rows.join(kept, "_row", "left_semi").select(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Takes each document as often as its source's share of the mix asks for, some not at all."""
-    taken = mixing.mixed(docs).where("taken > 0").select("doc_id", F.expr("taken div size").cast("int").alias("times"))
-    return docs.join(taken, "doc_id").withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
+    with Scratch(spark) as scratch:
+        rows = _numbered(docs, scratch)
+        taken = mixing.mixed(rows, keep=["_row"]).where("taken > 0").select("_row", F.expr("taken div size").cast("int").alias("_times"))
+        chosen = scratch.result(rows.join(taken, "_row").drop("_row"))
+    return chosen.withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

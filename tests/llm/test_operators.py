@@ -279,3 +279,21 @@ def test_pipeline_stages(spark, data_root):
         docs, columns = stage(spark, docs, tables), docs.columns
         assert docs.columns == columns and docs.count() > 0, name
     assert corpus_pipeline.run(spark, tables).count() > 0
+
+
+def test_pipeline_with_null_and_repeated_ids(spark, texts):
+    import corpus_pipeline
+
+    copy, near, other = texts[36], texts[40], texts[29] + " " + texts[28]
+    rows = [(1, copy), (1, copy), (None, copy), (2, other), (2, near), (None, texts[0] + " " + texts[1]), (None, None)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert len(kept) == 4 and {(r.doc_id, r.text) for r in kept} == {rows[0], rows[3], rows[5], rows[6]}
+
+    rows = [(i if i % 3 else None, f"{'ab'[n % 2]} word {n}", "ab"[n % 2]) for n, i in enumerate([1, 1, 1, 2, 2, 3] * 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert max(sum(m.text == r.text for m in mix) for r in mix) <= mixing.REPEATS and any(r.doc_id is None for r in mix)
+    # All texts have three words, so each source ends less than three below its target.
+    for source, target in zip("ab", mixing.targets([72, 72], mixing.WEIGHTS), strict=False):
+        assert 0 <= target - 3 * sum(r.source == source for r in mix) < 3

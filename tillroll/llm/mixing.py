@@ -93,7 +93,7 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns(["text"]).append_column("size", pa.array(counts, pa.int64()))
 
 
-def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: int = REPEATS, seed: int = 0) -> DataFrame:
+def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: int = REPEATS, seed: int = 0, keep: Sequence[str] = ()) -> DataFrame:
     """Chooses how often each document is taken so that each source comes near its target.
 
     docs: doc_id, source, text; other columns are ignored. A size is the number of words, split at
@@ -102,11 +102,12 @@ def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: int = RE
 
     Returns one row per input row: doc_id, source, size, source_size, target (both of the source)
     and taken, the words taken with repeats. The same rows and seed give the same choice; rows
-    alike in doc_id may swap theirs. The driver holds one number for each source.
+    alike in doc_id may swap theirs. Columns named in `keep` are returned as well. The driver holds one number for each source.
     """
     kinds = {name: docs.schema[name].dataType.simpleString() for name in ("doc_id", "source")}
     with Scratch(docs.sparkSession) as scratch:
-        sized = docs.select("doc_id", "source", "text").mapInArrow(_sizes, f"doc_id {kinds['doc_id']}, source {kinds['source']}, size long")
+        kept = "".join(f"{name} {docs.schema[name].dataType.simpleString()}, " for name in keep)
+        sized = docs.select("doc_id", "source", "text", *keep).mapInArrow(_sizes, f"doc_id {kinds['doc_id']}, source {kinds['source']}, {kept}size long")
         order = F.xxhash64(F.lit(seed), "doc_id")
         sized = scratch.table(sized.withColumn("slot", F.pmod(order, F.lit(SLOTS))))
         totals = sized.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.col("source").asc_nulls_last()).collect()
@@ -130,5 +131,5 @@ def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: int = RE
         rows = sized.withColumn("place", place).alias("d")
         same = F.expr("d.source <=> p.source and d.size = p.size and d.slot = p.slot")
         taken = F.expr("d.size * (whole + if(place <= more, 1, 0))")
-        picked = rows.join(plans, same).select("doc_id", "d.source", "d.size", "source_size", "target", taken.alias("taken"))
+        picked = rows.join(plans, same).select("doc_id", "d.source", "d.size", "source_size", "target", taken.alias("taken"), *keep)
         return scratch.result(picked)
