@@ -130,6 +130,16 @@ def test_similar_documents(docs, odd, texts):
     assert [jaccard_join.jaccard_join(rows).count() for rows in odd] == [0, 15]
 
 
+def test_similar_documents_of_very_different_sizes(spark):
+    rows = []
+    for pair, (small, large) in enumerate([(6, 10), (12, 20), (60, 100), (5, 10), (3, 5)]):
+        rows += [(2 * pair + i, " ".join(f"p{pair}w{k}" for k in range(size))) for i, size in enumerate((small, large))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for percent, apart in ((60, {7}), (50, set())):
+        found = {r.doc_id: r.component_id for r in jaccard_join.jaccard_join(docs, 1, percent).collect()}
+        assert found == {i: i if i in apart else i - i % 2 for i in range(10)}
+
+
 def test_large_trees_find_the_pairs_of_small_ones():
     chance = np.random.default_rng(0)
     points = chance.poisson(2, (300, jaccard_join.GROUPS))

@@ -28,6 +28,8 @@ GROUPS = 128
 #: Groups beyond the most n-grams in which linked sets differ. The chance that two linked sets
 #: share no whole group is below one in 10,000 for the shortest texts and nil for long ones.
 SPARE = 7
+#: The same for sets that are linked by a few n-grams; if it is only one, one link in 1,000 is missed.
+SPARE_FEW = 1024
 #: Entries of a tree's node, and points that one tree holds at most; a larger one is split.
 FANOUT, TREE_ROWS = 16, 4096
 #: (point, box) pairs that are compared at a time.
@@ -68,7 +70,9 @@ def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _points(n: int, percent: int):
     """Turns texts into set sizes, a 128-bit key of the set, its point and the trees it enters."""
-    groups = (2 * EDGES * (100 - percent)) // (100 + percent) + SPARE
+    # Where linked sets may share only a few n-grams, more groups keep each of those apart from the others.
+    few = (percent < 67) & (EDGES * percent < 1600)
+    groups = (2 * EDGES * (100 - percent)) // (100 + percent) + np.where(few, SPARE_FEW, SPARE)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in slices(b, "text")):
@@ -80,13 +84,16 @@ def _points(n: int, percent: int):
                 np.add.at(keys[k], row, mix(grams + _U(k + 1)))
             point = np.bincount(row * GROUPS + (mix(grams + _U(3)) % _U(GROUPS)).astype(np.int64), minlength=count * GROUPS)
             band, owners, trees = np.searchsorted(EDGES, size), [], []
-            for up in (0, 1):  # a larger partner may lie in the next band
-                enters = (size > 0) & ((up == 0) | (100 * size >= percent * EDGES[band]))
-                held = np.where(enters, groups[band + up], 0)
+            # A larger partner may lie in a band above: in any that begins below the largest size allowed.
+            highest = np.where(size > 0, np.searchsorted(EDGES, 100 * size // percent), band)
+            for up in range(int((highest - band).max(initial=0)) + 1):
+                enters = (size > 0) & (band + up <= highest)
+                upper = np.minimum(band + up, highest)
+                held = np.where(enters, groups[upper], 0)
                 base = np.cumsum(held) - held
                 mine = enters[row]
                 content = np.zeros(held.sum(), _U)
-                group = (mix(grams[mine] + _U(4)) % groups[band + up][row[mine]].astype(_U)).astype(np.int64)
+                group = (mix(grams[mine] + _U(4)) % groups[upper][row[mine]].astype(_U)).astype(np.int64)
                 np.add.at(content, base[row[mine]] + group, mix(grams[mine] + _U(5)))
                 owner = np.repeat(np.arange(count), held)
                 place = (band[owner] + up) * (1 << 40) + np.arange(len(owner)) - base[owner]
