@@ -172,6 +172,20 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(table.limit(0), table).count() == 0
 
 
+def test_nearest_vectors_in_hundreds_of_leaves_and_some_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 16)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 30)
+    held = np.random.default_rng(1).standard_normal((4000, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(held)], "vec_id long, embedding array<double>").cache()
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, table.where("vec_id % 40 = 0"), k=5).collect()}
+    hits = 0
+    for q in range(0, 4000, 40):
+        scores = held @ held[q]
+        scores[q] = -np.inf
+        hits += sum((q, i) in found for i in np.argsort(-scores)[:5])
+    assert len(found) == 500 and hits >= 0.9 * 500
+
+
 def test_licenses(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."),

@@ -25,6 +25,8 @@ MISSED = 0.02
 LEAF_ROWS, SAMPLE_ROWS = 1024, 20_000
 #: Leaves that each query reads before it knows how far its neighbours are.
 FIRST_LEAVES = 2
+#: Queries that one task compares with a leaf, about.
+BLOCK_QUERIES = 4096
 
 
 def chi_square_above(x: np.ndarray, degrees: int = PROJECTIONS) -> np.ndarray:
@@ -173,7 +175,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         points = points.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
         in_leaf = f"vec_id {kinds['vec_id']}, embedding {kinds['embedding']}, leaf long"
         points = scratch.table(points.mapInArrow(leaves, in_leaf))
-        dealt = lambda asked: points.groupBy("leaf").cogroup(asked.mapInArrow(ask, in_leaf).groupBy("leaf")).applyInArrow(search, result)
+        # Most queries may go to every leaf, so each leaf meets them block by block.
+        blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
+        held = points.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))).groupBy("leaf", "block")
+
+        def dealt(asked: DataFrame) -> DataFrame:
+            sent = asked.mapInArrow(ask, in_leaf).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks).cast("long")))
+            return held.cogroup(sent.groupBy("leaf", "block")).applyInArrow(search, result)
+
         near = scratch.table(dealt(queries))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         worst = near.withColumn("rank", rank).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("worst"))
