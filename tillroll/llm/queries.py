@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import fingerprints, jaccard_join, line_dedup, mixing, neighbours, packing, sharding, substring_dedup, toxicity
+from tillroll.llm import alignment, bpe, fingerprints, jaccard_join, line_dedup, mixing, neighbours, packing, sharding, substring_dedup, toxicity
 
 SHARDS = 40
 
@@ -19,6 +19,10 @@ def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Places every document in one of 40 shards, in a shuffled order that can be repeated."""
     text = F.coalesce("text", F.lit(""))
@@ -41,8 +45,7 @@ def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Packs the tokens of all documents into sequences of 2,048."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.packed(_documents(spark, tables), tokenizer)
+    pieces = packing.packed(_documents(spark, tables), _tokenizer("word_bpe_49k.json"))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
@@ -94,3 +97,20 @@ def fingerprint_documents(spark: SparkSession, tables: str) -> DataFrame:
         fingerprints.resemblance(F.col("print"), F.col("edited_print")).alias("near_edited"),
         fingerprints.resemblance(F.col("print"), F.col("next_print")).alias("near_next"),
     )
+
+
+def encode_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Encodes every document with a byte-pair encoding and decodes it again; returns hashes of both."""
+    tokenizer = _tokenizer("word_bpe_49k.json")
+    rows = bpe.encoded(_documents(spark, tables).select("doc_id", "text"), tokenizer).drop("text")
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return bpe.decoded(rows, tokenizer).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def align_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Links the tokens that two tokenizers make of every document, and tells how common each link is."""
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    files = (_tokenizer(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.aligned(_documents(spark, tables), *files, keep=digest).withColumnRenamed("groups", "groups_sha256")

@@ -9,6 +9,13 @@ from array import array
 REMEMBERED = 3 << 19
 
 
+def byte_symbols() -> dict[str, int]:
+    """The byte behind each character in which byte-level tokenizers write their tokens: printable
+    bytes stand for themselves, all others for the characters from 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
+
+
 class _Parts(dict):
     """Ids of texts within a word, worked out when first asked for.
 

@@ -133,12 +133,12 @@ def spans(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix((sums[end] - sums[start]) * _power(_INVERSE, len(sums))[start])
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cuts a batch into consecutive rows of about SLICE_BYTES of text; a longer text stands alone."""
+def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts a batch into consecutive rows of about `size` bytes of text; a longer text stands alone."""
     import pyarrow.compute as pc
 
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    groups = np.cumsum(sizes) // SLICE_BYTES
+    groups = np.cumsum(sizes) // size
     bounds = np.flatnonzero(np.diff(groups, prepend=-1, append=-1))
     for a, b in zip(bounds[:-1], bounds[1:], strict=True):
         yield batch.slice(a, b - a)
