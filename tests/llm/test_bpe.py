@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 
 from tillroll.llm import bpe
@@ -40,16 +41,19 @@ def test_automaton_names_all_tokens_that_end_a_prefix():
     automaton = bpe.SuffixAutomaton(tokens)
     for _ in range(100):
         word = "".join(chance.choice("abc") for _ in range(12))
-        for size, found in enumerate(automaton.endings(word), 1):
+        state, read = np.zeros((2, 1), np.int64)
+        for size, letter in enumerate(word, 1):
+            automaton.read(state, read, np.array([ord(letter)]))
             wanted = [(len(t), i) for t, i in tokens.items() if word[:size].endswith(t)]
-            assert list(found) == sorted(wanted, reverse=True)
+            assert [t for t in automaton.tokens[state[0]] if t[0] <= read[0]] == sorted(wanted, reverse=True)
 
 
 def test_ids_and_texts_are_those_of_the_library(own, library):
-    for text in made_up_texts(own):
+    texts = made_up_texts(own)
+    for text, found in zip(texts, own.encode(texts), strict=True):
         ids = library.encode(text, add_special_tokens=False).ids
-        assert own.encode(text).tolist() == ids, text[:100]
-        assert own.decode(own.encode(text)) == library.decode(ids, skip_special_tokens=False)
+        assert found.tolist() == ids, text[:100]
+        assert own.decode(found) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_round_trip_of_tables(spark, own, library):

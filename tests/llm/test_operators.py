@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import fingerprints, jaccard_join, licenses, line_dedup, mixing, neighbours, packing, sharding, substring_dedup, toxicity
 
-SCHEMA = "doc_id long, text string, source string, shard string, score string, n_words string"
+SCHEMA = "doc_id long, text string, source string, shard string, score string, n_words string, _id string, text_key string"
 
 
 def made_up_texts():
@@ -37,7 +37,7 @@ def texts():
 
 @pytest.fixture(scope="module")
 def docs(spark, texts):
-    rows = [(i, t, f"s{i % 4}" if i % 4 else None, "clashes", "clashes", "clashes") for i, t in texts.items()]
+    rows = [(i, t, f"s{i % 4}" if i % 4 else None, *["clashes"] * 5) for i, t in texts.items()]
     return spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
 
 
@@ -195,7 +195,7 @@ def test_licenses(spark):
         ("top.py", None),
         (None, ""),
     ]
-    files = spark.createDataFrame(rows, "path string, text string").withColumn("license", F.lit("clashes"))
+    files = spark.createDataFrame(rows, "path string, text string").withColumns({name: F.lit("clashes") for name in ("license", "folder", "given")})
     found = {r.path: (r.license, r.inherited_from) for r in licenses.scanned(files).collect()}
     assert found == {
         "a/LICENSE": ("MIT", None),

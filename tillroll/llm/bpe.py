@@ -4,6 +4,7 @@ The tokens of a word's beginning don't change when the word goes on, but for the
 prefix has one last token, and what stands before it is the encoding of a shorter prefix. For each
 prefix, a suffix automaton of the vocabulary names the tokens that end it. The last token is the
 one that may follow the last token of the prefix before it. Back-pointers then give all tokens.
+Words are worked out together, one more letter of each at a time, and remembered.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ import json
 import math
 import os
 import re
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from tillroll.llm.words import slices
 
 #: Distinct words that a process remembers before it starts anew.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
 
 
 class SuffixAutomaton:
@@ -31,7 +32,7 @@ class SuffixAutomaton:
 
     A state stands for parts that end at the same places in the tokens. next: its transitions;
     link: the state of the longest part's longest ending that lies in another state; longest: the
-    length of its longest part; tokens: (length, id) of the whole tokens among its parts, longest first.
+    length of its longest part; tokens: (length, id) of all tokens that end that part, longest first.
     """
 
     def __init__(self, tokens: dict[str, int]):
@@ -47,10 +48,11 @@ class SuffixAutomaton:
             for letter in token:
                 state = self.next[state][letter]
             self.tokens[state].append((len(token), number))
-        # From each state, the first one on the way of links that holds a whole token.
-        self.ends = [0] * len(self.next)
         for state in sorted(range(1, len(self.next)), key=self.longest.__getitem__):
-            self.ends[state] = state if self.tokens[state] else self.ends[self.link[state]]
+            self.tokens[state] += self.tokens[self.link[state]]
+        steps = sorted((state << 20 | ord(letter), to) for state, own in enumerate(self.next) for letter, to in own.items())
+        self.steps, self.to = (np.array(x, np.int64) for x in zip(*steps, strict=True))
+        self.links, self.lengths = np.array(self.link), np.array(self.longest)
 
     def _state(self, longest: int, following: dict[str, int], link: int) -> int:
         self.next.append(following)
@@ -81,28 +83,23 @@ class SuffixAutomaton:
             at = self.link[at]
         return shorter
 
-    def endings(self, word: str) -> Iterator[Iterator[tuple[int, int]]]:
-        """For each prefix of the word, the (length, id) of all tokens that end it, longest first."""
-        state, read = 0, 0
-        for letter in word:
-            while letter not in self.next[state]:
-                if not state:
-                    raise ValueError(f"no token has the letter {letter!r}")
-                state = self.link[state]
-                read = self.longest[state]
-            state, read = self.next[state][letter], read + 1
-            yield self._tokens(state, read)
-
-    def _tokens(self, state: int, read: int) -> Iterator[tuple[int, int]]:
-        state = self.ends[state]
-        while state:
-            for token in self.tokens[state]:
-                if token[0] <= read:
-                    yield token
-            state = self.ends[self.link[state]]
-
-
-class Pairs(dict):
+    def read(self, state: np.ndarray, length: np.ndarray, letter: np.ndarray) -> None:
+        """Moves each state on by a letter; length: how much of what was read it stands for."""
+        left = np.arange(len(state))
+        while len(left):
+            key = state[left] << 20 | letter[left]
+            at = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
+            known = self.steps[at] == key
+            state[left[known]] = self.to[at[known]]
+            length[left[known]] += 1
+            left = left[~known]
+            if not state[left].all():
+                raise ValueError("a text has a letter that no token has")
+            state[left] = self.links[state[left]]
+            length[left] = self.lengths[state[left]]
+
+
+class Pairs:
     """Whether one token can follow another, worked out when first asked for.
 
     It can unless a merge across their border comes before the merges that make the two tokens.
@@ -110,8 +107,8 @@ class Pairs(dict):
     """
 
     def __init__(self, merges: dict[tuple[int, int], int], parts: dict[int, tuple[int, int]]):
-        super().__init__()
         self.merges, self.parts = merges, parts
+        self.known, self.fine = np.array([np.iinfo(np.int64).max]), np.zeros(1, bool)
 
     def _border(self, token: int, side: int) -> list[tuple[int, float]]:
         """What stands at one end of the token while it is made, and the rank that ends it."""
@@ -140,9 +137,16 @@ class Pairs(dict):
             else:
                 j += 1
 
-    def __missing__(self, pair: tuple[int, int]) -> bool:
-        fine = self[pair] = self.first_across(*pair) is None
-        return fine
+    def follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each token of `right` can follow the one of `left`."""
+        keys = left << 32 | right
+        new = keys[self.known[np.searchsorted(self.known, keys)] != keys]
+        if len(new):
+            new = np.unique(new)
+            fine = [self.first_across(key >> 32, key & 0xFFFFFFFF) is None for key in new.tolist()]
+            at = np.searchsorted(self.known, new)
+            self.known, self.fine = np.insert(self.known, at, new), np.insert(self.fine, at, fine)
+        return self.fine[np.searchsorted(self.known, keys)]
 
 
 class Bpe(dict):
@@ -170,6 +174,9 @@ class Bpe(dict):
         # A token counts if encoding it gives it back: no merge across its parts comes before its own.
         made = {t: i for t, i in vocabulary.items() if i not in parts or self.pairs.first_across(*parts[i]) == merges[parts[i]]}
         self.automaton = SuffixAutomaton({self._letters(t): i for t, i in made.items()})
+        held_by = self.automaton.tokens
+        self.first = np.append(0, np.cumsum([len(own) for own in held_by]))
+        self.ending = np.array([token for own in held_by for token in own], np.int64).reshape(-1, 2)
         self.special, self.split = special, re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.names = {i: t for t, i in [*vocabulary.items(), *special.items()]}
 
@@ -180,45 +187,67 @@ class Bpe(dict):
         token = token[: -len(self.end)]
         return token[:-1] + chr(ord(token[-1]) + 0x10000)
 
-    def tokens(self, word: str) -> list[int]:
-        """The ids of a word as the tokenizer splits texts, in the letters of its vocabulary."""
-        last: list[tuple[int, int]] = []
-        for size, ending in enumerate(self.automaton.endings(self._letters(word + self.end)), 1):
-            for length, token in ending:
-                if length == size or self.pairs[last[size - length - 1][1], token]:
-                    last.append((length, token))
-                    break
+    def tokens(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after the other, and where each word's begin, and the last one's end.
+
+        words: as the tokenizer splits texts, in the letters of its vocabulary."""
+        letters = [self._letters(word + self.end) for word in words]
+        letter = np.frombuffer("".join(letters).encode("utf-32-le"), np.uint32).astype(np.int64)
+        size = np.array([len(word) for word in letters], np.int64)
+        start = np.cumsum(size) - size
+        # The last token of every prefix, and its length.
+        last, length = np.zeros((2, len(letter)), np.int64)
+        row, state, read = np.arange(len(words)), *np.zeros((2, len(words)), np.int64)
+        for at in range(int(size.max(initial=0))):
+            on = size[row] > at
+            row, state, read = row[on], state[on], read[on]
+            self.automaton.read(state, read, letter[start[row] + at])
+            left, choice = np.arange(len(row)), self.first[state]
+            while len(left):
+                if (choice[left] == self.first[state[left] + 1]).any():
+                    raise ValueError("no token ends a part of a text")
+                long, token = self.ending[choice[left]].T
+                fits, place = long <= read[left], start[row[left]] + at
+                after = np.flatnonzero(fits & (long <= at))
+                fits[after] = self.pairs.follow(last[place[after] - long[after]], token[after])
+                last[place[fits]], length[place[fits]] = token[fits], long[fits]
+                left = left[~fits]
+                choice[left] += 1
+        used, end = np.zeros(len(letter), bool), start + size
+        while len(end):
+            used[end - 1] = True
+            end, begin = end - length[end - 1], start
+            start, end = begin[end > begin], end[end > begin]
+        return last[used], np.append(0, np.cumsum(used))[np.append(np.cumsum(size) - size, len(letter))]
+
+    def learn(self, words: set[bytes]) -> None:
+        """Remembers the ids of words that ASCII white space separates."""
+        pieces, first, joined, new = [], [0], {}, list(words)
+        for word in new:
+            text = word.decode()
+            plain, mark = (text[:-1], text[-1]) if text[-1] in ",." else (text, "")
+            if plain.isascii() and plain.isalpha():  # what the tokenizer's rules make of most words
+                pieces += [plain.lower(), mark] if mark else [plain.lower()]
+            elif self.split and len(parts := [part for part in self.split.split(text) if part]) > 1 or text in self.special:
+                joined[word] = parts
             else:
-                raise ValueError(f"no token ends {word[:size]!r}")
-        found, at = [], len(last)
-        while at:
-            length, token = last[at - 1]
-            found.append(token)
-            at -= length
-        return found[::-1]
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        plain, mark = (text[:-1], text[-1]) if text[-1] in ",." else (text, "")
-        if plain.isascii() and plain.isalpha():  # what the tokenizer's rules make of most words
-            ids = self.tokens(plain.lower()) + (self.tokens(mark) if mark else [])
-        else:
-            ids = []
-            for part in self.split.split(text) if self.split else [text]:
-                if part in self.special:
-                    ids.append(self.special[part])
-                elif part:
-                    pieces = self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(part))
-                    ids += [i for piece, _ in pieces for i in self.tokens(piece)]
-        found = self[word] = array("i", ids).tobytes()
-        return found
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids of a whole text."""
+                pieces += [piece for piece, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(text))]
+            first.append(len(pieces))
+        ids, begin = self.tokens(pieces)
+        ids, begin = ids.astype("<i4").tobytes(), (4 * begin[first]).tolist()
+        for word, a, b in zip(new, begin, begin[1:]):
+            self[word] = ids[a:b]
+        for word, parts in joined.items():
+            self.learn({part.encode() for part in parts if part not in self.special})
+            self[word] = b"".join(np.array([self.special[p]], "<i4").tobytes() if p in self.special else self[p.encode()] for p in parts)
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of whole texts."""
         if len(self) > REMEMBERED:
             self.clear()
-            self.pairs.clear()
-        return np.frombuffer(b"".join(map(self.__getitem__, (text or "").encode().split())), np.int32)
+        split = [(text or "").encode().split() for text in texts]
+        self.learn(set(chain.from_iterable(split)).difference(self))
+        return [np.frombuffer(b"".join(map(self.__getitem__, words)), "<i4") for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens with a space between them, which is how a file without a decoder is read."""
@@ -245,7 +274,7 @@ def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _bpe(tokenizer)
         for batch in (part for b in batches for part in slices(b, "text")):
-            ids = [bpe.encode(text.as_py()) for text in batch.column("text")]
+            ids = bpe.encode(batch.column("text").to_pylist())
             first = np.append(0, np.cumsum([len(i) for i in ids])).astype(np.int32)
             values = np.concatenate([np.zeros(0, np.int32), *ids])
             yield batch.append_column("ids", pa.ListArray.from_arrays(pa.array(first), pa.array(values)))

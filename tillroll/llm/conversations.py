@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.sources.storage import Scratch
@@ -172,17 +172,19 @@ def repaired(turns: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     kind = turns.schema["conv_id"].dataType.simpleString()
     text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
     rows = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), role.alias("role"), text.alias("text"))
-    rows = rows.withColumn("key", F.sha2("text", 256))
+    last = F.right(F.rtrim("text", F.lit(SPACE)), F.lit(1))
+    rows = rows.withColumn("key", F.unhex(F.md5("text"))).withColumn("last", last)
     # Ranges of turns, not whole conversations, so that a very long one is spread.
     order = ["conv_id", "turn", "role", "key"]
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     rows = scratch.table(rows.withColumn("place", F.monotonically_increasing_id()))
 
-    last = F.right(F.rtrim("text", F.lit(SPACE)), F.lit(1))
-    firsts = rows.groupBy("conv_id", "role", "key").agg(F.min("place").alias("place")).select("place", F.lit(True).alias("first"))
-    fault = F.when(last == "", "b").when(F.col("first").isNull(), "d").when(~last.isin(*".!?"), "t").otherwise("f")
+    # One shuffle of the marks serves the search for repeats and the grouping of conversations.
+    marked = rows.select("conv_id", "turn", "role", "key", "last", "place").repartition("conv_id")
+    again = F.row_number().over(Window.partitionBy("conv_id", "role", "key").orderBy("place")) > 1
+    fault = F.when(F.col("last") == "", "b").when(F.col("again"), "d").when(~F.col("last").isin(*".!?"), "t").otherwise("f")
     initial = F.when(F.left("role", F.lit(1)).isin(*"sua"), F.left("role", F.lit(1))).otherwise("-")
-    marked = rows.join(firsts, "place", "left").select("conv_id", "turn", "place", fault.alias("fault"), F.concat(initial, fault).alias("mark"))
+    marked = marked.withColumn("again", again).select("conv_id", "turn", "place", fault.alias("fault"), F.concat(initial, fault).alias("mark"))
     gaps = F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")
     told = marked.groupBy("conv_id").agg(
         F.coalesce(gaps, F.lit(0)).alias("gaps"),

@@ -196,12 +196,12 @@ def scanned(files: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFr
     steps = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
     above = folders.select("folder", F.explode(F.array_distinct(above)).alias("above")).join(official, "above")
-    nearest = above.groupBy("folder").agg(F.max_by(F.struct("best.license", "above"), F.length("above")).alias("given"))
+    nearest = above.groupBy("folder").agg(F.max_by(F.struct("best.license", "above"), F.length("above")).alias("_given"))
 
-    found = own.join(nearest, F.col("_folder") == F.col("folder"), "left")
+    found = own.join(nearest.withColumnRenamed("folder", "_of"), F.col("_folder") == F.col("_of"), "left")
     return found.select(
         *files.columns,
-        F.coalesce("_own.license", "given.license").alias("license"),
+        F.coalesce("_own.license", "_given.license").alias("license"),
         F.col("_own.score").alias("score"),
-        F.when(F.col("_own").isNull(), F.col("given.above")).alias("inherited_from"),
+        F.when(F.col("_own").isNull(), F.col("_given.above")).alias("inherited_from"),
     )

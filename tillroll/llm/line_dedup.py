@@ -118,6 +118,6 @@ def without_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame
             dropped = dropped.union(more)
         dropped = dropped.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_drop"))
         dropped = scratch.result(dropped)
-    marked = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]), "left").drop("_id")
+    marked = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]), "left").select(docs["*"], dropped["_drop"])
     counts = [StructField("n_lines", LongType()), StructField("n_dropped", LongType())]
     return marked.mapInArrow(_without, StructType([*docs.schema, *counts]))

@@ -143,9 +143,9 @@ def without_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     and n_removed are added or replaced. A null text counts as empty. Rows of one doc_id are no
     repeats of each other; rows with a null doc_id stay whole and are no one's original.
     """
-    docs = docs.drop("n_words", "n_removed", "_drop", "_key")
+    docs = docs.drop("n_words", "n_removed", "_drop")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
     with Scratch(docs.sparkSession) as scratch:
         schema = f"doc_id {kind}, text_key long, start long, windows long, run long, span long, check long"
         found = keyed.where("doc_id is not null").select("doc_id", "text_key", "text").mapInArrow(_spans(width), schema)
@@ -169,6 +169,6 @@ def without_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         part = part.select("doc_id", "text_key", F.expr("start + skip").alias("from"), F.expr(f"start + skip + repeated + {width - 1}").alias("to"))
         drop = whole.union(part).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
         drop = scratch.result(drop.agg(F.collect_list(F.struct("from", "to")).alias("_drop")))
-    marked = keyed.join(drop, (keyed["doc_id"] == drop["_id"]) & (keyed["text_key"] == drop["_key"]), "left").select(*docs.columns, "_drop")
+    marked = keyed.join(drop, (keyed["doc_id"] == drop["_id"]) & (keyed["text_key"] == drop["_key"]), "left").select("row.*", "_drop")
     counts = [StructField("n_words", LongType()), StructField("n_removed", LongType())]
     return marked.mapInArrow(_without, StructType([*docs.schema, *counts]))

@@ -38,9 +38,12 @@ class _Words(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         part, end = word.decode(), ""
-        if part[-1] in ",." and part[:-1].isalpha():
-            part, end = part[:-1], part[-1]
-        ids = self.parts[part.lower() if part.isascii() else part]
+        # Other letters can change with what follows them, and special tokens have one spelling.
+        if part.isascii() and "<|" not in part:
+            part = part.lower()
+            if part[-1] in ",." and part[:-1].isalpha():
+                part, end = part[:-1], part[-1]
+        ids = self.parts[part]
         ids = self[word] = ids + self.parts[end] if end else ids
         return ids
 

@@ -8,6 +8,7 @@ window. Labels are for whole documents, so training, too, looks at each one's wo
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,8 @@ from tillroll.llm.words import Words, slices
 
 #: Documents of each label that the network is fitted on at most: toxic ones, others.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 2500
+#: Longest text, in characters, that the network is fitted on; all texts are scored.
+LONGEST_SAMPLE = 200_000
 #: Words in a window, and from one window's start to the next one's.
 WINDOW, STRIDE = 32, 16
 #: Longest beginning of a word that is an input, in bytes, and inputs that the network knows.
@@ -231,8 +234,9 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float, seed: int = 0) -> Netw
 def trained(docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_SAMPLE, clean_sample: int = CLEAN_SAMPLE) -> Network | float:
     """A network fitted on labelled documents, or the share of toxic ones if all have one label.
 
-    labels: doc_id and toxic (0 or 1); rows with a null count for nothing. The sample is bounded,
-    chosen by a hash of the id, and is all that reaches the driver.
+    labels: doc_id and toxic (0 or 1); rows with a null count for nothing. The sample is chosen by a
+    hash of the id, bounded in rows and in the length of its texts, and gathered in one task that
+    fits the network; the driver sees its ids and the finished weights.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
     known = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
@@ -243,11 +247,18 @@ def trained(docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_SAMPLE
     for label, most in ((1, toxic_sample), (0, clean_sample)):
         rows = labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         sample |= {r["doc_id"]: label for r in rows.collect()}
-    found = docs.select("doc_id", "text").where(F.col("doc_id").isin(list(sample))).toArrow()
-    toxic = np.array([sample[i] for i in found["doc_id"].to_pylist()], np.float64)
-    if not 0 < toxic.sum() < len(toxic):
-        return share
-    return fit(found["text"].combine_chunks(), toxic, share)
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        toxic = np.array([sample[i] for i in rows["doc_id"].to_pylist()], np.float64)
+        network = fit(rows["text"].combine_chunks(), toxic, share) if 0 < toxic.sum() < len(toxic) else share
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(network)])], ["network"])
+
+    texts = docs.select("doc_id", "text").where(F.col("doc_id").isin(list(sample)) & (F.coalesce(F.char_length("text"), F.lit(0)) <= LONGEST_SAMPLE))
+    # In one order, so that a rerun fits the same network.
+    texts = texts.repartition(1).sortWithinPartitions("doc_id", "text")
+    found = texts.mapInArrow(fitted, "network binary").first()
+    return pickle.loads(found["network"]) if found else share
 
 
 def scored(docs: DataFrame, network: Network | float) -> DataFrame:
