@@ -74,6 +74,8 @@ CASES = {
     "refresh_report_tables": (jobs.refresh_report_tables, sql.REFRESH_REPORT_TABLES_SQL),
     "product_catalogue": (jobs.product_catalogue, sql.PRODUCT_CATALOGUE_SQL),
     "cohort_retention": (jobs.cohort_retention, sql.COHORT_RETENTION_SQL),
+    "placement_groups": (jobs.placement_groups, sql.PLACEMENT_GROUPS_SQL),
+    "campaign_offers": (jobs.campaign_offers, sql.CAMPAIGN_OFFERS_SQL),
 }
 
 # The table copy with nulls, repeated rows and repeated keys, for the core jobs.
@@ -92,6 +94,8 @@ ODD_CASES = (
     "refresh_report_tables",
     "product_catalogue",
     "cohort_retention",
+    "placement_groups",
+    "campaign_offers",
 )
 
 

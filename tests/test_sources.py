@@ -12,6 +12,7 @@ from tillroll.plans import refresh
 from tillroll.schema import STANDARD_COLUMNS
 from tillroll.sources import daily, jdbc
 from tillroll.sources.landing import infer_landing_types, read_landing
+from tillroll.sources.marts import read_keyed, replace_buckets, table_exists
 from tillroll.streaming import ingest
 
 # Made-up landing text with the awkward values the files carry.
@@ -173,3 +174,21 @@ def test_daily_export_keeps_line_breaks(spark, scratch):
     lines = cleaning.standardize(landing_rows(spark, [("INV-1", "A-1", "Two\nlines", 1, "3", "2024-01-01", "7")]))
     daily.write_daily(lines, f"{scratch}/daily")
     assert rows_of(daily.read_daily(spark, f"{scratch}/daily").drop("day")) == rows_of(lines)
+
+
+def test_texts_like_the_null_mark_survive_the_daily_files(spark, scratch):
+    names = ["\\N", "\\\\N", "N", "\\n", "", None]
+    lines = cleaning.standardize(landing_rows(spark, [(f"i{k}", "P1", name, 1, "1", "2024-01-01", "1") for k, name in enumerate(names)]))
+    daily.write_daily(lines, f"{scratch}/daily")
+    assert {r.invoice: r.description for r in daily.read_daily(spark, f"{scratch}/daily").collect()} == {f"i{k}": name for k, name in enumerate(names)}
+
+
+def test_only_changed_buckets_are_written(spark, scratch):
+    path, files = f"{scratch}/keyed", lambda: {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{scratch}/keyed/bucket=*/*.parquet")}
+    assert not table_exists(spark, path)
+    rows = spark.range(500).selectExpr("id as customer_id", "0 as value")
+    replace_buckets(rows, path, "customer_id")
+    before = files()
+    replace_buckets(rows.selectExpr("customer_id", "if(customer_id = 7, 1, 0) as value", "customer_id = 7 as changed"), path, "customer_id", "changed")
+    assert table_exists(spark, path) and len(before.items() - files().items()) == 1
+    assert {tuple(r) for r in read_keyed(spark, path).collect()} == {(i, int(i == 7)) for i in range(500)}

@@ -8,8 +8,9 @@ published table by customer key.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import with_row_number
@@ -67,8 +68,9 @@ def upsert_segments(published: DataFrame, fresh: DataFrame, created_at=None) ->
     Published rows without a customer are dropped, and a customer stored on
     several rows keeps the row with the largest id (chosen with a map-side
     combined `max_by`, not a sort). A customer in `fresh` takes the fresh
-    values and the run time, with updated = true; any other keeps its
-    published values. Customers keep their ids, new ones get the next.
+    values, with updated = true; any other keeps its published values.
+    created_at is the run time where a value is new, and stays where all are
+    as published. Customers keep their ids, new ones get the next.
     """
     values = UPSERT_COLUMNS[1:]
     types = {f.name: f.dataType for f in fresh.schema.fields}
@@ -81,10 +83,13 @@ def upsert_segments(published: DataFrame, fresh: DataFrame, created_at=None) ->
     new = fresh.select("customer_id", F.struct(*values).alias("new"))
     merged = known.join(new, "customer_id", "full_outer").join(added, "customer_id", "left")
     updated = F.col("new").isNotNull()
+    same = [F.col(f"old.{v}").cast(types[v]).eqNullSafe(F.col(f"new.{v}")) for v in values]
+    changed = updated & ~(F.col("id").isNotNull() & reduce(Column.__and__, same))
     return merged.select(
         F.coalesce("id", "new_id").cast("long").alias("id"),
         "customer_id",
         *[F.when(updated, F.col(f"new.{v}")).otherwise(F.col(f"old.{v}").cast(types[v])).alias(v) for v in values],
-        F.when(updated, _stamp(created_at)).otherwise(F.col("old.created_at")).alias("created_at"),
+        F.when(changed, _stamp(created_at)).otherwise(F.col("old.created_at")).alias("created_at"),
         updated.alias("updated"),
+        changed.alias("changed"),
     )

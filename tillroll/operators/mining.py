@@ -63,12 +63,16 @@ def _mine(basket_rows: DataFrame, min_support: float, num_partitions: int | None
     return itemsets, total
 
 
-def rules_from_itemsets(itemsets: DataFrame, total: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def rules_from_itemsets(
+    itemsets: DataFrame, total: DataFrame, min_confidence: float = MIN_CONFIDENCE, positive: bool = False
+) -> DataFrame:
     """Single-consequent rules X -> y from the frequent itemsets.
 
     Every itemset Z of two or more codes yields one candidate per member y
     with X = Z minus y; n(X) and n(y) are looked up by joining the itemsets
     on their sorted arrays. Antecedent and consequent are sorted arrays.
+    `positive` keeps rules with lift above one, compared in whole numbers:
+    n(X+y) * N > n(X) * n(y).
     """
     whole = itemsets.where(F.size("items") >= 2).select(
         F.col("items").alias("whole"), F.col("freq").alias("n_whole"), F.explode("items").alias("y")
@@ -79,6 +83,9 @@ def rules_from_itemsets(itemsets: DataFrame, total: DataFrame, min_confidence: f
         F.col("items")[0].alias("y"), F.col("freq").alias("n_y")
     )
     joined = whole.join(left, "antecedent").join(single, "y").crossJoin(F.broadcast(total))
+    if positive:
+        exact = lambda name: F.col(name).cast("decimal(19,0)")
+        joined = joined.where(exact("n_whole") * exact("baskets") > exact("n_left") * exact("n_y"))
     confidence = F.col("n_whole") / F.col("n_left")
     rules = joined.select(
         "antecedent",
@@ -95,24 +102,27 @@ def association_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     num_partitions: int | None = None,
+    positive: bool = False,
 ) -> DataFrame:
-    """Rules X -> y mined from `basket_rows` (columns invoice, items)."""
+    """Rules X -> y mined from `basket_rows` (columns invoice, items); `positive` ones only if asked for."""
     itemsets, total = _mine(basket_rows, min_support, num_partitions)
-    return rules_from_itemsets(itemsets, total, min_confidence)
+    return rules_from_itemsets(itemsets, total, min_confidence, positive)
 
 
-def name_rules(rules: DataFrame, lookup: DataFrame) -> DataFrame:
+def name_rules(rules: DataFrame, lookup: DataFrame, broadcast: bool = False) -> DataFrame:
     """Adds antecedent_names and consequent_names: sorted distinct descriptions of each side.
 
     Both sides are exploded into (rule, side, code) rows and joined to the
     lookup once; a code with two descriptions contributes both. The metrics
     ride along as grouping keys, so no second join back to the rules is needed.
+    `broadcast` sends the lookup to every task, for a lookup known to be small;
+    by default Spark chooses by its size.
     """
     keys = list(rules.columns)
     sides = rules.select(*keys, F.lit(True).alias("is_left"), F.explode("antecedent").alias("stock_code")).unionByName(
         rules.select(*keys, F.lit(False).alias("is_left"), F.explode("consequent").alias("stock_code"))
     )
-    named = sides.join(lookup, "stock_code")
+    named = sides.join(F.broadcast(lookup) if broadcast else lookup, "stock_code")
     grouped = named.groupBy(*keys).agg(
         F.array_sort(F.collect_set(F.when(F.col("is_left"), F.col("description")))).alias("antecedent_names"),
         F.array_sort(F.collect_set(F.when(~F.col("is_left"), F.col("description")))).alias("consequent_names"),

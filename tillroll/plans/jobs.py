@@ -14,13 +14,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, cleaning, history, marts, mining, quality, reports, rfm
+from tillroll.operators import approx, cleaning, history, marts, mining, offers, quality, reports, rfm
 from tillroll.operators import baskets as baskets_ops
 from tillroll.plans import refresh
 from tillroll.schema import RULES_TABLE, SEGMENTS_TABLE
 from tillroll.sources import daily
 from tillroll.sources.landing import read_landing
-from tillroll.sources.marts import overwrite_mart, read_mart
+from tillroll.sources.marts import overwrite_mart, read_keyed, read_mart, replace_buckets, table_exists
 from tillroll.sources.storage import Scratch, checkpointed, scratch_path
 
 
@@ -387,15 +387,33 @@ def preview_segments(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def upsert_segment_mart(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
-    """Fresh segments merged into the published segment table by customer, then written.
+    """Fresh segments merged into the published segment table by customer.
 
-    The merged table has the published columns and replaces the one at
-    `target` (default: a folder in the shared checkpoint folder), which may be
-    the published table itself. Returns its values, and which rows are updated.
+    The table at `target` (default: a folder in the shared checkpoint folder)
+    is kept in buckets by customer, and only buckets with a new or changed row
+    are written. The first run fills it from the published table. Returns its
+    values, and which rows are updated.
     """
-    merged = checkpointed(marts.upsert_segments(mart_scan(spark, tables), segments_mart(spark, tables)))
-    overwrite_mart(merged.drop("updated"), target or scratch_path(spark, "segment_mart_merged"))
-    return merged.drop("id", "created_at")
+    target = target or scratch_path(spark, "segment_mart_merged")
+    kept = table_exists(spark, target)
+    published = read_keyed(spark, target) if kept else mart_scan(spark, tables)
+    merged = checkpointed(marts.upsert_segments(published, segments_mart(spark, tables)))
+    rows = merged.drop("updated")
+    replace_buckets(rows if kept else rows.drop("changed"), target, "customer_id", "changed" if kept else None)
+    return merged.drop("id", "created_at", "changed")
+
+
+def placement_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Products that customers buy together, directly or through other products, as groups."""
+    lines = cleaned(spark, tables)
+    return offers.placement_groups(lines, mining.association_rules(baskets_ops.baskets(lines, 2), positive=True))
+
+
+def campaign_offers(spark: SparkSession, tables: str) -> DataFrame:
+    """Per known customer, the products that its purchases predict but it never bought, best first."""
+    lines = cleaned(spark, tables)
+    rules = mining.association_rules(baskets_ops.baskets(lines, 2), positive=True)
+    return offers.campaign_offers(lines, rules, rfm.segment_customers(lines, monetary=False))
 
 
 def refresh_mart(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:

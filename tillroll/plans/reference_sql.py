@@ -429,3 +429,38 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS
   any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
 FROM active JOIN first USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY 1, 2
 """
+
+PLACEMENT_GROUPS_SQL = f"""
+WITH RECURSIVE r AS MATERIALIZED (
+  SELECT antecedent[1] AS x, consequent[1] AS y FROM ({ASSOCIATION_RULES_SQL}) a WHERE len(antecedent) = 1 AND lift > 1 + 1e-12
+), links AS (SELECT x, y FROM r UNION SELECT y, x FROM r),
+codes AS (SELECT DISTINCT stock_code FROM ({CLEAN_LINES_SQL}) c WHERE stock_code IS NOT NULL),
+reach AS (SELECT stock_code, stock_code AS other FROM codes
+          UNION SELECT reach.stock_code, links.y FROM reach JOIN links ON links.x = reach.other)
+SELECT stock_code, min(other) AS group_code, count(*) AS group_size FROM reach GROUP BY stock_code
+"""
+CAMPAIGN_OFFERS_SQL = f"""
+WITH r AS MATERIALIZED (SELECT antecedent, consequent[1] AS y, confidence, lift FROM ({ASSOCIATION_RULES_SQL}) a WHERE lift > 1 + 1e-12),
+h AS MATERIALIZED (SELECT customer_id, list(DISTINCT stock_code) AS held FROM ({CLEAN_LINES_SQL}) c WHERE customer_id IS NOT NULL GROUP BY 1),
+o AS (SELECT customer_id, y, max(confidence) AS confidence, max(lift) AS lift
+      FROM h JOIN r ON list_has_all(held, antecedent) AND NOT list_contains(held, y) GROUP BY 1, 2),
+n AS (SELECT stock_code, list_sort(list(DISTINCT description)) AS names FROM ({CLEAN_LINES_SQL}) c GROUP BY 1),
+s AS (SELECT customer_id, customer_segment FROM ({CUSTOMER_SEGMENTATION_SQL}) g)
+SELECT customer_id, customer_segment,
+  CAST(row_number() OVER (PARTITION BY customer_id ORDER BY confidence DESC, lift DESC, y) AS INTEGER) AS rank,
+  y AS stock_code, names, confidence, lift
+FROM o JOIN n ON n.stock_code = y JOIN s USING (customer_id)
+"""
+DAILY_SALES_REPORT_SQL = f"""
+SELECT invoice_date AS day, count(DISTINCT invoice) AS invoices, count(DISTINCT customer_id) AS customers,
+  CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(CAST(quantity AS DECIMAL(11,0)) * price) AS DECIMAL(38,4)) AS revenue,
+  max(arrived_at) AS updated_at
+FROM ({INCREMENTAL_INGEST_SQL}) s GROUP BY 1
+"""
+INCREMENTAL_REFRESH_SQL = f"""
+SELECT 'market_basket_analysis' AS table_name, antecedent_names, consequent_names, confidence, lift, support,
+  NULL AS customer_id, NULL AS recency, NULL AS frequency, NULL AS monetary, NULL AS customer_segment FROM ({RULES_MART_SQL}) r
+UNION ALL
+SELECT 'customer_segmentation', NULL, NULL, NULL, NULL, NULL, customer_id, recency, frequency, monetary, customer_segment
+FROM ({SEGMENTS_MART_SQL}) s
+"""

@@ -13,9 +13,17 @@ DAY_COLUMN = "day"
 # Nulls are written as \N so that an empty string survives the round trip
 # (Spark reads both an empty field and a quoted empty field as null otherwise).
 NULL_TOKEN = "\\N"
+# A text that looks like the null mark, or like one so changed, gets one more backslash.
+LIKE_NULL = r"^\\+N$"
 DAY_PARTS = 8
 
 
+def _texts(rows: DataFrame, change) -> DataFrame:
+    """`rows` with `change` applied to texts that are backslashes and an N."""
+    texts = [f.name for f in rows.schema.fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({name: F.when(F.col(name).rlike(LIKE_NULL), change(F.col(name))).otherwise(F.col(name)) for name in texts})
+
+
 def write_daily(lines: DataFrame, path: str) -> None:
     """Writes every line once under `day=<invoice day>/`; undated lines share one folder.
 
@@ -23,7 +31,7 @@ def write_daily(lines: DataFrame, path: str) -> None:
     day has few files while a day holding a large share of all lines is still
     spread over several tasks instead of one.
     """
-    by_day = lines.withColumn(DAY_COLUMN, F.col("invoice_date"))
+    by_day = _texts(lines, lambda text: F.concat(F.lit("\\"), text)).withColumn(DAY_COLUMN, F.col("invoice_date"))
     (
         by_day.repartition(DAY_COLUMN, F.pmod(F.xxhash64("invoice"), F.lit(DAY_PARTS)))
         .write.mode("overwrite")
@@ -46,6 +54,7 @@ def read_daily(spark: SparkSession, path: str, days=None) -> DataFrame:
         .schema(schema)
         .csv(path)
     )
+    df = _texts(df, lambda text: F.substring(text, 2, 1 << 30))
     if days is not None:
         df = df.where(F.col(DAY_COLUMN).isin(list(days)))
     return df

@@ -8,6 +8,7 @@ same rows. Values keep their landed text; typing happens in `standardize`.
 from __future__ import annotations
 
 import csv
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,7 @@ def bind_by_name(raw: DataFrame, schema=LANDING_SCHEMA) -> DataFrame:
 
 # Landing files: a line break in a field stays in it, and only an unquoted empty field is null.
 LANDING_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0001"}
+HEADERS_AT_ONCE = 32
 
 
 def _plain(name: str) -> str:
@@ -74,39 +76,53 @@ def _bound(rows: DataFrame, header: tuple[str, ...], columns: dict[str, str] | N
     return rows.select([held[f.name].cast(f.dataType).alias(f.name) for f in LANDING_SCHEMA.fields])
 
 
-def read_files(spark: SparkSession, files: list[str], fmt: str = "csv", columns: dict[str, str] | None = None) -> DataFrame:
+def read_files(
+    spark: SparkSession, files: list[str], fmt: str = "csv", columns: dict[str, str] | None = None, line_breaks: bool = True
+) -> DataFrame:
     """The given landing files as one table; see `read_landing`.
 
-    Each CSV file's header is read once, and files with the same header are read together.
+    Each CSV file's header is read once, many at a time, and files with the same header are read together.
     """
     if not files:
         raise FileNotFoundError("no landing file")
     if fmt != "csv":
         return bind_by_name(spark.read.format(fmt).load(files))
     alike: dict[tuple[str, ...], list[str]] = {}
-    for file in files:
-        alike.setdefault(_header(spark, file), []).append(file)
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        for file, header in zip(files, pool.map(lambda file: _header(spark, file), files), strict=True):
+            alike.setdefault(header, []).append(file)
+    options = LANDING_OPTIONS | {"multiLine": str(line_breaks).lower()}
     parts = []
     for header, same in alike.items():
         schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
-        parts.append(_bound(spark.read.options(**LANDING_OPTIONS).schema(schema).csv(same), header, columns))
+        parts.append(_bound(spark.read.options(**options).schema(schema).csv(same), header, columns))
     return reduce(DataFrame.unionByName, parts)
 
 
-def read_landing(spark: SparkSession, path: str, fmt: str = "csv", columns: dict[str, str] | None = None) -> DataFrame:
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The paths of all files under `path`, a folder that is searched recursively or a glob."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+
+
+def read_landing(
+    spark: SparkSession, path: str, fmt: str = "csv", columns: dict[str, str] | None = None, line_breaks: bool = True
+) -> DataFrame:
     """All landing files under `path` (a folder, searched recursively, or a glob) as one table.
 
     Columns are taken by each file's own header, in any order; case, spaces and underscores in
     names don't matter, and `columns` gives the landing name of headers that are called otherwise.
     Where files don't have them, source_file is the file's path and arrived_at its modification
     time. A header that is unknown or lacks a column raises, as does a path without files.
+
+    With `line_breaks` CSV fields may hold some, which makes each file one task. Without, large
+    files are split.
     """
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    files = [r["path"] for r in listed.select("path").collect()] if fmt == "csv" else listed.select("path").take(1)
+    listed = list_files(spark, path)
+    files = [r["path"] for r in listed.collect()] if fmt == "csv" else listed.take(1)
     if not files:
         raise FileNotFoundError(f"no landing file in {path}")
     if fmt == "csv":
-        return read_files(spark, files, fmt, columns)
+        return read_files(spark, files, fmt, columns, line_breaks)
     return bind_by_name(spark.read.format(fmt).option("recursiveFileLookup", "true").load(path))
 
 

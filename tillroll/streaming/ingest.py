@@ -49,32 +49,52 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _append_new_lines(
+def feed_name(checkpoint: str) -> str:
+    """A name for what one checkpoint folder feeds, the same in every run."""
+    return f"f{hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def follow_files(
     spark: SparkSession,
     landing: str,
-    table: str,
     checkpoint: str,
     fmt: str,
     max_files_per_trigger: int | None,
-    transform: Callable[[DataFrame], DataFrame],
+    handle: Callable[[DataFrame, int], None],
 ) -> StreamingQuery:
-    """Appends `transform` of the landing rows of every not-yet-seen file to the Parquet table at `table`.
+    """Gives `handle` the landing rows of not-yet-seen files and the number of their micro-batch.
 
     Runs until all files present at start are processed (available-now
-    trigger), then stops.
+    trigger), then stops. After a failure, a micro-batch comes again with the
+    same number and files.
     """
     stream = landing_stream(spark, landing, max_files_per_trigger)
-    feed = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def each(batch: DataFrame, batch_id: int) -> None:
         files = [r["path"] for r in batch.collect()]
         if files:
-            rows = read_files(batch.sparkSession, files, fmt)
-            transform(rows).write.mode("overwrite").parquet(f"{table}/feed=f{feed}/batch_id={batch_id}")
+            handle(read_files(batch.sparkSession, files, fmt), batch_id)
+
+    writer = stream.writeStream.foreachBatch(each)
+    return _run(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def _append_new_lines(
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    fmt: str,
+    max_files_per_trigger: int | None,
+    transform: Callable[[DataFrame], DataFrame],
+) -> StreamingQuery:
+    """Appends `transform` of the landing rows of every not-yet-seen file to the Parquet table at `table`."""
+    feed = feed_name(checkpoint)
+
+    def append(rows: DataFrame, batch_id: int) -> None:
+        transform(rows).write.mode("overwrite").parquet(f"{table}/feed={feed}/batch_id={batch_id}")
 
-    writer = stream.writeStream.foreachBatch(write_batch)
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    return _run(query)
+    return follow_files(spark, landing, checkpoint, fmt, max_files_per_trigger, append)
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:
