@@ -147,18 +147,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                 distance = np.maximum(2 * tree.longest**2 - 2 * worst, 1e-300)
                 wanted = ~first & ~(chi_square_above(far / distance[:, None]) < MISSED)
             row, leaf = np.nonzero(wanted)
-            sent = batch.select(["vec_id", "embedding"]).take(pa.array(row))
+            least = batch.column("worst") if "worst" in batch.schema.names else pa.array(np.full(batch.num_rows, -np.inf))
+            sent = batch.select(["vec_id", "embedding"]).append_column("worst", least).take(pa.array(row))
             yield sent.append_column("leaf", pa.array(leaf))
 
     def search(points: pa.Table, queries: pa.Table) -> pa.Table:
         found = [(queries["vec_id"].slice(0, 0), points["vec_id"].slice(0, 0), np.zeros(0))]
         if len(points) and len(queries):
             held, asked = _matrix(points["embedding"]), _matrix(queries["embedding"])
-            ids, own = points["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
+            ids, own, worst = points["vec_id"].to_numpy(), queries["vec_id"].to_numpy(), queries["worst"].to_numpy()
             for i in range(0, len(asked), 1024):
                 score = asked[i : i + 1024] @ held.T
                 score[own[i : i + 1024, None] == ids] = -np.inf
                 last = np.sort(np.partition(score, -min(k, len(held)), 1)[:, -min(k, len(held)) :], 1)[:, 0]
+                # Only what reaches the k-th best score so far can be among the k nearest.
+                last = np.maximum(last, worst[i : i + 1024])
                 slack = 1e-9 * (1 + np.abs(np.where(np.isfinite(last), last, 0)))
                 row, at = np.nonzero((score >= (last - slack)[:, None]) & np.isfinite(score))
                 # Summed alike for all, so that equal vectors have equal scores.
@@ -180,7 +183,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         held = points.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))).groupBy("leaf", "block")
 
         def dealt(asked: DataFrame) -> DataFrame:
-            sent = asked.mapInArrow(ask, in_leaf).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks).cast("long")))
+            sent = asked.mapInArrow(ask, in_leaf.replace(", leaf", ", worst double, leaf")).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks).cast("long")))
             return held.cogroup(sent.groupBy("leaf", "block")).applyInArrow(search, result)
 
         near = scratch.table(dealt(queries))
