@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -52,11 +51,13 @@ def product(a: Rows, b: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Each row of the product gathers the rows of b that the same row of a names. Entries that
     several columns of a add to come once for each.
     """
-    many = np.diff(b.first)[a.column]
-    entry = np.repeat(np.arange(len(a.column)), many)
-    row = np.repeat(np.arange(len(a.first) - 1), np.diff(a.first))[entry]
-    place = np.arange(len(entry)) - np.repeat(np.cumsum(many) - many, many) + b.first[a.column][entry]
-    return row, b.column[place], entry
+    many, start = np.diff(b.first)[a.column], b.first[a.column]
+    row = np.repeat(np.arange(len(a.first) - 1), np.diff(a.first))
+    if (many == 1).all():
+        return row, b.column[start], np.arange(len(row))
+    entry = np.repeat(np.arange(len(many)), many)
+    place = np.arange(len(entry)) + np.repeat(start - (np.cumsum(many) - many), many)
+    return row[entry], b.column[place], entry
 
 
 def overlaps(end_a: np.ndarray, end_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -139,16 +140,17 @@ class Tokenizers:
         # Each id in decimals with what can follow it: another token, the other side, a group or nothing.
         self.written = [f"{i}{mark}" for i in range(max(map(len, self.tokens))) for mark in (",", "|", ";", "")]
 
-    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the text with a space before it; none if the tokens don't give it back."""
+        nothing = np.zeros(0, np.int64)
         if not text:
-            return [], []
+            return nothing, nothing
         whole = f" {text}"
         long = len(text) >= 20_000 and LONG_SPACE.search(whole)
         ids = self.slow.encode(whole, add_special_tokens=False).ids if long else self.fast.encode_ordinary(whole)
-        both, wanted = (ids, self.model.encode(text, num_threads=1)), whole.encode()
-        same = all(b"".join(map(tokens.__getitem__, ids)) == wanted for tokens, ids in zip(self.tokens, both, strict=True))
-        return both if same else ([], [])
+        # A byte-level tokenizer keeps every byte, but pieces are made of a text put into normal form.
+        own = self.model.encode(text, num_threads=1)
+        return (np.array(ids), np.array(own)) if b"".join(map(self.tokens[1].__getitem__, own)) == whole.encode() else (nothing, nothing)
 
     def write(self, ids: tuple, group: tuple, last: np.ndarray) -> np.ndarray:
         """What to look up in `written` for each token: group by group, those of a, then those of b.
@@ -200,7 +202,7 @@ def _aligned(byte_level: str, pieces: str):
     def documents(batch: pa.RecordBatch, both: Tokenizers, block: Block) -> list:
         encoded = [both.encode(text.as_py()) for text in batch.column("text")]
         counts = [np.array([len(e[side]) for e in encoded]) for side in (0, 1)]
-        ids = tuple(np.fromiter(chain.from_iterable(e[side] for e in encoded), np.int64, counts[side].sum()) for side in (0, 1))
+        ids = tuple(np.concatenate([e[side] for e in encoded]).astype(np.int64) for side in (0, 1))
         n_groups, n_links = np.zeros((2, len(encoded)), np.int64)
         written, held = [""] * len(encoded), [b""] * len(encoded)
         if len(ids[0]):
