@@ -65,7 +65,7 @@ def test_alignment(spark, tokenizers, monkeypatch):
 
 
 def test_long_white_space_and_many_blocks(spark, tokenizers):
-    assert tokenizers.encode(" " * 30_000 + "x")[0].tolist() in ([], tokenizers.slow.encode(" " * 30_001 + "x", add_special_tokens=False).ids)
+    assert tokenizers.encode(" " * 30_000 + "x")[0].tolist() == tokenizers.slow.encode(" " * 30_001 + "x", add_special_tokens=False).ids
     block, seen = alignment.Block(), {}
     for pairs in ([5, 9], [2, 5, 7], [9], []):
         import numpy as np

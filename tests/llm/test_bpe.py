@@ -24,9 +24,14 @@ def library():
     return Tokenizer.from_file(FILE)
 
 
-def made_up_texts(own):
+@pytest.fixture(scope="module")
+def names():
+    return bpe.Names(FILE)
+
+
+def made_up_texts(names):
     chance = random.Random(1)
-    names = [name.removesuffix("</w>") for name in own.names.values()]
+    names = [name.removesuffix("</w>") for name in names.values()]
     letters = " \t\n\r\x0b\x85\xa0 　'strevmdl.,!0123٣éİΣΑςǅ漢🎉‍́ﬀaAbBeE\x00\x1c"
     special = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|", "KEDİ,"]
     part = lambda: chance.choice((letters, letters, names, special)[chance.randrange(4)])
@@ -48,16 +53,16 @@ def test_automaton_names_all_tokens_that_end_a_prefix():
             assert [t for t in automaton.tokens[state[0]] if t[0] <= read[0]] == sorted(wanted, reverse=True)
 
 
-def test_ids_and_texts_are_those_of_the_library(own, library):
-    texts = made_up_texts(own)
+def test_ids_and_texts_are_those_of_the_library(own, names, library):
+    texts = made_up_texts(names)
     for text, found in zip(texts, own.encode(texts), strict=True):
         ids = library.encode(text, add_special_tokens=False).ids
         assert found.tolist() == ids, text[:100]
-        assert own.decode(found) == library.decode(ids, skip_special_tokens=False)
+        assert names.decode(found) == library.decode(ids, skip_special_tokens=False)
 
 
-def test_round_trip_of_tables(spark, own, library):
-    texts = dict(enumerate([None, *made_up_texts(own)[:50]])) | {None: "no id"}
+def test_round_trip_of_tables(spark, names, library):
+    texts = dict(enumerate([None, *made_up_texts(names)[:50]])) | {None: "no id"}
     docs = spark.createDataFrame([(i, t, "clashes") for i, t in texts.items()], "doc_id long, text string, ids string").repartition(3)
     rows = bpe.decoded(bpe.encoded(docs, FILE), FILE).collect()
     assert len(rows) == len(texts)

@@ -150,7 +150,7 @@ class Pairs:
 
 
 class Bpe(dict):
-    """Encodes and decodes as the tokenizers library does with the same file.
+    """Encodes as the tokenizers library does with the same file.
 
     path: a tokenizers file of a BPE with word ends that drops white space. Holds the ids of words,
     which are what ASCII white space separates, as 32-bit numbers.
@@ -178,7 +178,6 @@ class Bpe(dict):
         self.first = np.append(0, np.cumsum([len(own) for own in held_by]))
         self.ending = np.array([token for own in held_by for token in own], np.int64).reshape(-1, 2)
         self.special, self.split = special, re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self.names = {i: t for t, i in [*vocabulary.items(), *special.items()]}
 
     def _letters(self, token: str) -> str:
         """The token with its last letter and the mark of a word's end as one letter."""
@@ -222,21 +221,24 @@ class Bpe(dict):
 
     def learn(self, words: set[bytes]) -> None:
         """Remembers the ids of words that ASCII white space separates."""
-        pieces, first, joined, new = [], [0], {}, list(words)
-        for word in new:
+        pieces: dict[str, int] = {}  # each once, with its number
+        held, joined = {}, {}
+        for word in words:
             text = word.decode()
             plain, mark = (text[:-1], text[-1]) if text[-1] in ",." else (text, "")
             if plain.isascii() and plain.isalpha():  # what the tokenizer's rules make of most words
-                pieces += [plain.lower(), mark] if mark else [plain.lower()]
+                own = (plain.lower(), mark) if mark else (plain.lower(),)
             elif self.split and len(parts := [part for part in self.split.split(text) if part]) > 1 or text in self.special:
                 joined[word] = parts
+                continue
             else:
-                pieces += [piece for piece, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(text))]
-            first.append(len(pieces))
-        ids, begin = self.tokens(pieces)
-        ids, begin = ids.astype("<i4").tobytes(), (4 * begin[first]).tolist()
-        for word, a, b in zip(new, begin, begin[1:]):
-            self[word] = ids[a:b]
+                own = [piece for piece, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(text))]
+            held[word] = [pieces.setdefault(piece, len(pieces)) for piece in own]
+        ids, begin = self.tokens(list(pieces))
+        ids, begin = ids.astype("<i4").tobytes(), (4 * begin).tolist()
+        made = [ids[a:b] for a, b in zip(begin, begin[1:])]
+        for word, own in held.items():
+            self[word] = made[own[0]] if len(own) == 1 else b"".join([made[i] for i in own])
         for word, parts in joined.items():
             self.learn({part.encode() for part in parts if part not in self.special})
             self[word] = b"".join(np.array([self.special[p]], "<i4").tobytes() if p in self.special else self[p.encode()] for p in parts)
@@ -249,18 +251,28 @@ class Bpe(dict):
         self.learn(set(chain.from_iterable(split)).difference(self))
         return [np.frombuffer(b"".join(map(self.__getitem__, words)), "<i4") for words in split]
 
+
+class Names(dict):
+    """The token of each id in a tokenizers file without a decoder."""
+
+    def __init__(self, path: str):
+        with open(path) as file:
+            held = json.load(file)
+        super().__init__({i: token for token, i in held["model"]["vocab"].items()})
+        self.update({token["id"]: token["content"] for token in held["added_tokens"]})
+
     def decode(self, ids: np.ndarray) -> str:
-        """The tokens with a space between them, which is how a file without a decoder is read."""
-        return " ".join(map(self.names.__getitem__, ids.tolist()))
+        """The tokens with a space between them, as the library gives them back."""
+        return " ".join(map(self.__getitem__, ids.tolist()))
 
 
-_loaded: dict[str, Bpe] = {}
+_loaded: dict[tuple[type, str], Bpe | Names] = {}
 
 
-def _bpe(path: str) -> Bpe:
-    if path not in _loaded:
-        _loaded[path] = Bpe(path)
-    return _loaded[path]
+def _load(kind: type, path: str) -> Bpe | Names:
+    if (kind, path) not in _loaded:
+        _loaded[kind, path] = kind(path)
+    return _loaded[kind, path]
 
 
 def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -272,7 +284,7 @@ def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
     docs = docs.drop("ids")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _bpe(tokenizer)
+        bpe = _load(Bpe, tokenizer)
         for batch in (part for b in batches for part in slices(b, "text")):
             ids = bpe.encode(batch.column("text").to_pylist())
             first = np.append(0, np.cumsum([len(i) for i in ids])).astype(np.int32)
@@ -287,11 +299,11 @@ def decoded(rows: DataFrame, tokenizer: str) -> DataFrame:
     rows = rows.drop("decoded")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _bpe(tokenizer)
+        names = _load(Names, tokenizer)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [bpe.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in part.column("ids")]
+                texts = [names.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in part.column("ids")]
                 yield part.append_column("decoded", pa.array(texts, pa.string()))
 
     return rows.mapInArrow(decode, StructType([*rows.schema, StructField("decoded", StringType())]))
