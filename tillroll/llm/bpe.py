@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from tillroll.llm.tokens import byte_symbols
 from tillroll.llm.words import slices
 
 #: Distinct words that a process remembers before it starts anew.
@@ -177,6 +178,7 @@ class Bpe(dict):
         held_by = self.automaton.tokens
         self.first = np.append(0, np.cumsum([len(own) for own in held_by]))
         self.ending = np.array([token for own in held_by for token in own], np.int64).reshape(-1, 2)
+        self.symbols = {byte: letter for letter, byte in byte_symbols().items()}
         self.special, self.split = special, re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
     def _letters(self, token: str) -> str:
@@ -226,8 +228,9 @@ class Bpe(dict):
         for word in words:
             text = word.decode()
             plain, mark = (text[:-1], text[-1]) if text[-1] in ",." else (text, "")
-            if plain.isascii() and plain.isalpha():  # what the tokenizer's rules make of most words
-                own = (plain.lower(), mark) if mark else (plain.lower(),)
+            if plain.isalpha() and max(plain) < "\u0100":  # what the tokenizer's rules make of most words
+                plain = plain.lower().encode().decode("latin-1").translate(self.symbols)
+                own = (plain, mark) if mark else (plain,)
             elif self.split and len(parts := [part for part in self.split.split(text) if part]) > 1 or text in self.special:
                 joined[word] = parts
                 continue
