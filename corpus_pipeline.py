@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before kept and the folder of tables,
 and returns a DataFrame. All but the last return the columns of documents. `run` writes each
 stage's result as Parquet to a folder of its own and gives the next stage what it reads there.
+
+Every stage takes tables without rows and gives none back, takes null and repeated ids, and takes
+rows that are alike one by one unless its own text says otherwise.
 """
 
 from __future__ import annotations
@@ -22,14 +25,17 @@ def _numbered(docs: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents that are more likely toxic than not."""
+    """Drops documents that are more likely toxic than not; a null text counts as one without words."""
     labels = spark.read.parquet(f"{tables}/labels.parquet")
     scored = toxicity.scored(docs, toxicity.trained(docs, labels))
     return scored.where("score < 0.5").drop("score")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops lines that an earlier document has, and documents that have nothing else."""
+    """Drops lines that an earlier document has, and documents that have nothing else.
+
+    Rows of one id count as one document, and a null id as the last.
+    """
     kept = line_dedup.without_repeated_lines(docs)
     kept = kept.where("n_dropped = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'").drop("n_lines", "n_dropped")
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
@@ -49,7 +55,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Takes each document as often as its source's share of the mix asks for, some not at all."""
+    """Takes each document as often as its source's share of the mix asks for, some not at all.
+
+    Documents without words are never taken.
+    """
     with Scratch(spark) as scratch:
         rows = _numbered(docs, scratch)
         taken = mixing.mixed(rows, keep=["_row"]).where("taken > 0").select("_row", F.expr("taken div size").cast("int").alias("_times"))
