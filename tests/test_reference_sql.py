@@ -76,6 +76,8 @@ CASES = {
     "cohort_retention": (jobs.cohort_retention, sql.COHORT_RETENTION_SQL),
     "placement_groups": (jobs.placement_groups, sql.PLACEMENT_GROUPS_SQL),
     "campaign_offers": (jobs.campaign_offers, sql.CAMPAIGN_OFFERS_SQL),
+    "daily_bundles": (jobs.daily_bundles, sql.DAILY_BUNDLES_SQL),
+    "next_purchases": (jobs.next_purchases, sql.NEXT_PURCHASES_SQL),
 }
 
 # The table copy with nulls, repeated rows and repeated keys, for the core jobs.
@@ -96,6 +98,8 @@ ODD_CASES = (
     "cohort_retention",
     "placement_groups",
     "campaign_offers",
+    "daily_bundles",
+    "next_purchases",
 )
 
 

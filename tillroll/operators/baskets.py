@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -51,6 +51,11 @@ def basket_size_profile(basket_rows: DataFrame) -> DataFrame:
     return sizes.select("items", "baskets", (F.col("baskets") / F.sum("baskets").over(Window.partitionBy())).alias("share"))
 
 
+def product_key() -> Column:
+    """The code of a line's product: codes that differ only in case or in white space at their ends are one."""
+    return F.upper(F.btrim("stock_code", F.lit(" \t\r\n")))
+
+
 def product_catalogue(lines: DataFrame) -> DataFrame:
     """One row per product with the name that most of its lines carry.
 
@@ -58,8 +63,7 @@ def product_catalogue(lines: DataFrame) -> DataFrame:
     product. Of equally common names the smallest counts; the others are
     listed in other_names.
     """
-    code = F.upper(F.btrim("stock_code", F.lit(" \t\r\n")))
-    named = lines.groupBy(code.alias("stock_code"), "description").agg(F.count(F.lit(1)).alias("lines"))
+    named = lines.groupBy(product_key().alias("stock_code"), "description").agg(F.count(F.lit(1)).alias("lines"))
     products = named.groupBy("stock_code").agg(
         F.min_by("description", F.struct(-F.col("lines"), "description")).alias("name"),
         F.collect_set("description").alias("names"),

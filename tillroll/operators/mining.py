@@ -195,17 +195,17 @@ def cross_sell(rules: DataFrame, basket_rows: DataFrame) -> DataFrame:
     )
 
 
-def frequent_codes(basket_rows: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """Codes held by at least `min_support` of the baskets, with their share.
+def frequent_codes(basket_rows: DataFrame, min_support: float = MIN_SUPPORT, max_codes: int = 1_000_000) -> DataFrame:
+    """Codes held by about `min_support` of the baskets or more, with their approximate share.
 
-    One pass of map-side combined counts per code; memory per task is bounded
-    by the number of distinct codes it sees, and the hot code adds one partial
-    count per task to the shuffle.
+    One pass with a frequent-items sketch, which keeps at most `max_codes` counters per task. Shares
+    are exact up to about that many codes. Beyond, they are too high by at most 3.5 / max_codes of
+    the mean basket size, so no code that reaches `min_support` is missed.
     """
-    total = basket_rows.agg(F.count(F.lit(1)).alias("baskets"))
-    per_code = basket_rows.select(F.explode("items").alias("stock_code")).groupBy("stock_code").count()
-    counted = per_code.crossJoin(F.broadcast(total)).where(F.col("count") >= F.lit(float(min_support)) * F.col("baskets"))
-    return counted.select("stock_code", (F.col("count") / F.col("baskets")).alias("share"))
+    codes = basket_rows.select(F.posexplode("items").alias("place", "stock_code"))
+    counted = codes.agg(F.count_if(F.col("place") == 0).alias("baskets"), F.expr(f"approx_top_k(stock_code, {max_codes}, {max_codes})").alias("codes"))
+    share = F.col("code.count") / F.col("baskets")
+    return counted.select("baskets", F.explode("codes").alias("code")).select(F.col("code.item").alias("stock_code"), share.alias("share")).where(share >= float(min_support))
 
 
 def sampled_rules(

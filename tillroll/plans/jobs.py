@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, cleaning, history, marts, mining, offers, quality, reports, rfm
+from tillroll.operators import approx, bundles, cleaning, followups, forecasts, history, marts, mining, offers, quality, reports, rfm
 from tillroll.operators import baskets as baskets_ops
 from tillroll.plans import refresh
 from tillroll.schema import RULES_TABLE, SEGMENTS_TABLE
@@ -416,6 +416,29 @@ def campaign_offers(spark: SparkSession, tables: str) -> DataFrame:
     return offers.campaign_offers(lines, rules, rfm.segment_customers(lines, monetary=False))
 
 
+def daily_bundles(spark: SparkSession, tables: str) -> DataFrame:
+    """What sold together on each day, as the closed sets that stand for all frequent ones."""
+    return bundles.daily_bundles(cleaned(spark, tables))
+
+
+def next_purchases(spark: SparkSession, tables: str) -> DataFrame:
+    """Products that customers come back for after a given product, and how long they take."""
+    return followups.next_purchases(cleaned(spark, tables))
+
+
+STOCK_AS_OF, REPURCHASE_AS_OF = "2025-09-30", "2025-10-31"
+
+
+def stock_forecast(spark: SparkSession, tables: str, as_of: str = STOCK_AS_OF) -> DataFrame:
+    """Units that each product will sell in the four weeks after a day."""
+    return forecasts.stock_forecast(cleaned(spark, tables), as_of)
+
+
+def repurchase_forecast(spark: SparkSession, tables: str, as_of: str = REPURCHASE_AS_OF) -> DataFrame:
+    """How likely each known customer is to buy again within 30 days after a day."""
+    return forecasts.repurchase_forecast(cleaned(spark, tables), customer_segmentation_as_of(spark, tables, as_of), as_of)
+
+
 def refresh_mart(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Full refresh of both report tables at `target` (default: a folder in the shared checkpoint folder)."""
     return refresh.refresh_marts(spark, landing(spark, tables), target or scratch_path(spark, "marts"))

@@ -464,3 +464,36 @@ UNION ALL
 SELECT 'customer_segmentation', NULL, NULL, NULL, NULL, NULL, customer_id, recency, frequency, monetary, customer_segment
 FROM ({SEGMENTS_MART_SQL}) s
 """
+
+# Every closed set is what some baskets have in common.
+DAILY_BUNDLES_SQL = f"""
+WITH RECURSIVE sold AS (
+  SELECT invoice_date AS day, invoice, list_sort(list(DISTINCT stock_code)) AS items
+  FROM ({CLEAN_LINES_SQL}) c WHERE invoice_date IS NOT NULL GROUP BY ALL HAVING count(DISTINCT stock_code) > 1),
+common AS (
+  SELECT day, items FROM sold
+  UNION
+  SELECT c.day, list_sort(list_intersect(c.items, s.items)) FROM common c JOIN sold s ON c.day = s.day),
+totals AS (SELECT day, count(*) AS n FROM sold GROUP BY day)
+SELECT c.day, c.items, count(*) AS freq, count(*) / any_value(n) AS support
+FROM common c JOIN sold s ON c.day = s.day AND list_has_all(s.items, c.items) JOIN totals t ON t.day = c.day
+WHERE len(c.items) > 0 GROUP BY c.day, c.items HAVING count(*) >= ceil(0.005::DOUBLE * any_value(n))
+"""
+
+NEXT_PURCHASES_SQL = f"""
+WITH bought AS (
+  SELECT DISTINCT customer_id, stock_code, invoice_date AS day
+  FROM ({CLEAN_LINES_SQL}) c WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL),
+total AS (SELECT count(DISTINCT customer_id) AS n FROM bought),
+buyers AS (SELECT stock_code, count(DISTINCT customer_id) AS n FROM bought GROUP BY stock_code),
+firsts AS (SELECT customer_id, stock_code, min(day) AS day FROM bought GROUP BY ALL),
+waits AS (
+  SELECT f.stock_code, b.stock_code AS next_code, f.customer_id, min(b.day) - f.day AS days
+  FROM firsts f JOIN bought b ON b.customer_id = f.customer_id AND b.day > f.day
+  GROUP BY f.stock_code, b.stock_code, f.customer_id, f.day),
+pairs AS (SELECT stock_code, next_code, count(*) AS customers, median(days) AS median_days FROM waits GROUP BY ALL)
+SELECT p.stock_code, next_code, customers, customers / t.n AS support, customers / x.n AS confidence,
+  customers / x.n * t.n / y.n AS lift, median_days
+FROM pairs p JOIN buyers x ON x.stock_code = p.stock_code JOIN buyers y ON y.stock_code = next_code CROSS JOIN total t
+WHERE customers >= ceil(0.005::DOUBLE * t.n) AND customers / x.n >= 0.05
+"""
