@@ -2,7 +2,9 @@
 
 A document's n-grams are hashed into groups, and the counts of the groups are its point. Two sets
 cannot share more n-grams than the sum, over all groups, of the smaller count. That bound prunes
-boxes of points in a tree, then single pairs; what survives is compared n-gram by n-gram.
+boxes of points in a tree, then single pairs. A pair must also pass a test of parities: each n-gram
+flips one of many bits, so two sets differ in at least as many n-grams as their bits do. What
+survives is compared n-gram by n-gram.
 
 One tree over a large corpus prunes little: points of unrelated texts lie about equally far apart.
 So the points are first dealt to many small trees. Two linked sets of bounded size differ in at
@@ -25,6 +27,8 @@ from tillroll.sources.storage import Scratch
 
 #: Groups of a count vector, the point of a document.
 GROUPS = 128
+#: Bits of a document's parities; they follow the counts in its point column.
+BITS = 4096
 #: Groups beyond the most n-grams in which linked sets differ. The chance that two linked sets
 #: share no whole group is below one in 10,000 for the shortest texts and nil for long ones.
 SPARE = 7
@@ -84,6 +88,8 @@ def _points(n: int, percent: int):
                 np.add.at(keys[k], row, mix(grams + _U(k + 1)))
             point = np.bincount(row * GROUPS + (mix(grams + _U(3)) % _U(GROUPS)).astype(np.int64), minlength=count * GROUPS)
             band, owners, trees = np.searchsorted(EDGES, size), [], []
+            parities, bit = np.zeros(count * BITS // 64, _U), mix(grams + _U(6)) % _U(BITS)
+            np.bitwise_xor.at(parities, row * (BITS // 64) + (bit >> _U(6)).astype(np.int64), _U(1) << (bit & _U(63)))
             # A larger partner may lie in a band above: in any that begins below the largest size allowed.
             highest = np.where(size > 0, np.searchsorted(EDGES, 100 * size // percent), band)
             for up in range(int((highest - band).max(initial=0)) + 1):
@@ -108,7 +114,7 @@ def _points(n: int, percent: int):
                     batch.column("doc_id"),
                     pa.array(size, pa.int64()),
                     _binary(keys.T.astype("<u8"), 16),
-                    _binary(point.astype("<u4"), 4 * GROUPS),
+                    _binary(np.hstack([point.astype("<u4").reshape(count, GROUPS), parities.view("<u4").reshape(count, BITS // 32)]), 4 * GROUPS + BITS // 8),
                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(trees)[order].view(np.int64))),
                 ],
                 ["doc_id", "size", "set_key", "point", "trees"],
@@ -122,14 +128,20 @@ def _binary(values: np.ndarray, width: int) -> pa.Array:
     return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), values.nbytes // width, [None, pa.py_buffer(values)]).cast(pa.binary())
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
+def _counts_and_parities(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    both = np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, GROUPS + BITS // 32)
+    return both[:, :GROUPS].astype(np.int64), both[:, GROUPS:]
 
 
 def _enough(shared: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return 100 * shared >= percent * (a + b - shared)
 
 
+def _parities_allow(bits_a: np.ndarray, bits_b: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    differ = np.bitwise_count(bits_a ^ bits_b).sum(1, dtype=np.int64)
+    return _enough((a + b - differ) // 2, a, b, percent)
+
+
 def tree_pairs(tree: np.ndarray, label: np.ndarray, size: np.ndarray, points: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Row pairs of equal `tree` and other `label` whose points allow the similarity.
 
@@ -175,11 +187,18 @@ def tree_pairs(tree: np.ndarray, label: np.ndarray, size: np.ndarray, points: np
 
 
 def _search(percent: int):
-    """Runs tree_pairs over rows sorted by tree, some whole trees at a time."""
+    """Runs tree_pairs and the test of parities over rows sorted by tree, some whole trees at a time."""
 
     def pairs(rows: pa.Table) -> pa.RecordBatch:
-        node = rows["node"].to_numpy()
-        a, b = tree_pairs(rows["tree"].to_numpy(), rows["label"].to_numpy(), rows["size"].to_numpy(), _matrix(rows["point"].combine_chunks()), percent)
+        node, size = rows["node"].to_numpy(), rows["size"].to_numpy()
+        points, bits = _counts_and_parities(rows["point"].combine_chunks())
+        a, b = tree_pairs(rows["tree"].to_numpy(), rows["label"].to_numpy(), size, points, percent)
+        keep = [np.zeros(0, bool)]
+        for i in range(0, len(a), PAIRS):
+            x, y = a[i : i + PAIRS], b[i : i + PAIRS]
+            keep.append(_parities_allow(bits[x], bits[y], size[x], size[y], percent))
+        keep = np.concatenate(keep)
+        a, b = a[keep], b[keep]
         low, high = np.minimum(node[a], node[b]), np.maximum(node[a], node[b])
         once = np.unique(np.stack([low, high]), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(once[0], pa.int64()), pa.array(once[1], pa.int64())], ["a", "b"])
@@ -200,13 +219,14 @@ def _search(percent: int):
 
 
 def _bounded(percent: int):
-    """Keeps the pairs whose points allow the similarity."""
+    """Keeps the pairs whose points and parities allow the similarity."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, PAIRS) for b in batches for i in range(0, b.num_rows, PAIRS)):
-            shared = np.minimum(_matrix(batch.column("point_a")), _matrix(batch.column("point_b"))).sum(1)
-            sizes = (batch.column(f"size_{x}").to_numpy() for x in "ab")
-            yield batch.select(["a", "b"]).filter(pa.array(_enough(shared, *sizes, percent)))
+            (points_a, bits_a), (points_b, bits_b) = (_counts_and_parities(batch.column(f"point_{x}")) for x in "ab")
+            sizes = [batch.column(f"size_{x}").to_numpy() for x in "ab"]
+            allowed = _enough(np.minimum(points_a, points_b).sum(1), *sizes, percent) & _parities_allow(bits_a, bits_b, *sizes, percent)
+            yield batch.select(["a", "b"]).filter(pa.array(allowed))
 
     return keep
 
