@@ -29,6 +29,12 @@ def test_invoice_dates(spark):
     ]
 
 
+def test_other_date_formats(spark):
+    values = ["05/01/2024", "2024-01-05", "31.12.24", "5/1/2024", "30/02/2024"]
+    got = _one(spark, values, lambda text: parse_invoice_date(text, ("dd/MM/yyyy", "dd.MM.yy")))
+    assert got == [dt.date(2024, 1, 5), None, dt.date(2024, 12, 31), None, None]
+
+
 def test_customer_ids(spark):
     values = ["123456.0", "123456", " 42 ", "42.00", "", " ", None, "12.5", "abc", "-5", "7."]
     got = _one(spark, values, parse_customer_id)

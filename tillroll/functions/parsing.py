@@ -7,15 +7,17 @@ are built-in Spark expressions and stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unit price: optional minus, ASCII digits, optional dot and more digits,
 # with white space allowed around it.
 PRICE_PATTERN = r"^\s*-?[0-9]+(\.[0-9]+)?\s*$"
-# Invoice day, optionally followed by a time of day.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Invoice days, with or without a time of day; the fields of a format are digits, as many as its letters.
+DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
 # Loyalty id as written from a nullable float column: 123456 or 123456.0,
 # with white space allowed around it.
 CUSTOMER_PATTERN = r"^\s*([0-9]+)(\.0+)?\s*$"
@@ -37,15 +39,10 @@ def parse_price(text: Column, precision: int = 18, scale: int = 4) -> Column:
     return F.when(text.rlike(PRICE_PATTERN), text.try_cast(f"decimal({precision},{scale})"))
 
 
-def parse_invoice_date(text: Column) -> Column:
-    """`yyyy-MM-dd` or `yyyy-MM-dd HH:mm:ss` to a date; invalid calendar days give null."""
-    return (
-        F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
-        .when(
-            text.rlike(DATETIME_PATTERN),
-            F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))),
-        )
-    )
+def parse_invoice_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """Text in one of the `formats` to a date, the first that fits; invalid calendar days give null."""
+    shape = lambda fmt: re.sub(r"([A-Za-z])\1*", lambda run: f"[0-9]{{{len(run[0])}}}", re.escape(fmt))
+    return F.coalesce(*[F.when(text.rlike(f"^{shape(fmt)}$"), F.try_to_date(text, fmt)) for fmt in formats])
 
 
 def parse_customer_id(text: Column) -> Column:

@@ -7,10 +7,13 @@ clean table, the quarantine of rejected lines and the quality profile.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import (
+    DATE_FORMATS,
     PRODUCT_CODE_PATTERN,
     has_ascii_digit,
     parse_customer_id,
@@ -21,9 +24,10 @@ from tillroll.functions.parsing import (
 from tillroll.schema import LINE_COLUMNS, STANDARD_COLUMNS
 
 
-def standardize(raw: DataFrame) -> DataFrame:
+def standardize(raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Landing text to typed columns: decimal price, date, bigint customer id.
 
+    `date_formats` are the ways in which the shop writes days, see `parse_invoice_date`.
     Unreadable values become null. Every other column passes unchanged, and
     rows are neither dropped nor added.
     """
@@ -33,7 +37,7 @@ def standardize(raw: DataFrame) -> DataFrame:
         "description",
         F.col("quantity").cast("int").alias("quantity"),
         parse_price(F.col("price")).alias("price"),
-        parse_invoice_date(F.col("invoice_date")).alias("invoice_date"),
+        parse_invoice_date(F.col("invoice_date"), date_formats).alias("invoice_date"),
         parse_customer_id(F.col("customer_id")).alias("customer_id"),
         "source_file",
         "arrived_at",
