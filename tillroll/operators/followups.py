@@ -21,7 +21,8 @@ def next_purchases(lines: DataFrame, min_support: float = MIN_SUPPORT, min_confi
 
     Only codes that enough customers bought can be in a result, so the others are dropped before a
     customer's codes are paired, and each code comes with all its days: a wholesale customer brings
-    one row per common product, however much it buys.
+    one row per common product, however much it buys. The pairs are counted first, by the first and
+    last day of their codes alone; days between purchases are worked out for the pairs that remain.
     """
     with Scratch(lines.sparkSession) as scratch:
         dated = lines.where("customer_id is not null and invoice_date is not null")
@@ -30,19 +31,22 @@ def next_purchases(lines: DataFrame, min_support: float = MIN_SUPPORT, min_confi
         customers = bought.select("customer_id").distinct().count()
         least = math.ceil(min_support * customers)
         buyers = bought.groupBy("stock_code").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= least)
-        buyers = scratch.table(buyers)
-        common = scratch.table(bought.join(buyers.select("stock_code"), "stock_code"))
-        first = common.select("customer_id", "stock_code", F.col("days")[0].alias("first"))
-        later = common.select("customer_id", F.col("stock_code").alias("next_code"), "days")
-        after = F.get(F.filter("days", lambda day: day > F.col("first")), F.lit(0))
-        pairs = first.join(later, "customer_id").select("stock_code", "next_code", F.datediff(after, "first").alias("wait"))
-        pairs = pairs.where("wait is not null").groupBy("stock_code", "next_code")
-        pairs = pairs.agg(F.count("*").alias("customers"), F.median("wait").alias("median_days")).where(F.col("customers") >= least)
-        next_buyers = buyers.select(F.col("stock_code").alias("next_code"), F.col("buyers").alias("next_buyers"))
+        buyers = scratch.table(buyers.withColumn("code", F.monotonically_increasing_id()))  # short keys for the pairs
+        common = scratch.table(bought.join(buyers, "stock_code").select("customer_id", "code", "days"))
+        first = common.select("customer_id", "code", F.col("days")[0].alias("first"))
+        later = common.select("customer_id", F.col("code").alias("next"), F.element_at("days", -1).alias("last"), "days")
+        pairs = first.join(later, "customer_id").where(F.col("last") > F.col("first"))
+        counted = pairs.groupBy("code", "next").agg(F.count("*").alias("customers")).where(F.col("customers") >= least)
+        next_buyers = buyers.select(F.col("code").alias("next"), F.col("stock_code").alias("next_code"), F.col("buyers").alias("next_buyers"))
         confidence = F.col("customers") / F.col("buyers")
-        found = pairs.join(buyers, "stock_code").join(next_buyers, "next_code").where(confidence >= min_confidence)
+        found = scratch.table(counted.join(buyers, "code").join(next_buyers, "next").where(confidence >= min_confidence))
+        after = F.get(F.filter("days", lambda day: day > F.col("first")), F.lit(0))
+        after = F.when(F.col("days")[0] > F.col("first"), F.col("days")[0]).otherwise(after)  # mostly there is one day
+        waits = pairs.join(found.select("code", "next"), ["code", "next"]).select("code", "next", F.datediff(after, "first").alias("wait"))
+        waits = waits.groupBy("code", "next", "wait").agg(F.count("*").alias("times"))
+        medians = waits.groupBy("code", "next").agg(F.percentile("wait", F.lit(0.5), F.col("times")).alias("median_days"))
         return scratch.result(
-            found.select(
+            found.join(medians, ["code", "next"]).select(
                 "stock_code",
                 "next_code",
                 "customers",
