@@ -90,3 +90,11 @@ def test_infer_types(spark):
     df = spark.createDataFrame([("1", "1.5", "2024-01-01", "x"), ("2", None, "2024-01-02", "3"), (None, "", None, None)], "a string, b string, c string, d string")
     got = {r["column_name"]: r["inferred_type"] for r in cleaning.infer_types(df).collect()}
     assert got == {"a": "int", "b": "double", "c": "date", "d": "string"}
+
+
+def test_types_of_all_columns_are_found_by_one_expression(spark):
+    df = spark.createDataFrame([], "a string, b string, c string, d int")
+    found = cleaning.infer_types(df)
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert plan.count("RLIKE") == len(cleaning.INFERENCE_TYPES)
+    assert [tuple(r) for r in found.collect()] == [("a", "string", 0), ("b", "string", 0), ("c", "string", 0), ("d", "int", 0)]

@@ -19,7 +19,6 @@ from tillroll.functions.parsing import (
     parse_customer_id,
     parse_invoice_date,
     parse_price,
-    strip_space,
 )
 from tillroll.schema import LINE_COLUMNS, STANDARD_COLUMNS
 
@@ -126,6 +125,9 @@ def quarantine(lines: DataFrame, path: str, code_pattern: str = PRODUCT_CODE_PAT
     rejected(lines, code_pattern).write.mode("overwrite").partitionBy("reason").parquet(path)
 
 
+# What `\s` matches in regular expressions.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 # Candidate types for text columns, narrowest first, each with the shape its
 # text must have before a cast is tried (a failed cast costs far more than a
 # regular expression that rules the value out).
@@ -141,59 +143,30 @@ INFERENCE_TYPES = (
 def infer_types(raw: DataFrame, candidates=INFERENCE_TYPES) -> DataFrame:
     """Per column: the narrowest candidate type that every non-null value casts to.
 
-    Each text value is first classified by the narrowest candidate it fits
-    (one CASE per column, trying a cast only when the text has the right
-    shape); one aggregation pass then finds, per column, the widest class
-    seen. Numeric classes widen int -> bigint -> double and date widens to
-    timestamp; any other mix, or any value fitting no candidate, is string.
-    Empty strings count as missing. Columns already typed report their
-    stored type. Output: column_name, inferred_type, non_null.
+    The columns are stacked into rows of (column, text), so that one expression
+    classifies the texts of all of them: each by the narrowest candidate it fits,
+    trying a cast only when the text has the right shape. The narrowest and the
+    widest class seen then give a column's type. Numeric classes widen
+    int -> bigint -> double and date widens to timestamp; any other mix, or any
+    value fitting no candidate, is string. Empty strings count as missing. Columns
+    already typed report their stored type. Output: column_name, inferred_type, non_null.
     """
     names = [t for t, _ in candidates]
-    other = len(names)
-    classes, aggs, typed = [], [], {}
-    for f in raw.schema.fields:
-        col = F.col(f"`{f.name}`")
-        if f.dataType.simpleString() != "string":
-            typed[f.name] = f.dataType.simpleString()
-            classes.append(col.isNotNull().alias(f.name))
-            continue
-        text = strip_space(col)
-        cls = None
-        for i, (t, shape) in enumerate(candidates):
-            fits = text.rlike(shape) & text.try_cast(t).isNotNull()
-            cls = F.when(fits, i) if cls is None else cls.when(fits, i)
-        classes.append(F.when(F.length(text) > 0, cls.otherwise(other)).alias(f.name))
-    classified = raw.select(*classes)
-    rows = []
-    for f in raw.schema.fields:
-        if f.name in typed:
-            aggs.append(F.count_if(F.col(f"`{f.name}`")).alias(f"{f.name}__n"))
-            rows.append((f.name, F.lit(typed[f.name])))
-            continue
-        seen = F.collect_set(F.col(f"`{f.name}`")).alias(f"{f.name}__seen")
-        aggs += [seen, F.count(F.col(f"`{f.name}`")).alias(f"{f.name}__n")]
-        rows.append((f.name, None))
-    counted = classified.agg(*aggs)
-    out = []
-    for name, fixed in rows:
-        if fixed is None:
-            seen = F.array_sort(F.col(f"{name}__seen"))
-            widest = F.element_at(seen, -1)
-            numeric_only = F.forall(seen, lambda c: c <= 2)
-            dates_only = F.forall(seen, lambda c: (c >= 3) & (c <= 4))
-            inferred = (
-                F.when(F.size(seen) == 0, F.lit("string"))
-                .when(numeric_only | dates_only, F.element_at(F.array(*[F.lit(n) for n in names]), widest + 1))
-                .otherwise(F.lit("string"))
-            )
-        else:
-            inferred = fixed
-        out.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                inferred.alias("inferred_type"),
-                F.col(f"{name}__n").cast("long").alias("non_null"),
-            )
-        )
-    return counted.select(F.explode(F.array(*out)).alias("r")).select("r.*")
+    columns, texts = [], []
+    for place, f in enumerate(raw.schema.fields):
+        stored, text = f.dataType.simpleString(), F.col(f"`{f.name}`")
+        if stored != "string":
+            text = F.when(text.isNotNull(), stored)  # only counted
+        columns.append((place, f.name, stored if stored != "string" else None))
+        texts.append(F.struct(F.lit(place).alias("place"), text.alias("text")))
+    stacked = raw.select(F.explode(F.array(*texts)).alias("value")).select("value.place", F.btrim("value.text", F.lit(WHITE_SPACE)).alias("text"))
+    fitting = F.lit(len(names))
+    for i, (t, shape) in reversed(list(enumerate(candidates))):
+        fitting = F.when(F.col("text").rlike(shape) & F.col("text").try_cast(t).isNotNull(), i).otherwise(fitting)
+    classified = stacked.where(F.length("text") > 0).select("place", fitting.alias("class"))
+    seen = classified.groupBy("place").agg(F.min("class").alias("narrowest"), F.max("class").alias("widest"), F.count("*").alias("non_null"))
+    alike = (F.col("widest") <= 2) | ((F.col("narrowest") >= 3) & (F.col("widest") <= 4))
+    inferred = F.when(alike, F.get(F.array(*[F.lit(n) for n in names]), F.col("widest"))).otherwise("string")
+    columns = raw.sparkSession.createDataFrame(columns, "place int, column_name string, stored string").coalesce(1)
+    found = columns.join(F.broadcast(seen), "place", "left").sortWithinPartitions("place")  # one row per column
+    return found.select("column_name", F.coalesce("stored", inferred).alias("inferred_type"), F.coalesce("non_null", F.lit(0)).cast("long").alias("non_null"))
