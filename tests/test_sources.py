@@ -192,3 +192,10 @@ def test_only_changed_buckets_are_written(spark, scratch):
     replace_buckets(rows.selectExpr("customer_id", "if(customer_id = 7, 1, 0) as value", "customer_id = 7 as changed"), path, "customer_id", "changed")
     assert table_exists(spark, path) and len(before.items() - files().items()) == 1
     assert {tuple(r) for r in read_keyed(spark, path).collect()} == {(i, int(i == 7)) for i in range(500)}
+
+
+def test_daily_files_are_compressed(spark, scratch):
+    lines = cleaning.standardize(landing_rows(spark, [("INV-1", "A-1", "a", 1, "1", "2024-01-01", "1", "f.csv", None)]))
+    daily.write_daily(lines, f"{scratch}/daily")
+    files = glob.glob(f"{scratch}/daily/day=*/part-*")
+    assert files and all(f.endswith(".csv.gz") for f in files)

@@ -29,7 +29,8 @@ def write_daily(lines: DataFrame, path: str) -> None:
 
     Rows are dealt out by day and one of DAY_PARTS groups of invoices, so each
     day has few files while a day holding a large share of all lines is still
-    spread over several tasks instead of one.
+    spread over several tasks instead of one. The files are compressed, as their
+    text takes many times the room otherwise.
     """
     by_day = _texts(lines, lambda text: F.concat(F.lit("\\"), text)).withColumn(DAY_COLUMN, F.col("invoice_date"))
     (
@@ -39,6 +40,7 @@ def write_daily(lines: DataFrame, path: str) -> None:
         .option("maxRecordsPerFile", 1_000_000)
         .option("nullValue", NULL_TOKEN)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("compression", "gzip")
         .partitionBy(DAY_COLUMN)
         .csv(path)
     )
