@@ -199,3 +199,10 @@ def test_daily_files_are_compressed(spark, scratch):
     daily.write_daily(lines, f"{scratch}/daily")
     files = glob.glob(f"{scratch}/daily/day=*/part-*")
     assert files and all(f.endswith(".csv.gz") for f in files)
+
+
+def test_compressed_landing_files_are_read_by_their_header(spark, scratch):
+    rows = spark.createDataFrame([("1", "INV-1", "A-1", "a", "2", "2024-01-01", "7")], "Price string, Invoice string, StockCode string, Description string, Quantity string, InvoiceDate string, `Customer ID` string")
+    rows.write.option("header", True).option("compression", "gzip").csv(f"{scratch}/shop")
+    row = read_landing(spark, f"{scratch}/shop").first()
+    assert (row["invoice"], row["price"], row["quantity"], row["customer_id"]) == ("INV-1", "1", 2, "7")
