@@ -40,9 +40,13 @@ def parse_price(text: Column, precision: int = 18, scale: int = 4) -> Column:
 
 
 def parse_invoice_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """Text in one of the `formats` to a date, the first that fits; invalid calendar days give null."""
+    """Text in one of the `formats` to a date, the first that fits; invalid calendar days give null.
+
+    Days as ISO text are cast, which takes far less time than a format.
+    """
     shape = lambda fmt: re.sub(r"([A-Za-z])\1*", lambda run: f"[0-9]{{{len(run[0])}}}", re.escape(fmt))
-    return F.coalesce(*[F.when(text.rlike(f"^{shape(fmt)}$"), F.try_to_date(text, fmt)) for fmt in formats])
+    parse = lambda fmt: text.try_cast("date") if fmt == "yyyy-MM-dd" else F.try_to_date(text, fmt)
+    return F.coalesce(*[F.when(text.rlike(rf"^{shape(fmt)}\z"), parse(fmt)) for fmt in formats])
 
 
 def parse_customer_id(text: Column) -> Column:
