@@ -144,3 +144,19 @@ def test_rules_by_segment_uses_single_customer_invoices(spark):
         ("Champions", ("A-1",), ("B-2",)),
         ("Champions", ("B-2",), ("A-1",)),
     ]
+
+
+def test_growth_reads_only_baskets_that_can_hold_three_linked_codes(spark, monkeypatch):
+    read = []
+
+    class Recorded(mining.FPGrowth):
+        def fit(self, dataset):
+            read.extend(sorted(r["items"]) for r in dataset.collect())
+            return super().fit(dataset)
+
+    monkeypatch.setattr(mining, "FPGrowth", Recorded)
+    lists = [["A-1", "B-2", "C-3", f"Z-{i}"] for i in range(3)] + [["A-1", "D-4"]] * 5
+    freq, _ = brute_force([set(b) for b in lists], 0.3, 0.05)
+    got = {tuple(r["items"]): r["freq"] for r in mining.frequent_itemsets(_baskets_df(spark, lists), 0.3).collect()}
+    assert got == freq and got[("A-1", "B-2", "C-3")] == 3
+    assert read == [["A-1", "B-2", "C-3"]] * 3

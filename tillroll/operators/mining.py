@@ -1,8 +1,9 @@
 """Frequent itemsets and single-consequent association rules.
 
-Itemsets come from MLlib's parallel FP-growth, which partitions conditional
-pattern bases by item instead of emitting every pair of a basket. Rules,
-their metrics and their product names are then derived with DataFrame joins:
+Single codes and pairs are counted with DataFrames. Larger itemsets come from
+MLlib's parallel FP-growth, over the few baskets and codes that can still hold
+one. Rules, their metrics and their product names are then derived with
+DataFrame joins:
 
 * N is the number of baskets mined and n(X) the number holding all of X;
 * X is frequent when n(X) >= ceil(min_support * N) in double arithmetic;
@@ -12,6 +13,7 @@ their metrics and their product names are then derived with DataFrame joins:
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -20,7 +22,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.storage import checkpointed
+from tillroll.sources.storage import Scratch, checkpointed
 
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.05
@@ -38,27 +40,47 @@ def frequent_itemsets(
     return counted
 
 
+def _pairs(basket_rows: DataFrame) -> DataFrame:
+    """basket, a and b for every two codes a < b of a basket, made a code at a time."""
+    firsts = basket_rows.select("basket", "items", F.posexplode("items").alias("place", "a"))
+    return firsts.select("basket", "a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("b"))
+
+
 def _mine(basket_rows: DataFrame, min_support: float, num_partitions: int | None):
-    """Fits FP-growth once; returns (itemsets, basket count as a one-row DataFrame).
+    """Counts itemsets; returns (itemsets, basket count as a one-row DataFrame).
 
-    MLlib computes the itemsets lazily and drops its cached copy of the
-    baskets after fitting, so the baskets are persisted here for the whole
-    mining pass and the itemsets are checkpointed once: every later use reads
-    them back instead of re-running FP-growth.
+    Baskets are first cut to frequent codes. All pairs of a frequent itemset are
+    frequent too, so one of three codes or more only lies in baskets with at least
+    three frequent pairs. FP-growth reads those baskets, without their other codes.
+    The baskets are persisted for the whole mining pass and the itemsets are
+    checkpointed once, so later uses read them back.
     """
+    spark = basket_rows.sparkSession
     items = basket_rows.select("items").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        baskets_count = items.count()
-        params = {"itemsCol": "items", "minSupport": float(min_support), "minConfidence": 0.0}
-        if num_partitions:
-            params["numPartitions"] = int(num_partitions)
-        model = FPGrowth(**params).fit(items)
-        itemsets = checkpointed(
-            model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
-        )
+        with Scratch(spark) as scratch:
+            baskets_count = items.count()
+            least = max(1, math.ceil(float(min_support) * baskets_count))
+            codes = items.select(F.explode("items").alias("code")).groupBy("code").agg(F.count("*").alias("freq"))
+            codes = scratch.table(codes.where(F.col("freq") >= least))
+            frequent = [r["code"] for r in codes.collect()]
+            kept = items.select(F.array_sort(F.filter("items", lambda code: code.isin(frequent))).alias("items"))
+            kept = kept.where(F.size("items") >= 2).withColumn("basket", F.monotonically_increasing_id())
+            pairs = scratch.table(_pairs(kept).groupBy("a", "b").agg(F.count("*").alias("freq")).where(F.col("freq") >= least))
+            linked = _pairs(kept).join(pairs, ["a", "b"]).groupBy("basket").agg(F.collect_list(F.array("a", "b")).alias("pairs"))
+            linked = scratch.table(linked.where(F.size("pairs") >= 3).select(F.array_distinct(F.flatten("pairs")).alias("items")))
+            itemsets = codes.select(F.array("code").alias("items"), "freq").union(pairs.select(F.array("a", "b"), "freq"))
+            left = linked.count()
+            if left >= least:
+                # Half a basket less than `least` gives the same threshold, whatever the division rounds to.
+                params = {"itemsCol": "items", "minSupport": (least - 0.5) / left, "minConfidence": 0.0}
+                if num_partitions:
+                    params["numPartitions"] = int(num_partitions)
+                larger = FPGrowth(**params).fit(linked).freqItemsets.where(F.size("items") >= 3)
+                itemsets = itemsets.union(larger.select(F.array_sort("items"), F.col("freq").cast("long")))
+            itemsets = checkpointed(itemsets)
     finally:
         items.unpersist()
-    spark = basket_rows.sparkSession
     total = spark.range(1).select(F.lit(baskets_count).cast("long").alias("baskets"))
     return itemsets, total
 
