@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.helpers import clean_rows, rows_of
-from tillroll.operators import history, rfm
+from tillroll.operators import baskets, history, rfm
 
 # Made-up clean lines: anonymous lines set the snapshot, a customer with only
 # undated lines, a return, a repeated line and one invoice with two customers.
@@ -107,3 +107,11 @@ def test_lines_to_segments(spark):
     ]
     without = rfm.segment_customers(lines, monetary=False)
     assert rows_of(without) == rows_of(rfm.segment_customers(lines).drop("m_score"))
+
+
+def test_visits_give_the_same_baskets_and_segments_as_lines(spark):
+    rows = [(f"i{i % 40}", f"P{i % 7}", "made-up name", 1, 2, None if i % 11 == 0 else f"2024-05-{i % 28 + 1:02}", None if i % 5 == 0 else i % 13) for i in range(300)]
+    lines = clean_rows(spark, [*rows, (None, "P1", "made-up name", 1, 2, "2024-06-09", None)])
+    visits = baskets.visits(lines)
+    assert rows_of(baskets.baskets(baskets.purchases(visits))) == rows_of(baskets.baskets(lines))
+    assert rows_of(rfm.segment_labels(visits)) == rows_of(rfm.segment_customers(lines), "customer_id", "customer_segment")

@@ -11,6 +11,19 @@ def product_lookup(lines: DataFrame) -> DataFrame:
     return lines.select("stock_code", "description").distinct()
 
 
+def visits(lines: DataFrame) -> DataFrame:
+    """Who bought which codes on each invoice, and when: invoice, customer_id, invoice_date (the latest) and codes.
+
+    Much smaller than the lines, and enough for baskets, purchase histories, recency and frequency.
+    """
+    return lines.groupBy("invoice", "customer_id").agg(F.max("invoice_date").alias("invoice_date"), F.collect_set("stock_code").alias("codes"))
+
+
+def purchases(visit_rows: DataFrame) -> DataFrame:
+    """One row per code of a visit, in place of the lines."""
+    return visit_rows.select("invoice", "customer_id", F.explode("codes").alias("stock_code"))
+
+
 def baskets(lines: DataFrame, min_items: int = 1) -> DataFrame:
     """The set of distinct codes per invoice, sorted by code point.
 

@@ -77,7 +77,8 @@ def rfm_metrics(lines: DataFrame, as_of=None, metrics=METRICS) -> DataFrame:
         "monetary": F.sum("line_total").alias("monetary"),
     }
     totals = [totals[m] for m in metrics]
-    lines, snapshot = with_line_total(lines), F.lit(None).cast("date")
+    lines = with_line_total(lines) if "monetary" in metrics else lines
+    snapshot = F.lit(None).cast("date")
     if as_of is not None:
         grouped = known_customers(lines_as_of(lines, as_of)).groupBy("customer_id").agg(*totals)
         snapshot = _as_date(as_of)
@@ -139,6 +140,12 @@ def segment_customers(lines: DataFrame, as_of=None, rules=DEFAULT_SEGMENTS, mone
     return scored.select(*[c for c in SEGMENTATION_COLUMNS if monetary or c != "m_score"])
 
 
+def segment_labels(lines: DataFrame) -> DataFrame:
+    """Only customer_id and customer_segment, for which lines need no quantity and price."""
+    metrics = rfm_metrics(lines, metrics=("recency", "frequency"))
+    return assign_segment(rfm_scores(metrics, monetary=False)).select("customer_id", "customer_segment")
+
+
 def segments_mart(segments: DataFrame, keep_scores: bool = False) -> DataFrame:
     """The published segment table: customer, metrics and segment (scores optional)."""
     cols = ["customer_id", "recency", "frequency", "monetary"]

@@ -131,9 +131,8 @@ def cross_sell(spark: SparkSession, tables: str) -> DataFrame:
 def rules_by_segment(spark: SparkSession, tables: str) -> DataFrame:
     """Rules mined within each customer segment's baskets."""
     with Scratch(spark) as scratch:
-        lines = scratch.table(cleaned(spark, tables))
-        segments = rfm.segment_customers(lines, monetary=False)
-        labelled = checkpointed(mining.segment_baskets(lines, segments))
+        visits = scratch.table(baskets_ops.visits(cleaned(spark, tables)))
+        labelled = checkpointed(mining.segment_baskets(baskets_ops.purchases(visits), rfm.segment_labels(visits)))
     return mining.rules_by_segment(labelled, rfm.SEGMENT_LABELS)
 
 
