@@ -1,6 +1,7 @@
 """Forecasts against what happened afterwards, and on small made-up sales."""
 
 import datetime as dt
+import math
 import os
 
 import pytest
@@ -52,3 +53,12 @@ def test_forecasts_of_short_histories(spark):
         found = {r.customer_id: r.probability for r in forecasts.repurchase_forecast(lines, segments, day.isoformat()).collect()}
         assert set(found) == {1, 3} and all(0 <= p <= 1 for p in found.values())
     assert forecasts.stock_forecast(lines.limit(0), "2024-05-30").count() == 0
+
+
+def test_habits_are_worked_out_customer_by_customer(spark):
+    days = [dt.date(2024, 5, d) for d in (1, 20, 31)]
+    customers = spark.createDataFrame([(1, days), (2, days[2:])], "customer_id long, days array<date>")
+    habits = forecasts._habits(customers, [days[1], dt.date(2024, 7, 1)])
+    assert "Exchange" not in habits._jdf.queryExecution().executedPlan().toString()
+    found = {(r.end.month, r.customer_id): (r.again, *[round(math.expm1(r[name])) for name in forecasts._HABITS]) for r in habits.collect()}
+    assert found == {(5, 1): (1, 0, 2, 2, 2, 19), (7, 1): (0, 31, 0, 3, 3, 61), (7, 2): (0, 31, 0, 1, 1, 31)}

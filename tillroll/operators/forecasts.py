@@ -52,18 +52,18 @@ def stock_forecast(lines: DataFrame, as_of: str) -> DataFrame:
 _HABITS = ("since", "last_month", "last_quarter", "last_year", "known_for")
 
 
-def _habits(days: DataFrame, ends: list[dt.date]) -> DataFrame:
-    """For each end and customer with an earlier purchase: its habits until then, and if it bought `again`."""
-    at = days.select("customer_id", "day", F.explode(F.array(*[F.lit(e) for e in ends])).alias("end"))
-    at = at.withColumn("ago", F.datediff("end", "day")).where(F.col("ago") >= -REPEAT_DAYS)
-    bought = F.col("ago") >= 0
-    habits = at.groupBy("end", "customer_id").agg(
-        F.min(F.when(bought, F.col("ago"))).alias("since"),
-        *[F.count_if(bought & (F.col("ago") < n)).alias(name) for name, n in (("last_month", 30), ("last_quarter", 90), ("last_year", 360))],
-        F.max(F.when(bought, F.col("ago"))).alias("known_for"),
-        F.max((~bought).cast("double")).alias("again"),
-    )
-    return habits.where("since is not null").select("end", "customer_id", "again", *[F.log1p(name).alias(name) for name in _HABITS])
+def _habits(customers: DataFrame, ends: list[dt.date]) -> DataFrame:
+    """For each end and customer with an earlier purchase: its habits until then, and if it bought `again`.
+
+    customers: customer_id and the `days` on which it bought. Each row is worked out on its own.
+    """
+    at = customers.select("customer_id", "days", F.explode(F.array(*[F.lit(e) for e in ends])).alias("end"))
+    at = at.select("end", "customer_id", F.transform("days", lambda day: F.datediff("end", day)).alias("ago"))
+    again = F.exists("ago", lambda ago: ago.between(-REPEAT_DAYS, -1)).cast("double")
+    at = at.select("end", "customer_id", again.alias("again"), F.filter("ago", lambda ago: ago >= 0).alias("ago")).where(F.size("ago") > 0)
+    within = lambda days: F.size(F.filter("ago", lambda ago: ago < days))
+    habits = (F.array_min("ago"), within(30), within(90), within(360), F.array_max("ago"))
+    return at.select("end", "customer_id", "again", *[F.log1p(habit).alias(name) for name, habit in zip(_HABITS, habits, strict=True)])
 
 
 def repurchase_forecast(lines: DataFrame, segments: DataFrame, as_of: str) -> DataFrame:
@@ -79,7 +79,7 @@ def repurchase_forecast(lines: DataFrame, segments: DataFrame, as_of: str) -> Da
     end = dt.date.fromisoformat(as_of)
     with Scratch(lines.sparkSession) as scratch:
         known = lines.where(F.col("customer_id").isNotNull() & (F.col("invoice_date") <= F.lit(end)))
-        days = scratch.table(known.select("customer_id", F.col("invoice_date").alias("day")).distinct())
+        days = scratch.table(known.groupBy("customer_id").agg(F.collect_set("invoice_date").alias("days")))
         vectors = VectorAssembler(inputCols=list(_HABITS), outputCol="features")
         earlier = [end - dt.timedelta(REPEAT_DAYS * n) for n in range(1, REPEAT_PERIODS + 1)]
         past = scratch.table(_habits(days, earlier))
