@@ -412,7 +412,7 @@ def campaign_offers(spark: SparkSession, tables: str) -> DataFrame:
     """Per known customer, the products that its purchases predict but it never bought, best first."""
     lines = cleaned(spark, tables)
     rules = mining.association_rules(baskets_ops.baskets(lines, 2), positive=True)
-    return offers.campaign_offers(lines, rules, rfm.segment_customers(lines, monetary=False))
+    return offers.campaign_offers(lines, rules, rfm.segment_labels(lines))
 
 
 def daily_bundles(spark: SparkSession, tables: str) -> DataFrame:
