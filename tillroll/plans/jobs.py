@@ -390,15 +390,19 @@ def upsert_segment_mart(spark: SparkSession, tables: str, target: str | None = N
 
     The table at `target` (default: a folder in the shared checkpoint folder)
     is kept in buckets by customer, and only buckets with a new or changed row
-    are written. The first run fills it from the published table. Returns its
-    values, and which rows are updated.
+    are written. The first run fills it from the published table. A table that
+    has no buckets is written whole. Returns its values, and which rows are updated.
     """
     target = target or scratch_path(spark, "segment_mart_merged")
     kept = table_exists(spark, target)
+    whole = kept and "bucket" not in read_mart(spark, target).columns
     published = read_keyed(spark, target) if kept else mart_scan(spark, tables)
     merged = checkpointed(marts.upsert_segments(published, segments_mart(spark, tables)))
     rows = merged.drop("updated")
-    replace_buckets(rows if kept else rows.drop("changed"), target, "customer_id", "changed" if kept else None)
+    if whole:
+        overwrite_mart(rows.drop("changed"), target)
+    else:
+        replace_buckets(rows if kept else rows.drop("changed"), target, "customer_id", "changed" if kept else None)
     return merged.drop("id", "created_at", "changed")
 
 
