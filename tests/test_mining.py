@@ -160,3 +160,12 @@ def test_growth_reads_only_baskets_that_can_hold_three_linked_codes(spark, monke
     got = {tuple(r["items"]): r["freq"] for r in mining.frequent_itemsets(_baskets_df(spark, lists), 0.3).collect()}
     assert got == freq and got[("A-1", "B-2", "C-3")] == 3
     assert read == [["A-1", "B-2", "C-3"]] * 3
+
+
+def test_growth_is_left_out_where_no_three_codes_are_linked(spark, monkeypatch):
+    # Codes 1-2, 2-3 and 3-4 are frequent pairs, so two baskets of each letter hold three, but no three codes are linked two by two.
+    lists = [[f"{x}{i}" for i in part] for x in "AB" for part in ((1, 2, 3, 4), (1, 2, 3, 4), (1, 2), (2, 3), (3, 4))]
+    freq, _ = brute_force([set(b) for b in lists], 0.3, 0.05)
+    monkeypatch.setattr(mining, "FPGrowth", None)
+    got = {tuple(r["items"]): r["freq"] for r in mining.frequent_itemsets(_baskets_df(spark, lists), 0.3).collect()}
+    assert got == freq and max(map(len, got)) == 2
