@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -73,6 +74,29 @@ def test_segments_over_time_equals_one_day_at_a_time(spark):
     assert sum(r.customers for r in counts if r.month_end == dt.date(2024, 2, 29)) == 1
 
 
+def test_invoices_of_several_days_count_once_over_time(spark):
+    chance, rows = random.Random(8), []
+    for _ in range(300):  # made-up invoices come back on other days and with other customers
+        day = dt.date(2024, 1, 1) + dt.timedelta(chance.randrange(150))
+        invoice, who = chance.choice([None, *(f"i{i}" for i in range(60))]), chance.choice([None, *range(25)])
+        rows.append((invoice, "P1", "made-up name", chance.choice([None, -1, 2]), 3, None if chance.random() < 0.05 else day.isoformat(), who))
+    lines = clean_rows(spark, rows + rows[:40])
+    days = ["2024-01-31", "2024-02-29", "2024-04-15"]
+    separate = [(d, *r) for d in days for r in rows_of(rfm.segment_customers(lines, as_of=d))]
+    together = [(str(r[0]), *r[1:]) for r in rows_of(history.segments_over_time(lines, days))]
+    assert together == sorted(separate, key=lambda t: tuple(str(x) for x in t))
+    without = history.segments_over_time(lines, days, monetary=False)
+    assert rows_of(without) == rows_of(history.segments_over_time(lines, days).drop("monetary", "m_score"))
+    assert history.monthly_segment_counts(lines.limit(0)).count() == 0
+
+
+def test_segment_sizes_over_time_shuffle_no_spend(spark):
+    metrics = history.rfm_over_time(clean_rows(spark, LINES), ["2024-03-04", "2024-03-31"], monetary=False)
+    plan = metrics._jdf.queryExecution().executedPlan().toString()
+    assert metrics.columns == ["as_of", "customer_id", "recency", "frequency"]
+    assert plan.count("Exchange") <= 4 and "sum(line_total" not in plan and "Join" not in plan
+
+
 # A made-up garden shop: a repeated line, a second name for a code, a return, an invoice with an
 # anonymous line, an anonymous invoice that sets the snapshot, and four lines that cleaning drops.
 GARDEN = [

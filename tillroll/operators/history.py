monthly_segment_counts: shuffle purchases without spend and fewer times

Symptom: monthly_segment_counts shuffled about nine times the size of the lines table.
Evidence: Spend went through every shuffle although segments don't use it. Each customer's months were built by joining a list of all months with purchases, which moved 4.6 million rows once more.
Fix: Spend is left out where it is not asked for. Totals hold until a customer's next active month, so months come from that row and neither joins nor a stored copy are needed. segment_transitions uses the same code.
Effect: at 1 GB of input CPU 1458 -> 1101 s, shuffle 6.06 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.61 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 671 -> 436 MB; at 6 GB of input CPU 6795 -> 4650 s, shuffle 39.45 -> 14.48 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.66 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 906 -> 537 MB; with hot keys, at 1 GB of input CPU 1582 -> 1007 s, shuffle 6.07 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.60 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 671 -> 436 MB.

@@ -3,9 +3,9 @@
 Segmenting once per day would rescan the history for each day. Instead each
 line is assigned to the first as-of day it counts for, per-customer deltas
 are aggregated per day, and running totals over each customer's (at most
-one row per day) history rebuild recency, frequency and monetary at every
-day. Quintiles are then ranked within each day by the grouped distributed
-ranking, so all days are scored together.
+one row per day) history rebuild recency, frequency and monetary, which hold
+until the customer's next row. Quintiles are then ranked within each day by the
+grouped distributed ranking, so all days are scored together.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import known_customers, with_line_total
 from tillroll.operators.rfm import SEGMENTATION_COLUMNS, assign_segment, rfm_scores
-from tillroll.sources.storage import checkpoint_dir
 
 
 def month_ends(first_month: str, last_month: str) -> list[dt.date]:
@@ -39,79 +38,58 @@ def _day_list(days) -> list[dt.date]:
     return out
 
 
-def rfm_over_time(lines: DataFrame, days) -> DataFrame:
+def rfm_over_time(lines: DataFrame, days, monetary: bool = True) -> DataFrame:
     """RFM metrics of every known customer at each as-of day, column `as_of`.
 
     At a day D a customer's lines dated after D are ignored, undated lines
     always count, and the snapshot is D itself. A customer appears from the
-    first day on which one of its lines counts.
+    first day on which one of its lines counts. Spend is added up only if
+    `monetary` is asked for; it makes up much of what is shuffled.
     """
     days = _day_list(days)
-    last = len(days) - 1
     day_array = F.array(*[F.lit(d) for d in days])
-    # Lines dated after the last day never count. Totals are first taken per
-    # (customer, invoice, day), so each line's invoice day is parsed once and
-    # the day index below is computed from the aggregate's stored day column.
-    kept = lines.where(F.col("invoice_date").isNull() | (F.col("invoice_date") <= F.lit(days[-1])))
-    per_date = (
-        known_customers(with_line_total(kept))
-        .groupBy("customer_id", "invoice", "invoice_date")
-        .agg(F.sum("line_total").alias("spend"), F.count("line_total").alias("terms"))
-    )
+    # Lines dated after the last day never count.
+    kept = known_customers(lines.where(F.col("invoice_date").isNull() | (F.col("invoice_date") <= F.lit(days[-1]))))
     # Index of the first as-of day a line counts for: how many days lie before its date.
     first_idx = sum((F.col("invoice_date") > F.lit(d)).cast("int") for d in days)
-    tagged = per_date.withColumn("idx", F.when(F.col("invoice_date").isNull(), F.lit(0)).otherwise(first_idx))
-    checkpoint_dir(lines.sparkSession)
-    # Totals per (customer, invoice, first day), kept in the shared checkpoint
-    # folder; both per-day views below read them, so the lines are scanned once.
-    per_invoice = (
-        tagged.groupBy("customer_id", "invoice", "idx")
-        .agg(
-            F.sum("spend").alias("spend"),
-            F.sum("terms").alias("terms"),
-            F.max("invoice_date").alias("last_day"),
-        )
-        .checkpoint()
-    )
-    invoices = (
-        per_invoice.where(F.col("invoice").isNotNull())
-        .groupBy("customer_id", "invoice")
-        .agg(F.min("idx").alias("idx"))
+    tagged = kept.withColumn("idx", F.when(F.col("invoice_date").isNull(), F.lit(0)).otherwise(first_idx))
+    totals = [F.max("invoice_date").alias("last_day")]
+    if monetary:
+        tagged = with_line_total(tagged)
+        totals += [F.sum("line_total").alias("spend"), F.count("line_total").alias("terms")]
+    per_invoice = tagged.groupBy("customer_id", "invoice", "idx").agg(*totals)
+    # An invoice with lines of several days is new on the first of them only.
+    first = F.row_number().over(Window.partitionBy("customer_id", "invoice").orderBy("idx")) == 1
+    sums = ["new_invoices", *(["spend", "terms"] if monetary else [])]
+    per_day = (
+        per_invoice.withColumn("new_invoices", (first & F.col("invoice").isNotNull()).cast("long"))
         .groupBy("customer_id", "idx")
-        .agg(F.count(F.lit(1)).alias("new_invoices"))
-    )
-    deltas = per_invoice.groupBy("customer_id", "idx").agg(
-        F.sum("spend").alias("spend"),
-        F.sum("terms").alias("terms"),
-        F.max("last_day").alias("last_day"),
+        .agg(F.max("last_day").alias("last_day"), *[F.sum(name).alias(name) for name in sums])
     )
-    per_day = deltas.join(invoices, ["customer_id", "idx"], "left")
-    starts = per_day.groupBy("customer_id").agg(F.min("idx").alias("start"))
-    grid = starts.select("customer_id", F.explode(F.sequence("start", F.lit(last))).alias("idx"))
-    filled = grid.join(per_day, ["customer_id", "idx"], "left")
-    history = Window.partitionBy("customer_id").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
-    running = filled.select(
+    by_day = Window.partitionBy("customer_id").orderBy("idx")
+    history = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    running = per_day.select(
         "customer_id",
-        F.element_at(day_array, F.col("idx") + 1).alias("as_of"),
+        F.sequence("idx", F.lead("idx", 1, len(days)).over(by_day) - 1).alias("until_next"),
         F.max("last_day").over(history).alias("last_day"),
-        F.coalesce(F.sum("new_invoices").over(history), F.lit(0)).cast("long").alias("frequency"),
-        F.sum("spend").over(history).alias("spend"),
-        F.sum("terms").over(history).alias("terms"),
+        *[F.sum(name).over(history).alias(name) for name in sums],
     )
+    running = running.withColumn("idx", F.explode("until_next")).withColumn("as_of", F.element_at(day_array, F.col("idx") + 1))
+    spent = F.when(F.col("terms") > 0, F.col("spend")).cast("decimal(38,4)").alias("monetary")
     return running.select(
         "as_of",
         "customer_id",
         F.datediff("as_of", "last_day").cast("int").alias("recency"),
-        "frequency",
-        F.when(F.col("terms") > 0, F.col("spend")).cast("decimal(38,4)").alias("monetary"),
+        F.col("new_invoices").alias("frequency"),
+        *([spent] if monetary else []),
     )
 
 
 def segments_over_time(lines: DataFrame, days, monetary: bool = True) -> DataFrame:
-    """Segmentation of every customer at each as-of day, column `as_of` first."""
-    metrics = rfm_over_time(lines, days)
+    """Segmentation of every customer at each as-of day, column `as_of` first; without spend if not `monetary`."""
+    metrics = rfm_over_time(lines, days, monetary)
     scored = rfm_scores(metrics, partition_by=["as_of"], monetary=monetary)
-    return assign_segment(scored).select("as_of", *[c for c in SEGMENTATION_COLUMNS if monetary or c != "m_score"])
+    return assign_segment(scored).select("as_of", *[c for c in SEGMENTATION_COLUMNS if monetary or c not in ("monetary", "m_score")])
 
 
 def monthly_segment_counts(lines: DataFrame, first_month: str = "2024-01", last_month: str = "2025-12") -> DataFrame:
